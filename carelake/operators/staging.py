@@ -189,10 +189,11 @@ def stage_detail_records(details: DataFrame, header_releases: DataFrame, record_
     return joined.groupBy(*record_cols).agg(F.min("header_release").alias("release_num"))
 
 
-def one_record_per_key(staged: DataFrame) -> DataFrame:
+def one_record_per_key(staged: DataFrame, prefer: tuple[str, ...] = ("ub_type_of_bill_cd",)) -> DataFrame:
     """Keep one staged record per claim key (facility rows): the earliest
-    staged copy, ties broken on the other columns."""
-    tiebreak = [c for c in staged.columns if c not in KEY5 and c != "release_num"]
+    staged copy, then the lowest ``prefer`` columns, then the other columns."""
+    rest = [c for c in staged.columns if c not in KEY5 and c != "release_num" and c not in prefer]
+    tiebreak = [c for c in prefer if c in staged.columns] + rest
     order = [F.col("release_num")] + [F.col(c).asc_nulls_first() for c in tiebreak]
     w = Window.partitionBy(*KEY4).orderBy(*order)
     return staged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
