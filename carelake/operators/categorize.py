@@ -29,6 +29,9 @@ CLAIM_CATEGORY_COLUMNS = [
     "encounter",
 ]
 
+# Header columns the categorization reads.
+HEADER_INPUTS = ["record_id_cd", "service_from_dt", "service_thru_dt"]
+
 # Professional level 3 for telephone visits: these procedure codes.
 TELEPHONE_VISIT_CODES = (
     "99441", "99442", "99443", "99444", "99445", "99446", "99447", "99448", "99449",
@@ -41,7 +44,8 @@ PROF_SUFFIX_CATEGORIES = ("LABORATORY", "EMERGENCY", "INPATIENT", "RADIOLOGY", "
 def facility_claims(headers: DataFrame, facility: DataFrame, record_id: str) -> DataFrame:
     """Staged headers of one record type that have a staged facility row."""
     fac = facility.select(*KEY4, "ub_type_of_bill_cd")
-    return headers.filter(F.col("record_id_cd") == record_id).join(fac, KEY4)
+    h = headers.select(*KEY4, *HEADER_INPUTS)
+    return h.filter(F.col("record_id_cd") == record_id).join(fac, KEY4)
 
 
 # --- inpatient -----------------------------------------------------------------
@@ -278,7 +282,7 @@ def categorize_claims(
     ip = inpatient_branch(headers, facility, revenue, procedures).select(*branch_cols)
     op = outpatient_branch(headers, facility, revenue, code_lists).select(*branch_cols)
     taken = ip.select(*KEY4).unionByName(op.select(*KEY4))
-    rest = headers.join(taken, KEY4, "left_anti")
+    rest = headers.select(*KEY4, *HEADER_INPUTS).join(taken, KEY4, "left_anti")
     prof = professional_branch(professional_lines(rest, professional, procedures), code_lists).select(*branch_cols)
     all_rows = ip.unionByName(op).unionByName(prof)
     return rollup_category(all_rows).select(*KEY4, *CLAIM_CATEGORY_COLUMNS)

@@ -265,10 +265,21 @@ class Staging:
     the same DataFrame object, so Spark reuses their shuffles.
     """
 
-    def __init__(self, warehouse: Warehouse, key_buckets: int = 4096):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        key_buckets: int = 4096,
+        header_keys: DataFrame | None = None,
+        pharmacy_keys: DataFrame | None = None,
+    ):
         self.wh = warehouse
         self.key_buckets = key_buckets
         self._details: dict[str, DataFrame] = {}
+        # Stored key tables (from earlier runs) replace fresh numbering.
+        if header_keys is not None:
+            self.__dict__["header_keys"] = header_keys
+        if pharmacy_keys is not None:
+            self.__dict__["pharmacy_keys"] = pharmacy_keys
 
     # adjustments
     @cached_property

@@ -50,3 +50,24 @@ class Warehouse:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+class StoreWarehouse(Warehouse):
+    """The same table access over a versioned ``TableStore``."""
+
+    def __init__(self, store, through_release: int | None = None):
+        super().__init__(store.spark, store.root, through_release)
+        self.store = store
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            df = self.store.read(name)
+            if df is None:
+                raise KeyError(f"table {name!r} is not in the store")
+            if self.through_release is not None and name in RELEASE_STAMPED:
+                df = df.filter(F.col("release_num") <= F.lit(self.through_release))
+            self._cache[name] = df
+        return self._cache[name]
+
+    def as_of(self, release: int | None) -> "StoreWarehouse":
+        return StoreWarehouse(self.store, release)
