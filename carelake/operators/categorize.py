@@ -169,10 +169,13 @@ def outpatient_service_count(n_lines: Column) -> Column:
 
 
 def outpatient_branch(headers: DataFrame, facility: DataFrame, revenue: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Outpatient claims with category and service count from one aggregate."""
+    spark = headers.sparkSession
     lines = outpatient_hcpcs_override(outpatient_lines(headers, facility, revenue), code_lists)
-    cat = outpatient_claim_category(lines)
-    n = lines.groupBy(*KEY4).agg(F.count("revenue_cd").alias("n_lines"))
-    return cat.join(n, KEY4).select(
+    best = lines.groupBy(*KEY4).agg(F.min("line_rank").alias("best_rank"), F.count("revenue_cd").alias("n_lines"))
+    cats = F.broadcast(lookups.rank_categories(spark).withColumnRenamed("line_rank", "best_rank"))
+    cat = best.join(cats, "best_rank").withColumn("category1", F.lit("OUTPATIENT"))
+    return cat.select(
         *KEY4,
         "category1",
         "category2",
@@ -281,8 +284,15 @@ def categorize_claims(
     ]
     ip = inpatient_branch(headers, facility, revenue, procedures).select(*branch_cols)
     op = outpatient_branch(headers, facility, revenue, code_lists).select(*branch_cols)
-    taken = ip.select(*KEY4).unionByName(op.select(*KEY4))
-    rest = headers.select(*KEY4, *HEADER_INPUTS).join(taken, KEY4, "left_anti")
+    # Claims left for the professional branch: no facility row, or a record
+    # type other than 'I' and 'O'.
+    fac = facility.select(*KEY4, F.lit(True).alias("_has_facility"))
+    rest = (
+        headers.select(*KEY4, *HEADER_INPUTS)
+        .join(fac, KEY4, "left")
+        .filter(~(F.col("record_id_cd").isin("I", "O") & F.col("_has_facility").isNotNull()))
+        .drop("_has_facility")
+    )
     prof = professional_branch(professional_lines(rest, professional, procedures), code_lists).select(*branch_cols)
     all_rows = ip.unionByName(op).unionByName(prof)
     return rollup_category(all_rows).select(*KEY4, *CLAIM_CATEGORY_COLUMNS)

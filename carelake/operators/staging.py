@@ -315,13 +315,22 @@ class Staging:
         h = self.accepted.withColumn("adjusted_price_amt", zero_sentinel_prices(base_price()))
         return apply_corrections(h, self.corrections)
 
+    @cached_property
+    def claims(self) -> DataFrame:
+        """Staged headers without the surrogate key: accepted, unvoided, priced.
+
+        Categorization, cohorts and risk read this frame, so their plans do not
+        carry the key numbering, which only the staged table itself needs.
+        """
+        return drop_voided(self.priced_accepted, self.voids)
+
     @cached_property
     def headers(self) -> DataFrame:
         """The staged header table: accepted, unvoided, priced, with pk.
 
         The contract columns come first; the other header columns follow.
         """
-        staged = drop_voided(self.priced_accepted, self.voids)
+        staged = self.claims
         keys = self.header_keys.filter(F.col("rejection_status_cd") == ACCEPTED).select(*KEY4, "pk")
         staged = staged.join(keys, KEY4, "left")
         rest = [c for c in staged.columns if c not in STAGED_HEADER_COLUMNS]

@@ -49,12 +49,12 @@ class ReleaseContext:
     @cached_property
     def categories(self) -> DataFrame:
         s = self.staging
-        return categorize.categorize_claims(s.headers, s.facility, s.revenue, s.procedures, s.professional, self.code_lists)
+        return categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, self.code_lists)
 
     @cached_property
     def categorized_claims(self) -> DataFrame:
         """Staged headers with their category row (inner: categorized only)."""
-        return self.staging.headers.select("dcn", "service_line_nbr", "recipient_id", "adjudicated_dt", "service_from_dt", "service_thru_dt").join(
+        return self.staging.claims.select("dcn", "service_line_nbr", "recipient_id", "adjudicated_dt", "service_from_dt", "service_thru_dt").join(
             self.categories, ["dcn", "service_line_nbr", "recipient_id", "adjudicated_dt"]
         )
 
@@ -113,7 +113,7 @@ class ReleaseContext:
 
     @cached_property
     def premature_flags(self) -> DataFrame:
-        return final.flag_premature_claims(self.staging.headers, self.primary_conditions, self.enrollees)
+        return final.flag_premature_claims(self.staging.claims, self.primary_conditions, self.enrollees)
 
     @cached_property
     def union_rows(self) -> DataFrame:

@@ -112,7 +112,7 @@ def stage_pharmacy(spark: SparkSession, root: str, release: int = R) -> DataFram
 
 def base_price(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return s.headers.select(
+    return s.claims.select(
         *KEY4, "net_liability_amt", "encounter_price_amt", staging.base_price().alias("base_price_amt")
     )
 
@@ -134,7 +134,7 @@ def zero_sentinel_prices(spark: SparkSession, root: str, release: int = R) -> Da
 
 def apply_corrections(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return s.headers.select(*KEY4).join(s.corrections, KEY4).select(
+    return s.claims.select(*KEY4).join(s.corrections, KEY4).select(
         *KEY4, "correction_release", "correction_count", F.col("corrected_amt").alias("adjusted_price_amt")
     )
 
@@ -175,7 +175,7 @@ def conform_to_table(spark: SparkSession, root: str) -> DataFrame:
 
 def professional_lines(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return categorize.professional_lines(s.headers, s.professional, s.procedures).select(
+    return categorize.professional_lines(s.claims, s.professional, s.procedures).select(
         *KEY4, "record_id_cd", "proc_cd", "place_of_service_cd"
     )
 
@@ -183,18 +183,18 @@ def professional_lines(spark: SparkSession, root: str, release: int = R) -> Data
 def categorize_professional(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     ctx = _ctx(spark, root, release)
     s = ctx.staging
-    lines = categorize.professional_lines(s.headers, s.professional, s.procedures)
+    lines = categorize.professional_lines(s.claims, s.professional, s.procedures)
     return categorize.categorize_professional(lines, ctx.code_lists)
 
 
 def inpatient_facility_type(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return categorize.inpatient_claims(s.headers, s.facility).select(*KEY4, "bill_type", "category1", "category2")
+    return categorize.inpatient_claims(s.claims, s.facility).select(*KEY4, "bill_type", "category1", "category2")
 
 
 def _inpatient(spark, root, release):
     s = _ctx(spark, root, release).staging
-    return categorize.inpatient_branch(s.headers, s.facility, s.revenue, s.procedures)
+    return categorize.inpatient_branch(s.claims, s.facility, s.revenue, s.procedures)
 
 
 def inpatient_emergency(spark: SparkSession, root: str, release: int = R) -> DataFrame:
@@ -215,26 +215,26 @@ def inpatient_days(spark: SparkSession, root: str, release: int = R) -> DataFram
 
 def outpatient_line_category(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return categorize.outpatient_lines(s.headers, s.facility, s.revenue)
+    return categorize.outpatient_lines(s.claims, s.facility, s.revenue)
 
 
 def outpatient_hcpcs_override(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     ctx = _ctx(spark, root, release)
     s = ctx.staging
-    return categorize.outpatient_hcpcs_override(categorize.outpatient_lines(s.headers, s.facility, s.revenue), ctx.code_lists)
+    return categorize.outpatient_hcpcs_override(categorize.outpatient_lines(s.claims, s.facility, s.revenue), ctx.code_lists)
 
 
 def outpatient_claim_category(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     ctx = _ctx(spark, root, release)
     s = ctx.staging
-    lines = categorize.outpatient_hcpcs_override(categorize.outpatient_lines(s.headers, s.facility, s.revenue), ctx.code_lists)
+    lines = categorize.outpatient_hcpcs_override(categorize.outpatient_lines(s.claims, s.facility, s.revenue), ctx.code_lists)
     return categorize.outpatient_claim_category(lines)
 
 
 def outpatient_service_count(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     ctx = _ctx(spark, root, release)
     s = ctx.staging
-    return categorize.outpatient_branch(s.headers, s.facility, s.revenue, ctx.code_lists).select(
+    return categorize.outpatient_branch(s.claims, s.facility, s.revenue, ctx.code_lists).select(
         *KEY4, "service_count", "procedure_count", "visit_inpatient_days", "encounter"
     )
 
@@ -402,6 +402,6 @@ def price_quantiles_by_category(spark: SparkSession, root: str, release: int = R
 
 def approx_patients_per_provider(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     s = _ctx(spark, root, release).staging
-    return _approx_patients(s.headers, s.pharmacy)
+    return _approx_patients(s.claims, s.pharmacy)
 
 
