@@ -41,11 +41,11 @@ TELEPHONE_VISIT_CODES = (
 PROF_SUFFIX_CATEGORIES = ("LABORATORY", "EMERGENCY", "INPATIENT", "RADIOLOGY", "IMMUNIZATION", "SURGERY", "OTHER")
 
 
-def facility_claims(headers: DataFrame, facility: DataFrame, record_id: str) -> DataFrame:
+def facility_claims(headers: DataFrame, facility: DataFrame, record_id: str, keys: list[str] = KEY4) -> DataFrame:
     """Staged headers of one record type that have a staged facility row."""
-    fac = facility.select(*KEY4, "ub_type_of_bill_cd")
-    h = headers.select(*KEY4, *HEADER_INPUTS)
-    return h.filter(F.col("record_id_cd") == record_id).join(fac, KEY4)
+    fac = facility.select(*keys, "ub_type_of_bill_cd")
+    h = headers.select(*keys, *HEADER_INPUTS)
+    return h.filter(F.col("record_id_cd") == record_id).join(fac, keys)
 
 
 # --- inpatient -----------------------------------------------------------------
@@ -63,38 +63,40 @@ def inpatient_facility_type(bill_type: Column) -> Column:
     )
 
 
-def inpatient_claims(headers: DataFrame, facility: DataFrame) -> DataFrame:
+def inpatient_claims(headers: DataFrame, facility: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Inpatient claims with bill type, category1 and category2."""
-    ip = facility_claims(headers, facility, "I")
+    ip = facility_claims(headers, facility, "I", keys)
     bill_type = F.col("ub_type_of_bill_cd").try_cast("int")
     return ip.withColumn("bill_type", bill_type).withColumn("category1", F.lit("INPATIENT")).withColumn(
         "category2", inpatient_facility_type(F.col("bill_type"))
     )
 
 
-def revenue_claim_stats(revenue: DataFrame) -> DataFrame:
+def revenue_claim_stats(revenue: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Per claim: any ED revenue line, billed lines (without the total line
     0001) and all lines.  Partial aggregation runs before the shuffle."""
-    return revenue.groupBy(*KEY4).agg(
+    return revenue.groupBy(*keys).agg(
         F.bool_or(F.col("revenue_cd").isin(*lookups.ED_REVENUE_CODES)).alias("has_ed"),
         F.count_if(F.col("revenue_cd") != "0001").alias("billed_lines"),
         F.count(F.lit(1)).alias("revenue_lines"),
     )
 
 
-def procedure_counts(procedures: DataFrame) -> DataFrame:
+def procedure_counts(procedures: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Per claim: procedure records with a non-NULL code (not distinct)."""
-    return procedures.groupBy(*KEY4).agg(F.count("proc_cd").alias("procedure_count"))
+    return procedures.groupBy(*keys).agg(F.count("proc_cd").alias("procedure_count"))
 
 
-def inpatient_branch(headers: DataFrame, facility: DataFrame, revenue: DataFrame, procedures: DataFrame) -> DataFrame:
+def inpatient_branch(
+    headers: DataFrame, facility: DataFrame, revenue: DataFrame, procedures: DataFrame, keys: list[str] = KEY4
+) -> DataFrame:
     """Inpatient claims with level 3, service count, procedure count and days."""
-    ip = inpatient_claims(headers, facility)
-    stats = revenue_claim_stats(revenue).select(*KEY4, "has_ed", "billed_lines")
-    procs = procedure_counts(procedures)
-    out = ip.join(stats, KEY4, "left").join(procs, KEY4, "left")
+    ip = inpatient_claims(headers, facility, keys)
+    stats = revenue_claim_stats(revenue, keys).select(*keys, "has_ed", "billed_lines")
+    procs = procedure_counts(procedures, keys)
+    out = ip.join(stats, keys, "left").join(procs, keys, "left")
     return out.select(
-        *KEY4,
+        *keys,
         "service_from_dt",
         "service_thru_dt",
         "bill_type",
@@ -114,16 +116,16 @@ def inpatient_branch(headers: DataFrame, facility: DataFrame, revenue: DataFrame
 # --- outpatient ----------------------------------------------------------------
 
 
-def outpatient_lines(headers: DataFrame, facility: DataFrame, revenue: DataFrame) -> DataFrame:
+def outpatient_lines(headers: DataFrame, facility: DataFrame, revenue: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """One row per (outpatient claim, staged revenue record), or one row with a
     NULL revenue code for a claim without records; ranked by revenue code."""
     spark = headers.sparkSession
-    op = facility_claims(headers, facility, "O").select(*KEY4)
-    lines = op.join(revenue.select(*KEY4, "revenue_cd", "revenue_hcpcs_cd"), KEY4, "left")
+    op = facility_claims(headers, facility, "O", keys).select(*keys)
+    lines = op.join(revenue.select(*keys, "revenue_cd", "revenue_hcpcs_cd"), keys, "left")
     ranks = F.broadcast(lookups.revenue_ranks(spark))
     unc2, unc3, unc_rank = lookups.UNCLASSIFIED
     return lines.join(ranks, "revenue_cd", "left").select(
-        *KEY4,
+        *keys,
         "revenue_cd",
         "revenue_hcpcs_cd",
         F.coalesce("category2", F.lit(unc2)).alias("category2"),
@@ -132,14 +134,14 @@ def outpatient_lines(headers: DataFrame, facility: DataFrame, revenue: DataFrame
     )
 
 
-def outpatient_hcpcs_override(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+def outpatient_hcpcs_override(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Lines whose HCPCS code is on an override list take that list's
     category and rank, even a worse rank."""
     hcpcs = bounded_broadcast(lookups.hcpcs_categories(code_lists))
     j = lines.join(hcpcs, "revenue_hcpcs_cd", "left")
     hit = F.col("hcpcs_rank").isNotNull()
     return j.select(
-        *KEY4,
+        *keys,
         "revenue_cd",
         "revenue_hcpcs_cd",
         F.when(hit, F.col("hcpcs_category2")).otherwise(F.col("category2")).alias("category2"),
@@ -148,7 +150,7 @@ def outpatient_hcpcs_override(lines: DataFrame, code_lists: DataFrame) -> DataFr
     )
 
 
-def outpatient_claim_category(lines: DataFrame) -> DataFrame:
+def outpatient_claim_category(lines: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Each outpatient claim takes the category of its best (lowest) rank.
 
     A rank carries exactly one category, so the claim keeps only min(rank) --
@@ -156,10 +158,10 @@ def outpatient_claim_category(lines: DataFrame) -> DataFrame:
     constant rank table.
     """
     spark = lines.sparkSession
-    best = lines.groupBy(*KEY4).agg(F.min("line_rank").alias("best_rank"))
+    best = lines.groupBy(*keys).agg(F.min("line_rank").alias("best_rank"))
     cats = F.broadcast(lookups.rank_categories(spark).withColumnRenamed("line_rank", "best_rank"))
     return best.join(cats, "best_rank").select(
-        *KEY4, F.lit("OUTPATIENT").alias("category1"), "category2", "category3", "best_rank"
+        *keys, F.lit("OUTPATIENT").alias("category1"), "category2", "category3", "best_rank"
     )
 
 
@@ -168,15 +170,17 @@ def outpatient_service_count(n_lines: Column) -> Column:
     return F.when(n_lines == 1, F.lit(1)).otherwise(n_lines - 1).cast("int")
 
 
-def outpatient_branch(headers: DataFrame, facility: DataFrame, revenue: DataFrame, code_lists: DataFrame) -> DataFrame:
+def outpatient_branch(
+    headers: DataFrame, facility: DataFrame, revenue: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4
+) -> DataFrame:
     """Outpatient claims with category and service count from one aggregate."""
     spark = headers.sparkSession
-    lines = outpatient_hcpcs_override(outpatient_lines(headers, facility, revenue), code_lists)
-    best = lines.groupBy(*KEY4).agg(F.min("line_rank").alias("best_rank"), F.count("revenue_cd").alias("n_lines"))
+    lines = outpatient_hcpcs_override(outpatient_lines(headers, facility, revenue, keys), code_lists, keys)
+    best = lines.groupBy(*keys).agg(F.min("line_rank").alias("best_rank"), F.count("revenue_cd").alias("n_lines"))
     cats = F.broadcast(lookups.rank_categories(spark).withColumnRenamed("line_rank", "best_rank"))
     cat = best.join(cats, "best_rank").withColumn("category1", F.lit("OUTPATIENT"))
     return cat.select(
-        *KEY4,
+        *keys,
         "category1",
         "category2",
         "category3",
@@ -190,13 +194,13 @@ def outpatient_branch(headers: DataFrame, facility: DataFrame, revenue: DataFram
 # --- professional --------------------------------------------------------------
 
 
-def professional_lines(headers: DataFrame, professional: DataFrame, procedures: DataFrame) -> DataFrame:
+def professional_lines(headers: DataFrame, professional: DataFrame, procedures: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Candidate lines: staged header x staged professional x staged procedure
     record with equal keys (p x q rows per claim; a claim lacking either kind
     gives none).  Detail rows per claim are few, so the product is bounded."""
-    prof = professional.select(*KEY4, "place_of_service_cd")
-    proc = procedures.select(*KEY4, "proc_cd")
-    return headers.select(*KEY4, "record_id_cd").join(prof, KEY4).join(proc, KEY4)
+    prof = professional.select(*keys, "place_of_service_cd")
+    proc = procedures.select(*keys, "proc_cd")
+    return headers.select(*keys, "record_id_cd").join(prof, keys).join(proc, keys)
 
 
 def professional_level3(cat2: Column, proc_cd: Column, place: Column) -> Column:
@@ -225,13 +229,13 @@ def professional_level3(cat2: Column, proc_cd: Column, place: Column) -> Column:
     )
 
 
-def categorize_professional(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+def categorize_professional(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Category levels for each professional line."""
     procs = bounded_broadcast(lookups.procedure_categories(code_lists))
     j = lines.join(procs, "proc_cd", "left")
     cat2 = F.coalesce(F.col("proc_category2"), F.lit("OTHER"))
     return j.select(
-        *KEY4,
+        *keys,
         "proc_cd",
         "place_of_service_cd",
         F.lit("NIPS").alias("category1"),
@@ -244,11 +248,11 @@ def categorize_professional(lines: DataFrame, code_lists: DataFrame) -> DataFram
     )
 
 
-def professional_branch(lines: DataFrame, code_lists: DataFrame) -> DataFrame:
+def professional_branch(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """One professional category per claim, from its lowest (proc_cd, place)."""
-    first = lines.groupBy(*KEY4).agg(F.min(F.struct("proc_cd", "place_of_service_cd")).alias("_l"))
-    one = first.select(*KEY4, F.col("_l.proc_cd").alias("proc_cd"), F.col("_l.place_of_service_cd").alias("place_of_service_cd"))
-    return categorize_professional(one, code_lists).drop("proc_cd", "place_of_service_cd")
+    first = lines.groupBy(*keys).agg(F.min(F.struct("proc_cd", "place_of_service_cd")).alias("_l"))
+    one = first.select(*keys, F.col("_l.proc_cd").alias("proc_cd"), F.col("_l.place_of_service_cd").alias("place_of_service_cd"))
+    return categorize_professional(one, code_lists, keys).drop("proc_cd", "place_of_service_cd")
 
 
 # --- roll-up and assembly ------------------------------------------------------
@@ -270,10 +274,16 @@ def categorize_claims(
     procedures: DataFrame,
     professional: DataFrame,
     code_lists: DataFrame,
+    keys: list[str] = KEY4,
 ) -> DataFrame:
-    """One category row per staged claim that reaches a branch."""
+    """One category row per staged claim that reaches a branch.
+
+    ``keys`` identifies a claim; a claim may be keyed with extra columns
+    (such as the release a version of it stands for) as long as every input
+    carries them.
+    """
     branch_cols = [
-        *KEY4,
+        *keys,
         "category1",
         "category2",
         "category3",
@@ -282,20 +292,22 @@ def categorize_claims(
         "visit_inpatient_days",
         "encounter",
     ]
-    ip = inpatient_branch(headers, facility, revenue, procedures).select(*branch_cols)
-    op = outpatient_branch(headers, facility, revenue, code_lists).select(*branch_cols)
+    ip = inpatient_branch(headers, facility, revenue, procedures, keys).select(*branch_cols)
+    op = outpatient_branch(headers, facility, revenue, code_lists, keys).select(*branch_cols)
     # Claims left for the professional branch: no facility row, or a record
     # type other than 'I' and 'O'.
-    fac = facility.select(*KEY4, F.lit(True).alias("_has_facility"))
+    fac = facility.select(*keys, F.lit(True).alias("_has_facility"))
     rest = (
-        headers.select(*KEY4, *HEADER_INPUTS)
-        .join(fac, KEY4, "left")
+        headers.select(*keys, *HEADER_INPUTS)
+        .join(fac, keys, "left")
         .filter(~(F.col("record_id_cd").isin("I", "O") & F.col("_has_facility").isNotNull()))
         .drop("_has_facility")
     )
-    prof = professional_branch(professional_lines(rest, professional, procedures), code_lists).select(*branch_cols)
+    prof = professional_branch(professional_lines(rest, professional, procedures, keys), code_lists, keys).select(
+        *branch_cols
+    )
     all_rows = ip.unionByName(op).unionByName(prof)
-    return rollup_category(all_rows).select(*KEY4, *CLAIM_CATEGORY_COLUMNS)
+    return rollup_category(all_rows).select(*keys, *CLAIM_CATEGORY_COLUMNS)
 
 
 def merge_categories(staged: DataFrame, new_categories: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import categorize, cohorts, final, risk, snapshot, staging
+from carelake.operators import categorize, cohorts, final, history, risk, snapshot, staging
 from carelake.operators.analytics import (
     approx_patients_per_provider as _approx_patients,
     price_quantiles_by_category as _price_quantiles,
@@ -357,6 +357,13 @@ def patient_snapshot(spark: SparkSession, root: str, release: int = R) -> DataFr
     return _ctx(spark, root, release).snapshot
 
 
+def archive_snapshot(spark: SparkSession, root: str, release: int = R) -> DataFrame:
+    """The snapshot history after releases 1..release ran in order: the
+    snapshot of every earlier release as of that release."""
+    ctx = _ctx(spark, root, release)
+    return history.snapshot_history(ctx.staging, ctx.enrollees, ctx.wh.deliveries, ctx.code_lists, release - 1)
+
+
 # --- final claims table ----------------------------------------------------------
 
 

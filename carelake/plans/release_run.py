@@ -329,3 +329,21 @@ def rollback_release(spark: SparkSession, root: str, release: int = 35, table: s
     store = new_store(spark, root)
     tables = [table] if table else list(RAW_CLAIM_TABLES)
     return store_rollback(store, tables, release, "load_counts" if table is None else None)
+
+
+def replace_release(spark: SparkSession, root: str, release: int = 35) -> DataFrame:
+    """Write the risk table's release ``release`` twice into a new store, as a
+    rerun does, and clear the release before it with an empty frame; returns
+    the stored table, which holds the release once and nothing for the
+    cleared one."""
+    from carelake.plans.context import ReleaseContext
+    from carelake.sources.store import replace_release as store_replace
+
+    store = new_store(spark, root)
+    profile = ReleaseContext(spark, root, release).risk_profile
+    store_replace(store, "risk", profile, release)
+    stored = store.read_release("risk", release)
+    store_replace(store, "risk", stored.withColumn("release_num", F.lit(release - 1)), release - 1)
+    store_replace(store, "risk", store.read("risk").filter(F.lit(False)), release - 1)
+    store_replace(store, "risk", store.read_release("risk", release), release)
+    return store.read("risk")
