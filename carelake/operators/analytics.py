@@ -30,14 +30,27 @@ def price_quantiles_by_category(final_claims: DataFrame) -> DataFrame:
     )
 
 
-def approx_patients_per_provider(staged_headers: DataFrame, staged_pharmacy: DataFrame) -> DataFrame:
-    """Approximate distinct patients and exact claim count per billing provider.
-
-    A HyperLogLog sketch per provider is built map-side and merged, so the
-    pharmacy chain holding a tenth of all rows costs one small sketch."""
+def approx_patients_per_provider(staged_headers: DataFrame, staged_pharmacy: DataFrame, sketch: bool = False) -> DataFrame:
+    """Distinct patients and claim count per billing provider.
+
+    By default the patient count is exact: distinct (provider, patient) pairs
+    are formed first -- a shuffle on both columns, so the pharmacy chain that
+    holds a tenth of all rows is spread over many tasks -- and then counted
+    per provider with map-side combining.  ``sketch=True`` uses a
+    HyperLogLog++ sketch per provider instead, which shuffles less for very
+    large providers but can be far off for providers with a handful of
+    patients (register collisions), so it cannot bound the error for every
+    provider.
+    """
     cols = ["provider_id", "recipient_id"]
     claims = staged_headers.select(*cols).unionByName(staged_pharmacy.select(*cols))
-    return claims.groupBy("provider_id").agg(
-        F.approx_count_distinct("recipient_id", PATIENT_SKETCH_RSD).cast("double").alias("patients_estimate"),
-        F.count(F.lit(1)).alias("claims"),
+    if sketch:
+        return claims.groupBy("provider_id").agg(
+            F.approx_count_distinct("recipient_id", PATIENT_SKETCH_RSD).cast("double").alias("patients_estimate"),
+            F.count(F.lit(1)).alias("claims"),
+        )
+    pairs = claims.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("provider_id").agg(
+        F.count("recipient_id").cast("double").alias("patients_estimate"),
+        F.sum("_n").alias("claims"),
     )

@@ -322,9 +322,12 @@ def merge_categories(staged: DataFrame, new_categories: DataFrame) -> DataFrame:
         if c not in s.columns:
             s = s.withColumn(c, F.lit(None).cast(new_categories.schema[c].dataType))
     n = new_categories.select(*KEY4, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
-    j = s.join(n, KEY4, "left")
-    take_new = F.col("category1").isNull() & F.col("_hit").isNotNull()
-    out = j
-    for c in cols:
-        out = out.withColumn(c, F.when(take_new, F.col(f"_new_{c}")).otherwise(F.col(c)))
-    return out.drop("_hit", *[f"_new_{c}" for c in cols])
+    # Decide once per row, before any category column is rewritten.
+    j = s.join(n, KEY4, "left").withColumn("_take", F.col("category1").isNull() & F.col("_hit").isNotNull())
+    out = j.select(
+        *[
+            F.when(F.col("_take"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+            for c in s.columns
+        ]
+    )
+    return out

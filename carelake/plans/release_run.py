@@ -75,13 +75,21 @@ def new_store(spark: SparkSession, base_root: str | None = None) -> TableStore:
 
 
 class ReleaseRun:
-    def __init__(self, store: TableStore, release: int, lines: DataFrame | None = None, key_buckets: int = 4096):
+    def __init__(
+        self,
+        store: TableStore,
+        release: int,
+        lines: DataFrame | None = None,
+        key_buckets: int = 4096,
+        run_id: str | None = None,
+    ):
         self.store = store
         self.spark = store.spark
         self.release = release
         self.lines = lines
         self.key_buckets = key_buckets
-        self.run_id = f"release={release}"
+        # Steps are remembered per run id; a new id runs every step again.
+        self.run_id = run_id or f"release={release}"
 
     # --- helpers ----------------------------------------------------------------
 
