@@ -135,11 +135,12 @@ def accepted_headers(headers: DataFrame) -> DataFrame:
 
     The window is partitioned on KEY4 (the status is fixed at 'N'), which the
     later joins with details and adjustments reuse.  Ties within a release are
-    broken on the remaining columns so reruns pick the same copy.
+    broken on the remaining columns (values before NULLs, so the most
+    complete copy wins) so reruns pick the same copy.
     """
     rows = accepted_header_rows(headers)
     tiebreak = [c for c in rows.columns if c not in KEY5 and c != "release_num"]
-    order = [F.col("release_num")] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    order = [F.col("release_num")] + [F.col(c).asc_nulls_last() for c in tiebreak]
     first = Window.partitionBy(*KEY4).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
 
@@ -194,7 +195,7 @@ def one_record_per_key(staged: DataFrame, prefer: tuple[str, ...] = ("ub_type_of
     staged copy, then the lowest ``prefer`` columns, then the other columns."""
     rest = [c for c in staged.columns if c not in KEY5 and c != "release_num" and c not in prefer]
     tiebreak = [c for c in prefer if c in staged.columns] + rest
-    order = [F.col("release_num")] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    order = [F.col("release_num")] + [F.col(c).asc_nulls_last() for c in tiebreak]
     w = Window.partitionBy(*KEY4).orderBy(*order)
     return staged.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
@@ -396,7 +397,7 @@ def stage_pharmacy(
     """
     keyed = pharmacy.filter(all_not_null(KEY4))
     tiebreak = [c for c in keyed.columns if c not in KEY4 and c != "release_num"]
-    order = [F.col("release_num")] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    order = [F.col("release_num")] + [F.col(c).asc_nulls_last() for c in tiebreak]
     first = Window.partitionBy(*KEY4).orderBy(*order)
     firsts = keyed.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
     firsts = drop_voided(firsts, voids).withColumn("adjusted_price_amt", base_price())

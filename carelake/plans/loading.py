@@ -28,7 +28,7 @@ def new_records(target: DataFrame | None, batch: DataFrame, key: list[str], orde
     keyed = batch.filter(all_not_null(key))
     loose = batch.filter(~all_not_null(key))
     rest = [c for c in batch.columns if c not in key]
-    order_cols = [F.col(c) for c in (order or [])] + [F.col(c).asc_nulls_first() for c in rest if c not in (order or [])]
+    order_cols = [F.col(c) for c in (order or [])] + [F.col(c).asc_nulls_last() for c in rest if c not in (order or [])]
     w = Window.partitionBy(*key).orderBy(*order_cols)
     firsts = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     if target is not None:

@@ -10,6 +10,14 @@ the Spark code, and serve as independent checks of the jobs in
 from __future__ import annotations
 
 _K4 = "dcn, service_line_nbr, recipient_id, adjudicated_dt"
+_HEADER_TIEBREAK = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in (
+        "service_from_dt service_thru_dt catg_of_service_cd record_id_cd provider_id provider_type_cd data_type_cd "
+        "document_cd payee_id prior_approval_cd provider_npi encounter_price_amt net_liability_amt "
+        "medicare_bill_provider_taxonomy provider_taxonomy provider_charge_amt copay_amt"
+    ).split()
+)
 
 _STAGING_CTES = f"""
 accepted AS (
@@ -18,8 +26,10 @@ accepted AS (
     AND recipient_id IS NOT NULL AND adjudicated_dt IS NOT NULL AND release_num <= 35
 ),
 first_copy AS (
+  -- The lowest release; among copies of that release, values before NULLs,
+  -- compared column by column in table order.
   SELECT * FROM accepted
-  QUALIFY row_number() OVER (PARTITION BY {_K4} ORDER BY release_num) = 1
+  QUALIFY row_number() OVER (PARTITION BY {_K4} ORDER BY release_num, {_HEADER_TIEBREAK}) = 1
 ),
 voided AS (
   SELECT {_K4}, min(release_num) AS void_release
@@ -136,7 +146,8 @@ corrections AS (
 keyed AS (
   SELECT * FROM pharm
   WHERE dcn IS NOT NULL AND service_line_nbr IS NOT NULL AND recipient_id IS NOT NULL AND adjudicated_dt IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY {_K4} ORDER BY release_num) = 1
+  QUALIFY row_number() OVER (PARTITION BY {_K4}
+                             ORDER BY release_num, encounter_price_amt NULLS LAST, net_liability_amt NULLS LAST) = 1
 ),
 kept AS (
   SELECT k.*, c.corrected_net_liability_amt, c.dcn IS NOT NULL AS corrected

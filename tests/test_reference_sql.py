@@ -9,9 +9,10 @@ from carelake.plans.reference_sql import INPATIENT_STAY_COUNTS, REFERENCE_SQL
 from tests.compare import assert_same_rows
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = f"{data_dir}/sf0.01"
+def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
+    folder = f"{data_dir}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, folder, REFERENCE_SQL[name])
 
