@@ -10,6 +10,17 @@ the Spark code, and serve as independent checks of the jobs in
 from __future__ import annotations
 
 _K4 = "dcn, service_line_nbr, recipient_id, adjudicated_dt"
+_PHARMACY_TIEBREAK = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in (
+        "service_from_dt catg_of_service_cd record_id_cd provider_id provider_type_cd data_type_cd document_cd "
+        "payee_id prior_approval_cd national_drug_cd drug_days_supply_nbr drug_quan_allow "
+        "drug_specific_therapeutic_class_cd primary_care_provider_id provider_npi prescribing_practitioner_id "
+        "prescription_nbr compound_cd refill_nbr nbr_refills_auth drug_daw_cd prescription_dt "
+        "prescribing_last_name label_name generic_cd_nbr drug_strength_desc generic_ind generic_sequence_nbr "
+        "encounter_price_amt net_liability_amt copay_amt"
+    ).split()
+)
 _HEADER_TIEBREAK = ", ".join(
     f"{c} ASC NULLS LAST"
     for c in (
@@ -147,7 +158,7 @@ keyed AS (
   SELECT * FROM pharm
   WHERE dcn IS NOT NULL AND service_line_nbr IS NOT NULL AND recipient_id IS NOT NULL AND adjudicated_dt IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY {_K4}
-                             ORDER BY release_num, encounter_price_amt NULLS LAST, net_liability_amt NULLS LAST) = 1
+                             ORDER BY release_num, {_PHARMACY_TIEBREAK}) = 1
 ),
 kept AS (
   SELECT k.*, c.corrected_net_liability_amt, c.dcn IS NOT NULL AS corrected
