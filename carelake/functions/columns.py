@@ -39,15 +39,17 @@ def floor_div(numerator: Column, divisor: int) -> Column:
     return F.floor(numerator / F.lit(divisor)).cast("int")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a lookup only after checking that it is small.
-
-    Counting at most ``max_rows + 1`` rows is a cheap job on a lookup; a
-    larger input is returned unhinted, and Spark (with AQE) picks a shuffle
-    join instead of shipping it to every executor.
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast a lookup only when its size is known to be small.
+
+    The check uses Catalyst's size estimate of the optimized plan, which for
+    scans, filters, projections and aggregates never undercounts (it starts
+    from the file sizes and only shrinks with proven reductions), so no job
+    runs.  A larger input is returned unhinted, and Spark (with AQE) picks a
+    shuffle join instead of shipping it to every executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def trimmed_upper(c: str | Column) -> Column:

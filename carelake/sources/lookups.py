@@ -6,7 +6,7 @@ them is always safe.  Caller code lists go through a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,11 +122,6 @@ def rank_categories(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(rows), "line_rank int, category2 string, category3 string")
 
 
-def hcpcs_override_lists(spark: SparkSession) -> DataFrame:
-    rows = [(name, c2, c3, rank) for name, (c2, c3, rank) in HCPCS_OVERRIDES.items()]
-    return spark.createDataFrame(rows, "category string, category2 string, category3 string, line_rank int")
-
-
 def rollup_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         list(ROLLUP),
@@ -164,24 +159,27 @@ def procedure_categories(code_lists: DataFrame) -> DataFrame:
     )
 
 
+def _literal_map(pairs) -> Column:
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+
+
 def hcpcs_categories(code_lists: DataFrame) -> DataFrame:
     """revenue_hcpcs_cd -> override (category2, category3, line_rank); a code on
-    several lists takes the highest rank."""
-    spark = code_lists.sparkSession
-    lists = F.broadcast(hcpcs_override_lists(spark))
-    return (
-        code_list(code_lists, "hcpcs_categories")
-        .select(F.col("code").alias("revenue_hcpcs_cd"), "category")
-        .join(lists, "category")
-        .groupBy("revenue_hcpcs_cd")
-        .agg(F.max("line_rank").alias("hcpcs_rank"))
-        .join(F.broadcast(rank_categories(spark)).withColumnRenamed("line_rank", "hcpcs_rank"), "hcpcs_rank")
-        .select(
-            "revenue_hcpcs_cd",
-            F.col("category2").alias("hcpcs_category2"),
-            F.col("category3").alias("hcpcs_category3"),
-            "hcpcs_rank",
-        )
+    several lists takes the highest rank.  List names map to ranks and ranks
+    to categories through literal maps, so the lookup stays one small
+    aggregate over the code lists."""
+    rank_of = _literal_map((name, rank) for name, (_, _, rank) in HCPCS_OVERRIDES.items())
+    cat2_of = _literal_map((rank, c2) for c2, _, rank in HCPCS_OVERRIDES.values())
+    cat3_of = _literal_map((rank, c3) for _, c3, rank in HCPCS_OVERRIDES.values())
+    ranked = code_list(code_lists, "hcpcs_categories").select(
+        F.col("code").alias("revenue_hcpcs_cd"), rank_of[F.col("category")].alias("_rank")
+    )
+    best = ranked.filter(F.col("_rank").isNotNull()).groupBy("revenue_hcpcs_cd").agg(F.max("_rank").alias("hcpcs_rank"))
+    return best.select(
+        "revenue_hcpcs_cd",
+        cat2_of[F.col("hcpcs_rank")].alias("hcpcs_category2"),
+        cat3_of[F.col("hcpcs_rank")].alias("hcpcs_category3"),
+        F.col("hcpcs_rank").cast("int").alias("hcpcs_rank"),
     )
 
 
