@@ -146,8 +146,12 @@ def accepted_headers(headers: DataFrame) -> DataFrame:
 
 
 def accepted_header_releases(headers: DataFrame) -> DataFrame:
-    """Each release in which an accepted header key arrived: (KEY4, header_release)."""
-    return accepted_header_rows(headers).select(*KEY4, F.col("release_num").alias("header_release")).distinct()
+    """The releases in which each accepted header key arrived: (KEY4,
+    header_releases), one row per key.  One aggregate on KEY4 serves every
+    detail table, and a key arrives in only a few releases."""
+    return accepted_header_rows(headers).groupBy(*KEY4).agg(
+        F.array_sort(F.collect_set("release_num")).alias("header_releases")
+    )
 
 
 def base_price(net: str = "net_liability_amt", encounter: str = "encounter_price_amt"):
@@ -181,13 +185,13 @@ def stage_detail_records(details: DataFrame, header_releases: DataFrame, record_
     """Distinct detail records of accepted claims, each with the release at
     which it was first staged (before voids).
 
-    A detail joins every release of its accepted header at or after its own
-    release (a key arrives in at most a few releases, so the fan-out is
-    small); the earliest such release is when it was staged.
+    A detail joins its key's list of accepted header releases; the earliest
+    release at or after the detail's own is when it was staged.
     """
     rows = details.filter((F.col("rejection_status_cd") == ACCEPTED) & all_not_null(KEY5))
-    joined = rows.join(header_releases, KEY4).filter(F.col("release_num") <= F.col("header_release"))
-    return joined.groupBy(*record_cols).agg(F.min("header_release").alias("release_num"))
+    staged_at = F.array_min(F.filter("header_releases", lambda r: r >= F.col("release_num")))
+    joined = rows.join(header_releases, KEY4).withColumn("_staged_at", staged_at).filter(F.col("_staged_at").isNotNull())
+    return joined.groupBy(*record_cols).agg(F.min("_staged_at").alias("release_num"))
 
 
 def one_record_per_key(staged: DataFrame, prefer: tuple[str, ...] = ("ub_type_of_bill_cd",)) -> DataFrame:
