@@ -54,3 +54,27 @@ def approx_patients_per_provider(staged_headers: DataFrame, staged_pharmacy: Dat
         F.count("recipient_id").cast("double").alias("patients_estimate"),
         F.sum("_n").alias("claims"),
     )
+
+
+def utilisation_by_condition(final_claims: DataFrame, profile: DataFrame) -> DataFrame:
+    """Patients, claims, visits and spend per primary diagnosis category and
+    reporting category.
+
+    Claims are first reduced to one row per (patient, reporting category), so
+    the join with the one-row-per-patient profile sees at most a handful of
+    rows per patient however busy the patient is; patients without a profile
+    row fall under a NULL category.
+    """
+    per_patient = final_claims.groupBy("recipient_id", "rollup_category").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.coalesce(F.sum("visit"), F.lit(0)).alias("visits"),
+        F.sum("adjusted_price_amt").alias("spend"),
+    )
+    cats = profile.select("recipient_id", "diagnosis_category")
+    joined = per_patient.join(cats, "recipient_id", "left")
+    return joined.groupBy("diagnosis_category", "rollup_category").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.sum("claims").alias("claims"),
+        F.sum("visits").cast("bigint").alias("visits"),
+        F.sum("spend").cast("decimal(23,2)").alias("spend"),
+    )

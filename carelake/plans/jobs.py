@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carelake.operators import categorize, cohorts, final, history, risk, snapshot, staging
 from carelake.operators.analytics import (
     approx_patients_per_provider as _approx_patients,
+    utilisation_by_condition as _utilisation,
     price_quantiles_by_category as _price_quantiles,
     spend_by_month_window as _spend,
 )
@@ -412,3 +413,9 @@ def approx_patients_per_provider(spark: SparkSession, root: str, release: int =
     return _approx_patients(s.claims, s.pharmacy)
 
 
+
+
+def utilisation_by_condition(spark: SparkSession, root: str, release: int = R) -> DataFrame:
+    """Patients, claims, visits and spend by primary condition and reporting category."""
+    ctx = _ctx(spark, root, release)
+    return _utilisation(ctx.total_claims, ctx.diagnosis_profile)

@@ -88,3 +88,24 @@ def test_price_quantiles_rank_error(spark, data_dir):
         for p, value in ((0.5, row.p50), (0.9, row.p90)):
             below = group.filter(F.col("v") <= value).count()
             assert abs(below - p * n) <= 0.01 * n + 1
+
+
+def test_utilisation_by_condition_matches_direct_join(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    from carelake.plans.context import ReleaseContext
+
+    ctx = ReleaseContext(spark, root)
+    got = jobs.utilisation_by_condition(spark, root)
+    direct = (
+        ctx.total_claims.join(ctx.diagnosis_profile.select("recipient_id", "diagnosis_category"), "recipient_id", "left")
+        .groupBy("diagnosis_category", "rollup_category")
+        .agg(
+            F.countDistinct("recipient_id").alias("patients"),
+            F.count(F.lit(1)).alias("claims"),
+            F.coalesce(F.sum("visit"), F.lit(0)).cast("bigint").alias("visits"),
+            F.sum("adjusted_price_amt").cast("decimal(23,2)").alias("spend"),
+        )
+    )
+    cols = ["diagnosis_category", "rollup_category", "patients", "claims", "spend"]
+    assert got.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+    assert direct.select(*cols).exceptAll(got.select(*cols)).count() == 0
