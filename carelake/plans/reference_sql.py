@@ -311,6 +311,159 @@ SELECT 36 AS release_num, CAST(count(*) AS INTEGER) AS members_present,
 FROM hits
 """
 
+_PROF_COLS = (
+    "dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt, place_of_service_cd, "
+    "referring_practitioner_id, originating_place_cd, destination_place_cd, allowed_units_quan, total_units_quan, "
+    "special_physician_npi, seq_line_nbr"
+)
+
+CLAIM_CATEGORIES = f"""
+WITH {_STAGING_CTES}{_FAC_CTE}{_staged_detail("claim_revenue_lines", _REV_COLS, "rev")}{_staged_detail("claim_procedures", _PROC_COLS, "proc")}{_staged_detail("professional_details", _PROF_COLS, "prof")},
+with_fac AS (
+  SELECT s.*, f.ub_type_of_bill_cd, f.dcn IS NOT NULL AS has_facility
+  FROM staged s LEFT JOIN facility f USING ({_K4})
+),
+rev_stats AS (
+  SELECT {_K4}, count(*) AS n_lines, count(*) FILTER (WHERE revenue_cd <> '0001') AS billed,
+         bool_or(revenue_cd IN ('0450', '0451', '0452', '0456', '0459', '0981')) AS has_ed
+  FROM rev_live GROUP BY ALL
+),
+proc_n AS (SELECT {_K4}, count(proc_cd) AS n FROM proc_live GROUP BY ALL),
+ip AS (
+  SELECT w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt, 'INPATIENT' AS category1,
+    CASE WHEN TRY_CAST(w.ub_type_of_bill_cd AS INTEGER) % 10 = 0 THEN 'OTHER'
+         WHEN TRY_CAST(w.ub_type_of_bill_cd AS INTEGER) BETWEEN 111 AND 129 THEN 'INPATIENT'
+         WHEN TRY_CAST(w.ub_type_of_bill_cd AS INTEGER) BETWEEN 211 AND 289 THEN 'SNF'
+         WHEN TRY_CAST(w.ub_type_of_bill_cd AS INTEGER) BETWEEN 811 AND 829 THEN 'HOSPICE'
+         ELSE 'OTHER' END AS category2,
+    coalesce(r.has_ed, false) AS has_ed,
+    CAST(coalesce(r.billed, 0) AS INTEGER) AS service_count,
+    CAST(coalesce(p.n, 0) AS INTEGER) AS procedure_count,
+    CAST(w.service_thru_dt - w.service_from_dt + 1 AS INTEGER) AS visit_inpatient_days
+  FROM with_fac w LEFT JOIN rev_stats r USING ({_K4}) LEFT JOIN proc_n p USING ({_K4})
+  WHERE w.record_id_cd = 'I' AND w.has_facility
+),
+ip_rows AS (
+  SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, category1, category2,
+         CASE WHEN has_ed THEN 'EMERGENCY_IP' ELSE category2 || '_IP' END AS category3,
+         service_count, procedure_count, visit_inpatient_days
+  FROM ip
+),
+op_lines AS (
+  SELECT w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt, r.revenue_cd, r.revenue_hcpcs_cd
+  FROM with_fac w LEFT JOIN rev_live r USING ({_K4})
+  WHERE w.record_id_cd = 'O' AND w.has_facility
+),
+hcpcs AS (
+  SELECT code, max(CASE category WHEN 'OUTPATIENT_OP' THEN 3 WHEN 'AMBULANCE_OP' THEN 8
+                                 WHEN 'DME_OP' THEN 9 WHEN 'HOME_HEALTH_OP' THEN 10 END) AS rank
+  FROM code_lists WHERE list_name = 'hcpcs_categories' GROUP BY code
+),
+ranked AS (
+  SELECT l.*,
+    coalesce(h.rank, CASE WHEN length(l.revenue_cd) <> 4 THEN 15
+      WHEN l.revenue_cd BETWEEN '0450' AND '0452' OR l.revenue_cd IN ('0456', '0459', '0981') THEN 1
+      WHEN l.revenue_cd BETWEEN '0360' AND '0362'
+           OR l.revenue_cd IN ('0367', '0369', '0481', '0490', '0499', '0790', '0799') THEN 2
+      WHEN l.revenue_cd BETWEEN '0760' AND '0762' OR l.revenue_cd = '0769' THEN 4
+      WHEN l.revenue_cd BETWEEN '0420' AND '0424' OR l.revenue_cd BETWEEN '0429' AND '0434'
+           OR l.revenue_cd BETWEEN '0439' AND '0444' OR l.revenue_cd IN ('0449', '0480', '0489', '0739', '0809', '0859', '0889')
+           OR l.revenue_cd BETWEEN '0482' AND '0483' OR l.revenue_cd BETWEEN '0720' AND '0724'
+           OR l.revenue_cd BETWEEN '0729' AND '0732' OR l.revenue_cd BETWEEN '0800' AND '0804'
+           OR l.revenue_cd BETWEEN '0820' AND '0825' OR l.revenue_cd BETWEEN '0829' AND '0835'
+           OR l.revenue_cd BETWEEN '0839' AND '0845' OR l.revenue_cd BETWEEN '0849' AND '0855'
+           OR l.revenue_cd BETWEEN '0880' AND '0882' OR l.revenue_cd BETWEEN '0900' AND '0919'
+           OR l.revenue_cd BETWEEN '0944' AND '0945' OR l.revenue_cd BETWEEN '1000' AND '1005' THEN 5
+      WHEN l.revenue_cd BETWEEN '0320' AND '0324' OR l.revenue_cd BETWEEN '0329' AND '0333'
+           OR l.revenue_cd IN ('0335', '0359', '0409') OR l.revenue_cd BETWEEN '0339' AND '0344'
+           OR l.revenue_cd BETWEEN '0349' AND '0352' OR l.revenue_cd BETWEEN '0400' AND '0404'
+           OR l.revenue_cd BETWEEN '0610' AND '0619' THEN 6
+      WHEN l.revenue_cd BETWEEN '0300' AND '0307' OR l.revenue_cd BETWEEN '0309' AND '0312'
+           OR l.revenue_cd IN ('0314', '0319') THEN 7
+      ELSE 15 END) AS line_rank
+  FROM op_lines l LEFT JOIN hcpcs h ON l.revenue_hcpcs_cd = h.code
+),
+op_rows AS (
+  SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, 'OUTPATIENT' AS category1,
+    CASE min(line_rank) WHEN 1 THEN 'EMERGENCY' WHEN 2 THEN 'OUTPATIENT_SURGERY' WHEN 3 THEN 'OUTPATIENT'
+      WHEN 4 THEN 'OBSERVATION' WHEN 5 THEN 'OTHER' WHEN 6 THEN 'RADIOLOGY' WHEN 7 THEN 'LABORATORY'
+      WHEN 15 THEN 'UNCLASSIFIED' ELSE 'ANCILLARY' END AS category2,
+    CASE min(line_rank) WHEN 8 THEN 'AMBULANCE_OP' WHEN 9 THEN 'DME_OP' WHEN 10 THEN 'HOME_HEALTH_OP'
+      WHEN 15 THEN 'UNCLASSIFIED' WHEN 1 THEN 'EMERGENCY_OP' WHEN 2 THEN 'OUTPATIENT_SURGERY_OP'
+      WHEN 3 THEN 'OUTPATIENT_OP' WHEN 4 THEN 'OBSERVATION_OP' WHEN 5 THEN 'OTHER_OP' WHEN 6 THEN 'RADIOLOGY_OP'
+      ELSE 'LABORATORY_OP' END AS category3,
+    CAST(CASE WHEN count(revenue_cd) = 1 THEN 1 ELSE count(revenue_cd) - 1 END AS INTEGER) AS service_count,
+    0 AS procedure_count, 0 AS visit_inpatient_days
+  FROM ranked GROUP BY dcn, service_line_nbr, recipient_id, adjudicated_dt
+),
+prof_lines AS (
+  SELECT w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt, p.proc_cd, n.place_of_service_cd
+  FROM with_fac w JOIN prof_live n USING ({_K4}) JOIN proc_live p USING ({_K4})
+  WHERE NOT (w.record_id_cd IN ('I', 'O') AND w.has_facility)
+  QUALIFY row_number() OVER (PARTITION BY w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt
+                             ORDER BY p.proc_cd, n.place_of_service_cd) = 1
+),
+proc_cat AS (
+  SELECT code, min(category) AS category FROM code_lists WHERE list_name = 'procedure_categories' GROUP BY code
+),
+prof_rows AS (
+  SELECT l.dcn, l.service_line_nbr, l.recipient_id, l.adjudicated_dt, 'NIPS' AS category1,
+    coalesce(c.category, 'OTHER') AS category2,
+    CASE
+      WHEN coalesce(c.category, 'OTHER') = 'OUTPATIENT_VISIT' THEN
+        CASE WHEN l.proc_cd IN ('99441', '99442', '99443', '99444', '99445', '99446', '99447', '99448', '99449',
+                                'G0425', 'G0426', 'G0427') THEN 'TELEPHONE_VISIT'
+             WHEN l.place_of_service_cd = 'A' THEN 'OFFICE_VISIT'
+             WHEN l.place_of_service_cd = 'C' THEN 'HOSPITAL_OUTPATIENT_VISIT'
+             WHEN l.place_of_service_cd = 'F' THEN 'RURAL_HEALTH_CLINIC_VISIT'
+             WHEN l.place_of_service_cd = 'K' THEN 'HOME_VISIT'
+             ELSE 'OTHER_OUTPATIENT_VISIT' END
+      WHEN c.category = 'MENTAL_COMMUNITY_HEALTH' THEN
+        CASE WHEN l.proc_cd LIKE 'H%' THEN 'COMMUNITY_HEALTH_PROF' ELSE 'MENTAL_HEALTH_PROF' END
+      WHEN c.category = 'CONSULTATION' THEN
+        CASE l.place_of_service_cd WHEN 'A' THEN 'OFFICE_CONSULT' WHEN 'B' THEN 'INPATIENT_CONSULT'
+             WHEN 'C' THEN 'OUTPATIENT_CONSULT' ELSE 'OTHER_CONSULT' END
+      WHEN coalesce(c.category, 'OTHER') IN ('LABORATORY', 'EMERGENCY', 'INPATIENT', 'RADIOLOGY', 'IMMUNIZATION',
+                                            'SURGERY', 'OTHER') THEN coalesce(c.category, 'OTHER') || '_PROF'
+      ELSE c.category END AS category3,
+    0 AS service_count, 0 AS procedure_count, 0 AS visit_inpatient_days
+  FROM prof_lines l LEFT JOIN proc_cat c ON l.proc_cd = c.code
+),
+all_rows AS (
+  SELECT * FROM ip_rows UNION ALL SELECT * FROM op_rows UNION ALL SELECT * FROM prof_rows
+),
+rollup(category1, category2, category3, rollup_category, visit) AS (VALUES
+  ('INPATIENT', 'INPATIENT', 'EMERGENCY_IP', 'ED', 1), ('INPATIENT', 'INPATIENT', 'INPATIENT_IP', 'INPATIENT', 1),
+  ('INPATIENT', 'HOSPICE', 'HOSPICE_IP', 'OTHER', 1), ('INPATIENT', 'OTHER', 'OTHER_IP', 'OTHER', 1),
+  ('INPATIENT', 'SNF', 'SNF_IP', 'OTHER', 1),
+  ('NIPS', 'EMERGENCY', 'EMERGENCY_PROF', 'ED', 0), ('NIPS', 'CONSULTATION', 'INPATIENT_CONSULT', 'INPATIENT', 0),
+  ('NIPS', 'INPATIENT', 'INPATIENT_PROF', 'INPATIENT', 0),
+  ('NIPS', 'ADMINISTERED_DRUGS', 'ADMINISTERED_DRUGS', 'OTHER', 0),
+  ('NIPS', 'ADMINISTRATION_OF_DRUGS', 'ADMINISTRATION_OF_DRUGS', 'OTHER', 0),
+  ('NIPS', 'CONSULTATION', 'OTHER_CONSULT', 'OTHER', 0), ('NIPS', 'DENTAL_PROCEDURES', 'DENTAL_PROCEDURES', 'OTHER', 0),
+  ('NIPS', 'IMMUNIZATION', 'IMMUNIZATION_PROF', 'OTHER', 0), ('NIPS', 'LABORATORY', 'LABORATORY_PROF', 'OTHER', 0),
+  ('NIPS', 'MENTAL_COMMUNITY_HEALTH', 'COMMUNITY_HEALTH_PROF', 'OTHER', 0),
+  ('NIPS', 'MENTAL_COMMUNITY_HEALTH', 'MENTAL_HEALTH_PROF', 'OTHER', 0), ('NIPS', 'OTHER', 'OTHER_PROF', 'OTHER', 0),
+  ('NIPS', 'RADIOLOGY', 'RADIOLOGY_PROF', 'OTHER', 0), ('NIPS', 'SURGERY', 'SURGERY_PROF', 'OTHER', 0),
+  ('NIPS', 'TRANSPORTATION', 'TRANSPORTATION', 'OTHER', 0),
+  ('NIPS', 'CONSULTATION', 'OFFICE_CONSULT', 'OUTPATIENT', 1), ('NIPS', 'CONSULTATION', 'OUTPATIENT_CONSULT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'HOME_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'HOSPITAL_OUTPATIENT_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'OFFICE_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'OTHER_OUTPATIENT_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'RURAL_HEALTH_CLINIC_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'OUTPATIENT_VISIT', 'TELEPHONE_VISIT', 'OUTPATIENT', 1),
+  ('NIPS', 'PREVENTIVE_VISIT', 'PREVENTIVE_VISIT', 'OUTPATIENT', 1),
+  ('OUTPATIENT', 'EMERGENCY', 'EMERGENCY_OP', 'ED', 1), ('OUTPATIENT', 'LABORATORY', 'LABORATORY_OP', 'OTHER', 0),
+  ('OUTPATIENT', 'OTHER', 'OTHER_OP', 'OTHER', 0), ('OUTPATIENT', 'RADIOLOGY', 'RADIOLOGY_OP', 'OTHER', 0),
+  ('OUTPATIENT', 'OBSERVATION', 'OBSERVATION_OP', 'OTHER', 1),
+  ('OUTPATIENT', 'OUTPATIENT_SURGERY', 'OUTPATIENT_SURGERY_OP', 'OTHER', 1),
+  ('OUTPATIENT', 'UNCLASSIFIED', 'UNCLASSIFIED', 'OTHER', 1), ('OUTPATIENT', 'OUTPATIENT', 'OUTPATIENT_OP', 'OUTPATIENT', 1))
+SELECT a.dcn, a.service_line_nbr, a.recipient_id, a.adjudicated_dt, a.category1, a.category2, a.category3,
+       r.rollup_category, r.visit, a.service_count, a.procedure_count, a.visit_inpatient_days, 1 AS encounter
+FROM all_rows a LEFT JOIN rollup r USING (category1, category2, category3)
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -327,4 +480,5 @@ REFERENCE_SQL = {
     "route_feeds": FEED_ROUTING,
     "feed_main_claims": MAIN_CLAIMS_FEED,
     "load_audit": DELIVERY_COMPLETENESS,
+    "categorize_claims": CLAIM_CATEGORIES,
 }
