@@ -464,6 +464,47 @@ SELECT a.dcn, a.service_line_nbr, a.recipient_id, a.adjudicated_dt, a.category1,
 FROM all_rows a LEFT JOIN rollup r USING (category1, category2, category3)
 """
 
+_CATEGORIES_WITH_DATES = CLAIM_CATEGORIES.replace(
+    "FROM all_rows a LEFT JOIN rollup r USING (category1, category2, category3)",
+    "FROM all_rows a LEFT JOIN rollup r USING (category1, category2, category3)\n"
+    "JOIN staged s ON a.dcn = s.dcn AND a.service_line_nbr = s.service_line_nbr "
+    "AND a.recipient_id = s.recipient_id AND a.adjudicated_dt = s.adjudicated_dt",
+).replace("1 AS encounter\n", "1 AS encounter, s.service_from_dt\n")
+
+RISK_TIERS_AT_ANCHORS = f"""
+WITH cats AS ({_CATEGORIES_WITH_DATES}),
+events AS (
+  SELECT recipient_id, service_from_dt, CASE WHEN category1 = 'INPATIENT' THEN 'IP' ELSE 'ED' END AS event_type
+  FROM cats WHERE category1 = 'INPATIENT' OR (upper(category1) = 'OUTPATIENT' AND rollup_category = 'ED')
+),
+daily AS (
+  SELECT recipient_id, service_from_dt, CASE WHEN bool_or(event_type = 'IP') THEN 'IP' ELSE 'ED' END AS event_type
+  FROM events WHERE service_from_dt IS NOT NULL GROUP BY ALL
+),
+anchors AS ({RISK_ANCHOR_DATES}),
+counts AS (
+  SELECT a.recipient_id, a.anchor,
+         count(*) FILTER (WHERE d.event_type = 'ED') AS ed, count(*) FILTER (WHERE d.event_type = 'IP') AS ip
+  FROM anchors a LEFT JOIN daily d
+    ON a.recipient_id = d.recipient_id AND d.service_from_dt BETWEEN a.window_start AND a.anchor_date
+  GROUP BY ALL
+),
+tiers AS (
+  SELECT recipient_id, anchor,
+         CASE WHEN ed BETWEEN 1 AND 3 OR ip = 1 THEN 'Medium' WHEN ed > 3 OR ip > 1 THEN 'High' ELSE 'Low' END AS tier
+  FROM counts
+)
+SELECT e.recipient_id,
+  max(CASE WHEN t.anchor = 'current' THEN t.tier END) AS current_risk,
+  max(CASE WHEN t.anchor = 'engagement' THEN t.tier END) AS engagement_risk,
+  max(CASE WHEN t.anchor = 'enrollment' THEN t.tier END) AS enrollment_risk,
+  max(CASE WHEN t.anchor = 'randomization' THEN t.tier END) AS randomization_risk,
+  max(CASE WHEN t.anchor = 'program' THEN t.tier END) AS program_risk,
+  35 AS release_num
+FROM enrollees e LEFT JOIN tiers t USING (recipient_id)
+GROUP BY e.recipient_id
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -481,4 +522,5 @@ REFERENCE_SQL = {
     "feed_main_claims": MAIN_CLAIMS_FEED,
     "load_audit": DELIVERY_COMPLETENESS,
     "categorize_claims": CLAIM_CATEGORIES,
+    "risk_profile": RISK_TIERS_AT_ANCHORS,
 }
