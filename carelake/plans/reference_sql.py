@@ -505,6 +505,88 @@ FROM enrollees e LEFT JOIN tiers t USING (recipient_id)
 GROUP BY e.recipient_id
 """
 
+def _flag(family: str, group: str, name: str) -> str:
+    return (
+        f"CAST(coalesce(max(CASE WHEN m.family = '{family}' AND m.group_name = '{group}' AND m.qualifies "
+        f"THEN 1 END), 0) AS INTEGER) AS {name}"
+    )
+
+
+PATIENT_DIAGNOSIS_PROFILE = f"""
+WITH membership AS ({COHORT_MEMBERSHIP}),
+diagnosed AS (SELECT DISTINCT recipient_id FROM ({DIAGNOSIS_CODE_COUNTS})),
+flags AS (
+  SELECT e.recipient_id, e.program_age, e.gender,
+    {_flag("primary_rules", "Asthma", "asthma")}, {_flag("primary_rules", "Diabetes", "diabetes")},
+    {_flag("primary_rules", "Brain_Injury", "brain_injury")}, {_flag("primary_rules", "Epilepsy", "epilepsy")},
+    {_flag("primary_rules", "Prematurity", "prematurity_dx")}, {_flag("primary_rules", "SCD", "scd")},
+    {_flag("mental_health_rules", "Anxiety", "anxiety")},
+    {_flag("mental_health_rules", "Attention_Deficit", "attention_deficit")},
+    {_flag("mental_health_rules", "Conduct_Disorder", "conduct_disorder")},
+    {_flag("mental_health_rules", "Depression", "depression")},
+    {_flag("mental_health_rules", "Eating_Disorder", "eating_disorder")},
+    {_flag("pregnancy_rules", "Antenatal_care", "antenatal_care")},
+    {_flag("pregnancy_rules", "Delivery", "delivery")}, {_flag("pregnancy_rules", "Abortive", "abortive")}
+  FROM enrollees e LEFT JOIN membership m USING (recipient_id)
+  GROUP BY e.recipient_id, e.program_age, e.gender
+),
+shaped AS (
+  SELECT f.*,
+    CASE WHEN f.program_age > 3 THEN 0 ELSE f.prematurity_dx END AS prematurity,
+    CASE WHEN d.recipient_id IS NULL THEN '0' ELSE '1' END AS icd_list
+  FROM flags f LEFT JOIN diagnosed d USING (recipient_id)
+)
+SELECT recipient_id, asthma, diabetes, brain_injury, epilepsy, prematurity, scd, icd_list,
+  CASE WHEN icd_list = '0' THEN 'NA' WHEN scd = 1 THEN 'SCD' WHEN prematurity = 1 THEN 'Prematurity'
+       WHEN epilepsy = 1 OR brain_injury = 1 THEN 'Neurological' WHEN diabetes = 1 THEN 'Diabetes'
+       WHEN asthma = 1 THEN 'Asthma' ELSE 'Other' END AS diagnosis_category,
+  anxiety, attention_deficit, conduct_disorder, depression, eating_disorder, antenatal_care, delivery, abortive,
+  CASE WHEN (antenatal_care = 1 OR delivery = 1 OR abortive = 1) AND program_age > 10 AND gender = 'Female'
+       THEN 1 ELSE 0 END AS preg_flag,
+  35 AS release_num
+FROM shaped
+"""
+
+_UNION_ROWS = f"""
+WITH {_STAGING_CTES},
+profile AS ({PATIENT_DIAGNOSIS_PROFILE}),
+flagged AS (
+  SELECT s.dcn, s.service_line_nbr, s.recipient_id, s.adjudicated_dt
+  FROM staged s JOIN profile p ON s.recipient_id = p.recipient_id AND p.prematurity = 1
+  JOIN enrollees e ON s.recipient_id = e.recipient_id
+  WHERE s.service_from_dt <= e.dob + 90
+),
+medical AS (
+  SELECT false AS is_pharmacy, s.recipient_id, s.dcn, s.service_line_nbr, s.adjudicated_dt, s.service_from_dt
+  FROM staged s ANTI JOIN flagged f USING ({_K4})
+),
+pharmacy AS (
+  SELECT true AS is_pharmacy, recipient_id, dcn, service_line_nbr, adjudicated_dt, service_from_dt
+  FROM ({STAGED_PHARMACY})
+),
+union_rows AS (SELECT * FROM medical UNION ALL SELECT * FROM pharmacy),
+cutoffs AS (
+  SELECT e.recipient_id, CAST(d.release_date - INTERVAL 2 YEAR AS DATE) AS cutoff
+  FROM enrollees e JOIN deliveries d ON e.initial_release = d.release_num
+)"""
+
+TRIMMED_HISTORY_ROWS = _UNION_ROWS + """
+SELECT u.is_pharmacy, u.recipient_id, u.dcn, u.service_line_nbr, u.adjudicated_dt, u.service_from_dt, c.cutoff
+FROM union_rows u JOIN cutoffs c USING (recipient_id)
+WHERE u.service_from_dt < c.cutoff
+"""
+
+CLAIM_MONTH_WINDOWS = _UNION_ROWS + """,
+kept AS (
+  SELECT u.* FROM union_rows u LEFT JOIN cutoffs c USING (recipient_id)
+  WHERE c.cutoff IS NULL OR u.service_from_dt IS NULL OR u.service_from_dt >= c.cutoff
+)
+SELECT k.is_pharmacy, k.recipient_id, k.dcn, k.service_line_nbr, k.adjudicated_dt, k.service_from_dt,
+  CASE WHEN e.recipient_id IS NULL THEN 0
+       ELSE CAST(floor((k.service_from_dt - e.program_date) / 30.0) AS INTEGER) END AS month_window
+FROM kept k LEFT JOIN enrollees e USING (recipient_id)
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -523,4 +605,7 @@ REFERENCE_SQL = {
     "load_audit": DELIVERY_COMPLETENESS,
     "categorize_claims": CLAIM_CATEGORIES,
     "risk_profile": RISK_TIERS_AT_ANCHORS,
+    "diagnosis_profile": PATIENT_DIAGNOSIS_PROFILE,
+    "trim_claim_history": TRIMMED_HISTORY_ROWS,
+    "month_window": CLAIM_MONTH_WINDOWS,
 }
