@@ -469,7 +469,7 @@ _CATEGORIES_WITH_DATES = CLAIM_CATEGORIES.replace(
     "FROM all_rows a LEFT JOIN rollup r USING (category1, category2, category3)\n"
     "JOIN staged s ON a.dcn = s.dcn AND a.service_line_nbr = s.service_line_nbr "
     "AND a.recipient_id = s.recipient_id AND a.adjudicated_dt = s.adjudicated_dt",
-).replace("1 AS encounter\n", "1 AS encounter, s.service_from_dt\n")
+).replace("1 AS encounter\n", "1 AS encounter, s.service_from_dt, s.service_thru_dt\n")
 
 RISK_TIERS_AT_ANCHORS = f"""
 WITH cats AS ({_CATEGORIES_WITH_DATES}),
@@ -587,6 +587,82 @@ SELECT k.is_pharmacy, k.recipient_id, k.dcn, k.service_line_nbr, k.adjudicated_d
 FROM kept k LEFT JOIN enrollees e USING (recipient_id)
 """
 
+_RISK_CTES = f"""
+WITH cats AS ({_CATEGORIES_WITH_DATES}),
+events AS (
+  SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, service_from_dt, service_thru_dt,
+         CASE WHEN category1 = 'INPATIENT' THEN 'IP' ELSE 'ED' END AS event_type, 1 AS encounter
+  FROM cats WHERE category1 = 'INPATIENT' OR (upper(category1) = 'OUTPATIENT' AND rollup_category = 'ED')
+),
+daily AS (
+  SELECT recipient_id, service_from_dt, CASE WHEN bool_or(event_type = 'IP') THEN 'IP' ELSE 'ED' END AS event_type,
+         count(*) AS events_that_day
+  FROM events WHERE service_from_dt IS NOT NULL GROUP BY ALL
+),
+anchors AS ({RISK_ANCHOR_DATES}),
+counts AS (
+  SELECT a.recipient_id, a.anchor, a.anchor_date,
+         count(*) FILTER (WHERE d.event_type = 'ED') AS ed_count, count(*) FILTER (WHERE d.event_type = 'IP') AS ip_count
+  FROM anchors a LEFT JOIN daily d
+    ON a.recipient_id = d.recipient_id AND d.service_from_dt BETWEEN a.window_start AND a.anchor_date
+  GROUP BY ALL
+)"""
+
+ACUTE_EVENTS = _RISK_CTES + "\nSELECT * FROM events\n"
+EVENT_DAYS = _RISK_CTES + "\nSELECT * FROM daily\n"
+LOOKBACK_COUNTS = _RISK_CTES + "\nSELECT * FROM counts\n"
+TIERS_AT_ANCHORS = _RISK_CTES + """
+SELECT recipient_id, anchor, ed_count, ip_count,
+  CASE WHEN ed_count BETWEEN 1 AND 3 OR ip_count = 1 THEN 'Medium'
+       WHEN ed_count > 3 OR ip_count > 1 THEN 'High' ELSE 'Low' END AS tier,
+  ed_count > 3 OR ip_count > 1 AS meets_high
+FROM counts
+"""
+
+CLAIM_ROLLUPS = f"""
+SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, category1, category2, category3, rollup_category, visit
+FROM ({CLAIM_CATEGORIES})
+"""
+
+PRIMARY_CONDITIONS = f"""
+SELECT p.recipient_id, e.program_age, p.asthma, p.diabetes, p.brain_injury, p.epilepsy, p.prematurity, p.scd,
+       p.icd_list, p.release_num
+FROM ({PATIENT_DIAGNOSIS_PROFILE}) p JOIN enrollees e USING (recipient_id)
+"""
+
+PRIMARY_CATEGORIES = f"""
+SELECT recipient_id, diagnosis_category FROM ({PATIENT_DIAGNOSIS_PROFILE})
+"""
+
+PREGNANCY_FLAGS = f"""
+SELECT p.recipient_id, e.gender, e.program_age, p.antenatal_care, p.delivery, p.abortive, p.preg_flag, p.release_num
+FROM ({PATIENT_DIAGNOSIS_PROFILE}) p JOIN enrollees e USING (recipient_id)
+"""
+
+MENTAL_HEALTH_FLAGS = f"""
+SELECT recipient_id, anxiety, attention_deficit, conduct_disorder, depression, eating_disorder, release_num
+FROM ({PATIENT_DIAGNOSIS_PROFILE})
+"""
+
+COHORT_FLAG_GRID = f"""
+WITH membership AS ({COHORT_MEMBERSHIP}),
+groups AS (
+  SELECT DISTINCT list_name AS family, group_name FROM code_lists
+  WHERE list_name IN ('primary_rules', 'mental_health_rules', 'pregnancy_rules') AND group_name IS NOT NULL
+)
+SELECT e.recipient_id, g.family, g.group_name,
+       CAST(coalesce(max(CASE WHEN m.qualifies THEN 1 END), 0) AS INTEGER) AS flag
+FROM enrollees e CROSS JOIN groups g
+LEFT JOIN membership m ON m.recipient_id = e.recipient_id AND m.family = g.family AND m.group_name = g.group_name
+GROUP BY ALL
+"""
+
+SNAPSHOT_BASE_ROWS = """
+SELECT recipient_id, gender, dob, program_age, program_date, initial_enrollment_date, engagement_date,
+       randomization_date, initial_release, 35 AS release_num
+FROM enrollees
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -608,4 +684,15 @@ REFERENCE_SQL = {
     "diagnosis_profile": PATIENT_DIAGNOSIS_PROFILE,
     "trim_claim_history": TRIMMED_HISTORY_ROWS,
     "month_window": CLAIM_MONTH_WINDOWS,
+    "acute_events": ACUTE_EVENTS,
+    "one_event_per_day": EVENT_DAYS,
+    "lookback_counts": LOOKBACK_COUNTS,
+    "risk_tier": TIERS_AT_ANCHORS,
+    "rollup_category": CLAIM_ROLLUPS,
+    "primary_conditions": PRIMARY_CONDITIONS,
+    "primary_category": PRIMARY_CATEGORIES,
+    "pregnancy_flag": PREGNANCY_FLAGS,
+    "mental_health_flags": MENTAL_HEALTH_FLAGS,
+    "cohort_flags": COHORT_FLAG_GRID,
+    "snapshot_base": SNAPSHOT_BASE_ROWS,
 }
