@@ -663,6 +663,65 @@ SELECT recipient_id, gender, dob, program_age, program_date, initial_enrollment_
 FROM enrollees
 """
 
+INPATIENT_ED_START = f"""
+SELECT s.dcn, s.service_line_nbr, s.recipient_id, s.adjudicated_dt, s.has_ed,
+  CASE WHEN s.has_ed THEN 'EMERGENCY_IP' ELSE f.category2 || '_IP' END AS category3
+FROM ({INPATIENT_STAY_COUNTS}) s JOIN ({INPATIENT_FACILITY_TYPES}) f USING ({_K4})
+"""
+
+INPATIENT_SERVICE_COUNTS = f"SELECT {_K4}, service_count FROM ({INPATIENT_STAY_COUNTS})"
+INPATIENT_PROCEDURE_COUNTS = f"SELECT {_K4}, procedure_count FROM ({INPATIENT_STAY_COUNTS})"
+INPATIENT_STAY_DAYS = f"SELECT {_K4}, visit_inpatient_days, 1 AS encounter FROM ({INPATIENT_STAY_COUNTS})"
+
+ENRICHED_DIAGNOSES = f"""
+WITH {_STAGING_CTES}{_staged_detail("claim_diagnoses", _DIAG_COLS, "diag")},
+grouper AS (
+  SELECT upper(code) AS code, icd_version, category, chronic_ind FROM code_lists WHERE list_name = 'ccs_grouper'
+  QUALIFY row_number() OVER (PARTITION BY upper(code), icd_version
+                             ORDER BY category NULLS FIRST, chronic_ind NULLS FIRST) = 1
+)
+SELECT d.dcn, d.service_line_nbr, d.rejection_status_cd, d.recipient_id, d.adjudicated_dt, d.diag_cd, d.icd_version,
+       d.primary_diag_ind, g.category AS ccs_category, g.chronic_ind AS chronic_indicator
+FROM diag_live d LEFT JOIN grouper g ON upper(d.diag_cd) = g.code AND d.icd_version = g.icd_version
+"""
+
+HEADERS_IN_STAGED_SHAPE = """
+SELECT CAST(NULL AS BIGINT) AS pk, dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt,
+       service_from_dt, service_thru_dt, catg_of_service_cd, record_id_cd, encounter_price_amt, net_liability_amt,
+       CAST(NULL AS DECIMAL(13,2)) AS adjusted_price_amt, release_num
+FROM claim_headers
+"""
+
+RAW_ROWS_OF_RELEASE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 35 AS release_num, count(*) FILTER (WHERE release_num = 35) AS row_count, "
+    f"current_date AS load_date FROM {t}"
+    for t in (
+        "claim_headers", "claim_diagnoses", "facility_details", "claim_revenue_lines", "claim_procedures",
+        "professional_details", "pharmacy_claims", "adjustments",
+    )
+)
+
+NEW_HEADER_RECORDS = f"""
+WITH target AS (SELECT * FROM claim_headers WHERE release_num < 35),
+batch AS (SELECT * FROM claim_headers WHERE release_num = 35),
+keyed AS (
+  SELECT b.* FROM batch b
+  WHERE b.dcn IS NOT NULL AND b.service_line_nbr IS NOT NULL AND b.rejection_status_cd IS NOT NULL
+    AND b.recipient_id IS NOT NULL AND b.adjudicated_dt IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt
+                             ORDER BY {_HEADER_TIEBREAK}) = 1
+)
+SELECT k.* FROM keyed k
+WHERE NOT EXISTS (
+  SELECT 1 FROM target t
+  WHERE t.dcn = k.dcn AND t.service_line_nbr = k.service_line_nbr AND t.rejection_status_cd = k.rejection_status_cd
+    AND t.recipient_id = k.recipient_id AND t.adjudicated_dt = k.adjudicated_dt)
+UNION ALL
+SELECT * FROM batch
+WHERE dcn IS NULL OR service_line_nbr IS NULL OR rejection_status_cd IS NULL OR recipient_id IS NULL
+   OR adjudicated_dt IS NULL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -695,4 +754,12 @@ REFERENCE_SQL = {
     "mental_health_flags": MENTAL_HEALTH_FLAGS,
     "cohort_flags": COHORT_FLAG_GRID,
     "snapshot_base": SNAPSHOT_BASE_ROWS,
+    "inpatient_emergency": INPATIENT_ED_START,
+    "inpatient_service_count": INPATIENT_SERVICE_COUNTS,
+    "inpatient_procedure_count": INPATIENT_PROCEDURE_COUNTS,
+    "inpatient_days": INPATIENT_STAY_DAYS,
+    "enrich_diagnoses": ENRICHED_DIAGNOSES,
+    "conform_to_table": HEADERS_IN_STAGED_SHAPE,
+    "release_row_counts": RAW_ROWS_OF_RELEASE,
+    "append_new_records": NEW_HEADER_RECORDS,
 }
