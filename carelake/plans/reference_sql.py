@@ -722,6 +722,72 @@ WHERE dcn IS NULL OR service_line_nbr IS NULL OR rejection_status_cd IS NULL OR
    OR adjudicated_dt IS NULL
 """
 
+TIER_HISTORY = _RISK_CTES + """,
+grid AS (
+  SELECT e.recipient_id, d.release_num, d.release_date FROM enrollees e CROSS JOIN deliveries d
+  WHERE d.release_num <= 35
+),
+hist AS (
+  SELECT g.recipient_id, g.release_num, g.release_date,
+         count(*) FILTER (WHERE x.event_type = 'ED') AS ed_count, count(*) FILTER (WHERE x.event_type = 'IP') AS ip_count
+  FROM grid g LEFT JOIN daily x
+    ON g.recipient_id = x.recipient_id
+   AND x.service_from_dt BETWEEN CAST(g.release_date - INTERVAL 12 MONTH AS DATE) AND g.release_date
+  GROUP BY ALL
+)
+SELECT recipient_id, release_num, release_date, ed_count, ip_count,
+  CASE WHEN ed_count BETWEEN 1 AND 3 OR ip_count = 1 THEN 'Medium'
+       WHEN ed_count > 3 OR ip_count > 1 THEN 'High' ELSE 'Low' END AS tier
+FROM hist
+"""
+
+TIER_TRANSITIONS = f"""
+WITH h AS ({TIER_HISTORY}),
+moves AS (
+  SELECT a.release_num, b.tier AS from_tier, a.tier AS to_tier
+  FROM h a JOIN h b ON a.recipient_id = b.recipient_id AND b.release_num = a.release_num - 1
+)
+SELECT release_num, from_tier, to_tier, count(*) AS enrollees FROM moves GROUP BY ALL
+"""
+
+SPEND_BY_WINDOW = f"""
+WITH {_STAGING_CTES},
+cats AS ({CLAIM_CATEGORIES}),
+profile AS ({PATIENT_DIAGNOSIS_PROFILE}),
+flagged AS (
+  SELECT s.dcn, s.service_line_nbr, s.recipient_id, s.adjudicated_dt
+  FROM staged s JOIN profile p ON s.recipient_id = p.recipient_id AND p.prematurity = 1
+  JOIN enrollees e ON s.recipient_id = e.recipient_id
+  WHERE s.service_from_dt <= e.dob + 90
+),
+medical AS (
+  SELECT s.recipient_id, s.service_from_dt, c.rollup_category, s.adjusted_price_amt, c.visit
+  FROM (SELECT * FROM staged ANTI JOIN flagged USING ({_K4})) s
+  LEFT JOIN cats c USING ({_K4})
+),
+pharmacy AS (
+  SELECT recipient_id, service_from_dt, 'PHARMACY' AS rollup_category, adjusted_price_amt, 0 AS visit
+  FROM ({STAGED_PHARMACY})
+),
+rows_ AS (SELECT * FROM medical UNION ALL SELECT * FROM pharmacy),
+cutoffs AS (
+  SELECT e.recipient_id, CAST(d.release_date - INTERVAL 2 YEAR AS DATE) AS cutoff
+  FROM enrollees e JOIN deliveries d ON e.initial_release = d.release_num
+),
+kept AS (
+  SELECT r.* FROM rows_ r LEFT JOIN cutoffs c USING (recipient_id)
+  WHERE c.cutoff IS NULL OR r.service_from_dt IS NULL OR r.service_from_dt >= c.cutoff
+),
+windowed AS (
+  SELECT k.*, CASE WHEN e.recipient_id IS NULL THEN 0
+                   ELSE CAST(floor((k.service_from_dt - e.program_date) / 30.0) AS INTEGER) END AS month_window
+  FROM kept k LEFT JOIN enrollees e USING (recipient_id)
+)
+SELECT recipient_id, month_window, rollup_category, count(*) AS claims,
+       CAST(sum(adjusted_price_amt) AS DECIMAL(23,2)) AS spend, CAST(coalesce(sum(visit), 0) AS BIGINT) AS visits
+FROM windowed GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -762,4 +828,7 @@ REFERENCE_SQL = {
     "conform_to_table": HEADERS_IN_STAGED_SHAPE,
     "release_row_counts": RAW_ROWS_OF_RELEASE,
     "append_new_records": NEW_HEADER_RECORDS,
+    "risk_history": TIER_HISTORY,
+    "risk_tier_transitions": TIER_TRANSITIONS,
+    "spend_by_month_window": SPEND_BY_WINDOW,
 }
