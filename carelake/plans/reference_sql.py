@@ -788,6 +788,86 @@ SELECT recipient_id, month_window, rollup_category, count(*) AS claims,
 FROM windowed GROUP BY ALL
 """
 
+# The categorization statement up to (and without) its final assembly, for the
+# branch-level statements below.
+_CATEGORY_CTES = CLAIM_CATEGORIES.split("all_rows AS (")[0].rstrip().rstrip(",")
+
+PROFESSIONAL_CANDIDATE_LINES = _CATEGORY_CTES + f"""
+SELECT w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt, w.record_id_cd, p.proc_cd, n.place_of_service_cd
+FROM staged w JOIN prof_live n USING ({_K4}) JOIN proc_live p USING ({_K4})
+"""
+
+OUTPATIENT_LINE_RANKS = _CATEGORY_CTES + """
+SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, revenue_cd, revenue_hcpcs_cd,
+  CASE WHEN r IS NULL OR r = 15 THEN 'UNCLASSIFIED' WHEN r = 1 THEN 'EMERGENCY' WHEN r = 2 THEN 'OUTPATIENT_SURGERY'
+       WHEN r = 4 THEN 'OBSERVATION' WHEN r = 5 THEN 'OTHER' WHEN r = 6 THEN 'RADIOLOGY' ELSE 'LABORATORY' END AS category2,
+  CASE WHEN r IS NULL OR r = 15 THEN 'UNCLASSIFIED' WHEN r = 1 THEN 'EMERGENCY_OP' WHEN r = 2 THEN 'OUTPATIENT_SURGERY_OP'
+       WHEN r = 4 THEN 'OBSERVATION_OP' WHEN r = 5 THEN 'OTHER_OP' WHEN r = 6 THEN 'RADIOLOGY_OP' ELSE 'LABORATORY_OP' END
+       AS category3,
+  CAST(coalesce(r, 15) AS INTEGER) AS line_rank
+FROM (
+  SELECT l.*, CASE WHEN length(l.revenue_cd) <> 4 THEN 15
+      WHEN l.revenue_cd BETWEEN '0450' AND '0452' OR l.revenue_cd IN ('0456', '0459', '0981') THEN 1
+      WHEN l.revenue_cd BETWEEN '0360' AND '0362'
+           OR l.revenue_cd IN ('0367', '0369', '0481', '0490', '0499', '0790', '0799') THEN 2
+      WHEN l.revenue_cd BETWEEN '0760' AND '0762' OR l.revenue_cd = '0769' THEN 4
+      WHEN l.revenue_cd BETWEEN '0420' AND '0424' OR l.revenue_cd BETWEEN '0429' AND '0434'
+           OR l.revenue_cd BETWEEN '0439' AND '0444' OR l.revenue_cd IN ('0449', '0480', '0489', '0739', '0809', '0859', '0889')
+           OR l.revenue_cd BETWEEN '0482' AND '0483' OR l.revenue_cd BETWEEN '0720' AND '0724'
+           OR l.revenue_cd BETWEEN '0729' AND '0732' OR l.revenue_cd BETWEEN '0800' AND '0804'
+           OR l.revenue_cd BETWEEN '0820' AND '0825' OR l.revenue_cd BETWEEN '0829' AND '0835'
+           OR l.revenue_cd BETWEEN '0839' AND '0845' OR l.revenue_cd BETWEEN '0849' AND '0855'
+           OR l.revenue_cd BETWEEN '0880' AND '0882' OR l.revenue_cd BETWEEN '0900' AND '0919'
+           OR l.revenue_cd BETWEEN '0944' AND '0945' OR l.revenue_cd BETWEEN '1000' AND '1005' THEN 5
+      WHEN l.revenue_cd BETWEEN '0320' AND '0324' OR l.revenue_cd BETWEEN '0329' AND '0333'
+           OR l.revenue_cd IN ('0335', '0359', '0409') OR l.revenue_cd BETWEEN '0339' AND '0344'
+           OR l.revenue_cd BETWEEN '0349' AND '0352' OR l.revenue_cd BETWEEN '0400' AND '0404'
+           OR l.revenue_cd BETWEEN '0610' AND '0619' THEN 6
+      WHEN l.revenue_cd BETWEEN '0300' AND '0307' OR l.revenue_cd BETWEEN '0309' AND '0312'
+           OR l.revenue_cd IN ('0314', '0319') THEN 7
+      ELSE 15 END AS r
+  FROM op_lines l
+)
+"""
+
+OUTPATIENT_BEST_LINES = _CATEGORY_CTES + """
+SELECT o.dcn, o.service_line_nbr, o.recipient_id, o.adjudicated_dt, o.category1, o.category2, o.category3,
+       CAST(b.best_rank AS INTEGER) AS best_rank
+FROM op_rows o JOIN (
+  SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, min(line_rank) AS best_rank FROM ranked GROUP BY ALL
+) b USING (dcn, service_line_nbr, recipient_id, adjudicated_dt)
+"""
+
+PREMATURE_CLAIMS = f"""
+WITH {_STAGING_CTES},
+profile AS ({PATIENT_DIAGNOSIS_PROFILE})
+SELECT s.dcn, s.service_line_nbr, s.recipient_id, s.adjudicated_dt, s.service_from_dt, e.dob, 1 AS prematurity_flag
+FROM staged s JOIN profile p ON s.recipient_id = p.recipient_id AND p.prematurity = 1
+JOIN enrollees e ON s.recipient_id = e.recipient_id
+WHERE s.service_from_dt <= e.dob + 90
+"""
+
+SNAPSHOT_CONDITIONS = f"""
+SELECT e.recipient_id, 35 AS release_num, p.asthma, p.diabetes, p.brain_injury, p.epilepsy, p.prematurity, p.scd,
+       p.diagnosis_category, p.preg_flag
+FROM enrollees e LEFT JOIN ({PATIENT_DIAGNOSIS_PROFILE}) p USING (recipient_id)
+"""
+
+SNAPSHOT_TIERS = f"""
+SELECT e.recipient_id, 35 AS release_num, r.current_risk, r.engagement_risk, r.enrollment_risk,
+       r.randomization_risk, r.program_risk
+FROM enrollees e LEFT JOIN ({RISK_TIERS_AT_ANCHORS}) r USING (recipient_id)
+"""
+
+CURRENT_SNAPSHOT = f"""
+SELECT e.recipient_id, e.gender, e.dob, e.program_age, e.program_date, e.initial_enrollment_date,
+       e.engagement_date, e.randomization_date, e.initial_release, 35 AS release_num,
+       p.asthma, p.diabetes, p.brain_injury, p.epilepsy, p.prematurity, p.scd, p.diagnosis_category, p.preg_flag,
+       r.current_risk, r.engagement_risk, r.enrollment_risk, r.randomization_risk, r.program_risk
+FROM enrollees e LEFT JOIN ({PATIENT_DIAGNOSIS_PROFILE}) p USING (recipient_id)
+LEFT JOIN ({RISK_TIERS_AT_ANCHORS}) r USING (recipient_id)
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -831,4 +911,11 @@ REFERENCE_SQL = {
     "risk_history": TIER_HISTORY,
     "risk_tier_transitions": TIER_TRANSITIONS,
     "spend_by_month_window": SPEND_BY_WINDOW,
+    "professional_lines": PROFESSIONAL_CANDIDATE_LINES,
+    "outpatient_line_category": OUTPATIENT_LINE_RANKS,
+    "outpatient_claim_category": OUTPATIENT_BEST_LINES,
+    "flag_premature_claims": PREMATURE_CLAIMS,
+    "snapshot_diagnoses": SNAPSHOT_CONDITIONS,
+    "snapshot_risk": SNAPSHOT_TIERS,
+    "patient_snapshot": CURRENT_SNAPSHOT,
 }
