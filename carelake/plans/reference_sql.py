@@ -868,6 +868,109 @@ FROM enrollees e LEFT JOIN ({PATIENT_DIAGNOSIS_PROFILE}) p USING (recipient_id)
 LEFT JOIN ({RISK_TIERS_AT_ANCHORS}) r USING (recipient_id)
 """
 
+PROFESSIONAL_LINE_CATEGORIES = _CATEGORY_CTES + f"""
+, lines AS (
+  SELECT w.dcn, w.service_line_nbr, w.recipient_id, w.adjudicated_dt, p.proc_cd, n.place_of_service_cd,
+         coalesce(c.category, 'OTHER') AS cat2
+  FROM staged w JOIN prof_live n USING ({_K4}) JOIN proc_live p USING ({_K4})
+  LEFT JOIN proc_cat c ON p.proc_cd = c.code
+)
+SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, proc_cd, place_of_service_cd, 'NIPS' AS category1,
+  cat2 AS category2,
+  CASE
+    WHEN cat2 = 'OUTPATIENT_VISIT' THEN
+      CASE WHEN proc_cd IN ('99441', '99442', '99443', '99444', '99445', '99446', '99447', '99448', '99449',
+                            'G0425', 'G0426', 'G0427') THEN 'TELEPHONE_VISIT'
+           WHEN place_of_service_cd = 'A' THEN 'OFFICE_VISIT' WHEN place_of_service_cd = 'C' THEN 'HOSPITAL_OUTPATIENT_VISIT'
+           WHEN place_of_service_cd = 'F' THEN 'RURAL_HEALTH_CLINIC_VISIT' WHEN place_of_service_cd = 'K' THEN 'HOME_VISIT'
+           ELSE 'OTHER_OUTPATIENT_VISIT' END
+    WHEN cat2 = 'MENTAL_COMMUNITY_HEALTH' THEN
+      CASE WHEN proc_cd LIKE 'H%' THEN 'COMMUNITY_HEALTH_PROF' ELSE 'MENTAL_HEALTH_PROF' END
+    WHEN cat2 = 'CONSULTATION' THEN
+      CASE place_of_service_cd WHEN 'A' THEN 'OFFICE_CONSULT' WHEN 'B' THEN 'INPATIENT_CONSULT'
+           WHEN 'C' THEN 'OUTPATIENT_CONSULT' ELSE 'OTHER_CONSULT' END
+    WHEN cat2 IN ('LABORATORY', 'EMERGENCY', 'INPATIENT', 'RADIOLOGY', 'IMMUNIZATION', 'SURGERY', 'OTHER')
+      THEN cat2 || '_PROF'
+    ELSE cat2 END AS category3,
+  1 AS encounter, 0 AS service_count, 0 AS procedure_count, 0 AS visit_inpatient_days
+FROM lines
+"""
+
+OVERRIDDEN_OUTPATIENT_LINES = _CATEGORY_CTES + """
+SELECT dcn, service_line_nbr, recipient_id, adjudicated_dt, revenue_cd, revenue_hcpcs_cd,
+  CASE line_rank WHEN 1 THEN 'EMERGENCY' WHEN 2 THEN 'OUTPATIENT_SURGERY' WHEN 3 THEN 'OUTPATIENT'
+    WHEN 4 THEN 'OBSERVATION' WHEN 5 THEN 'OTHER' WHEN 6 THEN 'RADIOLOGY' WHEN 7 THEN 'LABORATORY'
+    WHEN 15 THEN 'UNCLASSIFIED' ELSE 'ANCILLARY' END AS category2,
+  CASE line_rank WHEN 8 THEN 'AMBULANCE_OP' WHEN 9 THEN 'DME_OP' WHEN 10 THEN 'HOME_HEALTH_OP'
+    WHEN 15 THEN 'UNCLASSIFIED' WHEN 1 THEN 'EMERGENCY_OP' WHEN 2 THEN 'OUTPATIENT_SURGERY_OP'
+    WHEN 3 THEN 'OUTPATIENT_OP' WHEN 4 THEN 'OBSERVATION_OP' WHEN 5 THEN 'OTHER_OP' WHEN 6 THEN 'RADIOLOGY_OP'
+    ELSE 'LABORATORY_OP' END AS category3,
+  CAST(line_rank AS INTEGER) AS line_rank
+FROM ranked
+"""
+
+ORPHAN_FREE_DIAGNOSES = f"""
+WITH {_STAGING_CTES}{_staged_detail("claim_diagnoses", _DIAG_COLS, "diag")},
+cats AS ({CLAIM_CATEGORIES})
+SELECT d.* FROM diag_live d SEMI JOIN cats c USING ({_K4})
+"""
+
+UNFLAGGED_UNION_ROWS = f"""
+WITH {_STAGING_CTES},
+cats AS ({CLAIM_CATEGORIES}),
+profile AS ({PATIENT_DIAGNOSIS_PROFILE}),
+flagged AS (
+  SELECT s.dcn, s.service_line_nbr, s.recipient_id, s.adjudicated_dt
+  FROM staged s JOIN profile p ON s.recipient_id = p.recipient_id AND p.prematurity = 1
+  JOIN enrollees e ON s.recipient_id = e.recipient_id
+  WHERE s.service_from_dt <= e.dob + 90
+)
+SELECT false AS is_pharmacy, s.recipient_id, s.dcn, s.service_line_nbr, s.adjudicated_dt, s.service_from_dt,
+       s.service_thru_dt, c.category1, c.category2, c.category3, c.rollup_category, s.adjusted_price_amt,
+       c.visit, c.service_count, c.procedure_count, c.encounter, c.visit_inpatient_days,
+       0 AS prematurity_flag, 0 AS month_window, s.release_num
+FROM (SELECT * FROM staged ANTI JOIN flagged USING ({_K4})) s LEFT JOIN cats c USING ({_K4})
+UNION ALL
+SELECT true, recipient_id, dcn, service_line_nbr, adjudicated_dt, service_from_dt, service_from_dt,
+       'PHARMACY', 'PHARMACY', 'PHARMACY', 'PHARMACY', adjusted_price_amt, 0, 0, 0, 0, 0, 0, 0, release_num
+FROM ({STAGED_PHARMACY})
+"""
+
+
+_FAC_COLS = (
+    "dcn, service_line_nbr, rejection_status_cd, recipient_id, adjudicated_dt, bill_type_frequency_cd, "
+    "admission_source_cd, admission_type_cd, drg_group_cd, pricing_cd, admission_dt, discharge_dt, patient_status_cd, "
+    "provider_drg_assigned_cd, ub_type_of_bill_cd, out_patient_apl_grp, apl_proc_group_cd, grouper_version_nbr, "
+    "soi_cd, inpatient_admissions, covered_days, admission_diag_cd, icd_version"
+)
+
+STAGING_COUNTS = f"""
+WITH {_STAGING_CTES}{_staged_detail("claim_diagnoses", _DIAG_COLS, "diag")}{_staged_detail("claim_revenue_lines", _REV_COLS, "rev")}{_staged_detail("claim_procedures", _PROC_COLS, "proc")}{_staged_detail("professional_details", _PROF_COLS, "prof")}{_staged_detail("facility_details", _FAC_COLS, "fac_all")},
+fac AS (
+  SELECT * FROM fac_all
+  QUALIFY row_number() OVER (PARTITION BY {_K4} ORDER BY release_num, ub_type_of_bill_cd) = 1
+),
+staged_sets AS (
+  SELECT 'stage_claim_headers' AS table_name, {_K4}, release_num FROM first_copy
+  UNION ALL SELECT 'stage_claim_diagnoses', {_K4}, release_num FROM diag
+  UNION ALL SELECT 'stage_facility_details', {_K4}, release_num FROM fac
+  UNION ALL SELECT 'stage_claim_revenue_lines', {_K4}, release_num FROM rev
+  UNION ALL SELECT 'stage_claim_procedures', {_K4}, release_num FROM proc
+  UNION ALL SELECT 'stage_professional_details', {_K4}, release_num FROM prof
+),
+marked AS (
+  SELECT s.table_name, s.release_num, v.void_release FROM staged_sets s LEFT JOIN voided v USING ({_K4})
+),
+counts AS (
+  SELECT table_name, count(*) FILTER (WHERE release_num = 35) AS ins,
+         count(*) FILTER (WHERE void_release IS NOT NULL AND greatest(release_num, void_release) = 35) AS del
+  FROM marked GROUP BY table_name
+)
+SELECT table_name, 35 AS release_num, current_date AS load_date, ins AS nrows, 'Insert' AS type FROM counts
+UNION ALL
+SELECT table_name, 35, current_date, del, 'Delete' FROM counts
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -918,4 +1021,9 @@ REFERENCE_SQL = {
     "snapshot_diagnoses": SNAPSHOT_CONDITIONS,
     "snapshot_risk": SNAPSHOT_TIERS,
     "patient_snapshot": CURRENT_SNAPSHOT,
+    "categorize_professional": PROFESSIONAL_LINE_CATEGORIES,
+    "outpatient_hcpcs_override": OVERRIDDEN_OUTPATIENT_LINES,
+    "drop_orphans": ORPHAN_FREE_DIAGNOSES,
+    "union_claims": UNFLAGGED_UNION_ROWS,
+    "staging_audit": STAGING_COUNTS,
 }
