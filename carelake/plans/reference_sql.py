@@ -971,6 +971,107 @@ UNION ALL
 SELECT table_name, 35, current_date, del, 'Delete' FROM counts
 """
 
+PATIENTS_PER_PROVIDER = f"""
+WITH {_STAGING_CTES},
+claims AS (
+  SELECT provider_id, recipient_id FROM staged
+  UNION ALL SELECT provider_id, recipient_id FROM ({STAGED_PHARMACY})
+)
+SELECT provider_id, CAST(count(DISTINCT recipient_id) AS DOUBLE) AS patients_estimate, count(*) AS claims
+FROM claims GROUP BY provider_id
+"""
+
+
+def _feed_statement(file_name: str, fields: str) -> str:
+    """Parse one delivered file: fields given as 'name width kind' triples
+    (kind s text, d date, m money, q quantity, i integer)."""
+    cols, pos = [], 1
+    for item in fields.split(","):
+        name, width, kind = item.split()
+        raw = f"trim(substr(line, {pos}, {width}))"
+        pos += int(width)
+        number = "'^[+-]?(\\d+\\.?\\d*|\\.\\d+)$'"
+        if kind == "s":
+            expr = raw
+        elif kind == "d":
+            expr = f"CASE WHEN regexp_matches({raw}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_CAST({raw} AS DATE) END"
+        elif kind == "m":
+            expr = f"CASE WHEN regexp_matches({raw}, {number}) THEN TRY_CAST({raw} AS DECIMAL(13,2)) END"
+        elif kind == "q":
+            expr = f"CASE WHEN regexp_matches({raw}, {number}) THEN TRY_CAST({raw} AS DECIMAL(14,3)) END"
+        else:
+            expr = f"CASE WHEN regexp_matches({raw}, '^[+-]?\\d+$') THEN TRY_CAST({raw} AS INTEGER) END"
+        cols.append(f"{expr} AS {name}")
+    return (
+        "SELECT line_no, " + ", ".join(cols) + ", 36 AS release_num "
+        f"FROM feed_lines WHERE file_name = '{file_name}'"
+    )
+
+
+ADJUSTMENT_FEED = _feed_statement(
+    "Adjustments",
+    "dcn 15 s, service_line_nbr 2 s, recipient_id 9 s, adjudicated_dt 10 d, corrected_net_liability_amt 11 m, "
+    "delta_net_liability_amt 11 m, void_ind 1 s",
+)
+IMMUNIZATION_FEED = _feed_statement(
+    "Cornerstone_Immunization", "recipient_id 9 s, immn_dt 10 d, immn_typ 4 s, imunz_typ_desc 40 s"
+)
+LEAD_FEED = _feed_statement(
+    "Lead",
+    "recipient_id 9 s, lab_number 16 s, collected_date 10 d, birth_date 10 d, test_result 3 s, test_type 1 s, "
+    "confirm_level 3 s, confirm_date 10 d",
+)
+PHARMACY_FEED = _feed_statement(
+    "Pharmacy",
+    "dcn 15 s, service_line_nbr 2 s, recipient_id 9 s, adjudicated_dt 10 d, service_from_dt 10 d, "
+    "catg_of_service_cd 3 s, record_id_cd 1 s, provider_id 12 s, provider_type_cd 3 s, data_type_cd 1 s, "
+    "document_cd 2 s, payee_id 16 s, prior_approval_cd 1 s, national_drug_cd 11 s, drug_days_supply_nbr 3 i, "
+    "drug_quan_allow 10 q, drug_specific_therapeutic_class_cd 3 s, primary_care_provider_id 12 s, provider_npi 10 s, "
+    "prescribing_practitioner_id 12 s, prescription_nbr 12 s, compound_cd 1 s, refill_nbr 2 s, nbr_refills_auth 2 i, "
+    "drug_daw_cd 1 s, prescription_dt 10 d, prescribing_last_name 15 s, label_name 30 s, generic_cd_nbr 5 s, "
+    "drug_strength_desc 10 s, generic_ind 1 s, generic_sequence_nbr 6 s, encounter_price_amt 11 m, "
+    "net_liability_amt 11 m, copay_amt 11 m",
+)
+RECIPIENT_FLAG_FEED = _feed_statement("Recipient_Flags", "recipient_id 9 s, recipient_flag_cd 2 s")
+DIAGNOSIS_FEED = _feed_statement(
+    "Diagnosis",
+    "dcn 15 s, service_line_nbr 2 s, rejection_status_cd 1 s, recipient_id 9 s, adjudicated_dt 10 d, diag_cd 8 s, "
+    "primary_diag_ind 1 s, trauma_ind 1 s, diag_prefix_cd 1 s, poa_claim_cd 1 s, icd_version 2 s",
+)
+INSTITUTIONAL_FEED = _feed_statement(
+    "Institutional",
+    "dcn 15 s, service_line_nbr 2 s, rejection_status_cd 1 s, recipient_id 9 s, adjudicated_dt 10 d, "
+    "bill_type_frequency_cd 1 s, admission_source_cd 2 s, admission_type_cd 1 s, drg_group_cd 3 s, pricing_cd 1 s, "
+    "admission_dt 10 d, discharge_dt 10 d, patient_status_cd 2 s, provider_drg_assigned_cd 7 s, "
+    "ub_type_of_bill_cd 3 s, out_patient_apl_grp 2 s, apl_proc_group_cd 5 s, grouper_version_nbr 3 s, soi_cd 1 s, "
+    "inpatient_admissions 3 i, covered_days 5 i, admission_diag_cd 8 s, icd_version 2 s",
+)
+PROFESSIONAL_FEED = _feed_statement(
+    "NIPS",
+    "dcn 15 s, service_line_nbr 2 s, rejection_status_cd 1 s, recipient_id 9 s, adjudicated_dt 10 d, "
+    "place_of_service_cd 2 s, referring_practitioner_id 12 s, originating_place_cd 3 s, destination_place_cd 3 s, "
+    "allowed_units_quan 7 q, total_units_quan 10 q, special_physician_npi 10 s, seq_line_nbr 2 s",
+)
+COMPOUND_DRUG_FEED = _feed_statement(
+    "Pharmacy_Prior_Authorization",
+    "dcn 15 s, service_line_nbr 2 s, recipient_id 9 s, adjudicated_dt 10 d, national_drug_cd 11 s, "
+    "compound_disp_unit_cd 1 s, compound_dosage_form_cd 2 s, ingr_quan 10 q",
+)
+PROCEDURE_FEED = _feed_statement(
+    "Procedure",
+    "dcn 15 s, service_line_nbr 2 s, rejection_status_cd 1 s, recipient_id 9 s, adjudicated_dt 10 d, proc_cd 8 s, "
+    "proc_prefix_cd 1 s, proc_dt 10 d, primary_proc_ind 1 s, proc_modifier_cd1 2 s, proc_modifier_cd2 2 s, "
+    "proc_modifier_cd3 2 s, proc_modifier_cd4 2 s, icd_version 2 s, seq_line_nbr 2 s",
+)
+REVENUE_FEED = _feed_statement(
+    "Revenue_Codes",
+    "dcn 15 s, service_line_nbr 2 s, rejection_status_cd 1 s, recipient_id 9 s, adjudicated_dt 10 d, revenue_cd 4 s, "
+    "revenue_hcpcs_cd 8 s, revenue_hcpcs_mod1_cd 2 s, revenue_hcpcs_mod2_cd 2 s, revenue_hcpcs_mod3_cd 2 s, "
+    "revenue_hcpcs_mod4_cd 2 s, ndc_number1 11 s, ndc_quantity1 11 q, ndc_number2 11 s, ndc_quantity2 11 q, "
+    "ndc_number3 11 s, ndc_quantity3 11 q, revenue_non_covered_charge_amt 11 m, revenue_total_charge_amt 11 m, "
+    "seq_line_nbr 3 s, eapg_cd 5 s, eapg_type_cd 2 s, eapg_catg_cd 2 s",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -1026,4 +1127,16 @@ REFERENCE_SQL = {
     "drop_orphans": ORPHAN_FREE_DIAGNOSES,
     "union_claims": UNFLAGGED_UNION_ROWS,
     "staging_audit": STAGING_COUNTS,
+    "approx_patients_per_provider": PATIENTS_PER_PROVIDER,
+    "feed_adjustments": ADJUSTMENT_FEED,
+    "feed_immunization": IMMUNIZATION_FEED,
+    "feed_lead": LEAD_FEED,
+    "feed_pharmacy": PHARMACY_FEED,
+    "feed_recipient_flags": RECIPIENT_FLAG_FEED,
+    "feed_diagnosis": DIAGNOSIS_FEED,
+    "feed_institutional": INSTITUTIONAL_FEED,
+    "feed_professional": PROFESSIONAL_FEED,
+    "feed_compound_drugs": COMPOUND_DRUG_FEED,
+    "feed_procedure": PROCEDURE_FEED,
+    "feed_revenue": REVENUE_FEED,
 }
