@@ -1072,6 +1072,47 @@ REVENUE_FEED = _feed_statement(
     "seq_line_nbr 3 s, eapg_cd 5 s, eapg_type_cd 2 s, eapg_catg_cd 2 s",
 )
 
+RELEASE_ROLLBACK_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 35 AS release_num, count(*) FILTER (WHERE release_num = 35) AS rows_removed, "
+    f"count(*) FILTER (WHERE release_num IS DISTINCT FROM 35) AS rows_left FROM {t}"
+    for t in (
+        "claim_headers", "claim_diagnoses", "facility_details", "claim_revenue_lines", "claim_procedures",
+        "professional_details", "pharmacy_claims", "adjustments",
+    )
+)
+
+# Replacing release 35 of the risk table (and clearing release 34) leaves exactly release 35's tiers.
+REPLACED_RISK_RELEASE = RISK_TIERS_AT_ANCHORS
+
+ADJUSTMENT_STATE = f"""
+WITH {_STAGING_CTES},
+matched AS (
+  SELECT a.* FROM adjustments a SEMI JOIN first_copy f USING ({_K4})
+  WHERE a.dcn IS NOT NULL AND a.service_line_nbr IS NOT NULL AND a.recipient_id IS NOT NULL
+    AND a.adjudicated_dt IS NOT NULL
+),
+winner AS (
+  SELECT {_K4}, release_num AS correction_release, corrected_net_liability_amt AS adjusted_price_amt
+  FROM matched WHERE void_ind = ''
+  QUALIFY row_number() OVER (PARTITION BY {_K4}
+                             ORDER BY release_num DESC, corrected_net_liability_amt DESC NULLS LAST) = 1
+)
+SELECT m.dcn, m.service_line_nbr, m.recipient_id, m.adjudicated_dt, bool_or(upper(m.void_ind) = 'Y') AS voided,
+       any_value(w.correction_release) AS correction_release, any_value(w.adjusted_price_amt) AS adjusted_price_amt
+FROM matched m LEFT JOIN winner w USING ({_K4})
+GROUP BY m.dcn, m.service_line_nbr, m.recipient_id, m.adjudicated_dt
+"""
+
+CONDITION_UTILISATION = SPEND_BY_WINDOW.replace(
+    """SELECT recipient_id, month_window, rollup_category, count(*) AS claims,
+       CAST(sum(adjusted_price_amt) AS DECIMAL(23,2)) AS spend, CAST(coalesce(sum(visit), 0) AS BIGINT) AS visits
+FROM windowed GROUP BY ALL""",
+    """SELECT p.diagnosis_category, w.rollup_category, count(DISTINCT w.recipient_id) AS patients, count(*) AS claims,
+       CAST(coalesce(sum(w.visit), 0) AS BIGINT) AS visits, CAST(sum(w.adjusted_price_amt) AS DECIMAL(23,2)) AS spend
+FROM windowed w LEFT JOIN profile p USING (recipient_id)
+GROUP BY ALL""",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "base_price": STAGED_BASE_PRICES,
@@ -1139,4 +1180,8 @@ REFERENCE_SQL = {
     "feed_compound_drugs": COMPOUND_DRUG_FEED,
     "feed_procedure": PROCEDURE_FEED,
     "feed_revenue": REVENUE_FEED,
+    "rollback_release": RELEASE_ROLLBACK_COUNTS,
+    "replace_release": REPLACED_RISK_RELEASE,
+    "stream_claim_adjustments": ADJUSTMENT_STATE,
+    "utilisation_by_condition": CONDITION_UTILISATION,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import jobs, release_run
+from carelake.plans import jobs, release_run, streams
 from carelake.plans.reference_sql import INPATIENT_STAY_COUNTS, REFERENCE_SQL
 from tests.compare import assert_same_rows
 
@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, data_dir, name, folder_name):
     folder = f"{data_dir}/{folder_name}"
-    job = getattr(jobs, name, None) or getattr(release_run, name)
+    job = getattr(jobs, name, None) or getattr(release_run, name, None) or getattr(streams, name)
     df = job(spark, folder)
     assert_same_rows(df, folder, REFERENCE_SQL[name])
 
