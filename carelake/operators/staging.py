@@ -333,7 +333,7 @@ class Staging:
     def headers(self) -> DataFrame:
         """The staged header table: accepted, unvoided, priced, with pk.
 
-        The contract columns come first; the other header columns follow.
+        The staged-table columns come first; the other header columns follow.
         """
         staged = self.claims
         keys = self.header_keys.filter(F.col("rejection_status_cd") == ACCEPTED).select(*KEY4, "pk")
