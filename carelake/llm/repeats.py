@@ -32,6 +32,25 @@ FILTER_BITS = 1 << 24
 Reader = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Mark keys that repeat within a chunk, so that a hot key needs no crowded partition.
+
+    The first of several equal keys gets -1 and stands for them; the others get
+    distinct positive numbers.  A key that occurs once gets 0.
+    """
+    _, first, group, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    marks = np.arange(1, len(keys) + 1, dtype=np.int32)
+    marks[first] = np.where(count > 1, -1, 0)
+    return marks
+
+
+def repeated(rows: DataFrame, key: str, mark: str) -> DataFrame:
+    """The rows whose key occurs more than once; only one row of each chunk meets those of others."""
+    alike = F.count("*").over(Window.partitionBy(key, F.greatest(mark, F.lit(0))))
+    name = "alike"
+    return rows.withColumn(name, alike).where((F.col(name) > 1) | (F.col(mark) != 0)).drop(name)
+
+
 def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     """A test that is true for every listed ``row_key`` and false for most others.
 

@@ -7,12 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.common import documents, row_key, stored
-from carelake.llm.repeats import covered, repeated_places, with_places
+from carelake.llm.repeats import covered, repeated, repeated_places, spread, with_places
 from carelake.llm.words import IS_SPACE, find_words, shared_minimisers, span_hashes, text_chunks, word_hashes
 
 ship_by_value(__name__)
@@ -39,10 +38,11 @@ def super_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys[row + text],
                 (start - np.searchsorted(text_of, text)).astype(np.int32),
                 (end - start).astype(np.int32),
-                span_hashes(values, at, at + GRAM).view(np.int64),
+                bucket := span_hashes(values, at, at + GRAM).view(np.int64),
+                spread(bucket),
                 span_hashes(values, start, end + WINDOW - 1, 1).view(np.int64),
             )
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row_key", "start", "n", "bucket", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row_key", "start", "n", "bucket", "mark", "part"])
 
 
 def drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +85,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     words joined by single spaces) for every row.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
-    packed = keyed.mapInArrow(super_kmers, "row_key long, start int, n int, bucket long, part long")
-    shared = packed.withColumn("rows", F.count("*").over(Window.partitionBy("bucket"))).where("rows > 1").drop("rows")
+    packed = keyed.mapInArrow(super_kmers, "row_key long, start int, n int, bucket long, mark int, part long")
+    shared = repeated(packed, "bucket", "mark").drop("mark")
     places = repeated_places(stored(shared, "packed"), docs, read_words, WINDOW)
     return with_places(docs, places, drop_words, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 

@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.common import documents, row_key, stored
-from carelake.llm.repeats import covered, repeated_places, with_places
+from carelake.llm.repeats import covered, repeated, repeated_places, spread, with_places
 from carelake.llm.words import BYTE_VALUES, shared_minimisers, span_hashes, text_chunks
 
 ship_by_value(__name__)
@@ -41,14 +41,15 @@ def ranked_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 keys[row + text],
                 (start - bounds[text]).astype(np.int32),
                 (end - start).astype(np.int32),
-                span_hashes(values, at, at + FIRST).view(np.int64),
+                bucket := span_hashes(values, at, at + FIRST).view(np.int64),
                 span_hashes(values, at + FIRST, at + 2 * FIRST).view(np.int64),
                 span_hashes(values, at + 2 * FIRST, at + 4 * FIRST).view(np.int64),
                 span_hashes(values, start, end + WINDOW - 1, 1).view(np.int64),
+                spread(bucket),
+                spread(span_hashes(values, at, at + LAST)),
             )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in columns], names=["row_key", "start", "n", "bucket", "next_1", "next_2", "part"]
-            )
+            names = ["row_key", "start", "n", "bucket", "next_1", "next_2", "part", "first_mark", "last_mark"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
 
 def drop_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +92,14 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     ranked = keyed.mapInArrow(
-        ranked_positions, "row_key long, start int, n int, bucket long, next_1 long, next_2 long, part long"
+        ranked_positions,
+        "row_key long, start int, n int, bucket long, next_1 long, next_2 long, part long, first_mark int, last_mark int",
     )
-    alike = F.count("*").over(Window.partitionBy("bucket"))
+    ranked = repeated(ranked, "bucket", "first_mark")
     for following in ("next_1", "next_2"):
-        ranked = ranked.withColumn("alike", alike).where("alike > 1").drop("alike")
         ranked = ranked.withColumn("bucket", F.xxhash64("bucket", following)).drop(following)
-    shared = ranked.withColumn("alike", alike).where("alike > 1").drop("alike")
+        ranked = repeated(ranked, "bucket", "last_mark")
+    shared = ranked.drop("first_mark", "last_mark")
     places = repeated_places(stored(shared, "suffixes"), docs, read_bytes, WINDOW)
     return with_places(docs, places, drop_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
