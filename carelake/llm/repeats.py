@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
+from carelake.llm.bitmap import collect_bitmap, look_up
 from carelake.llm.common import row_key, stored
 from carelake.llm.words import span_hashes, text_chunks
 
+ship_by_value("carelake.llm.bitmap")
 ship_by_value("carelake.llm.words")
 ship_by_value(__name__)
 
@@ -57,17 +59,11 @@ def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     The filter is a bitmap of fixed size, whatever the number of keys.  It only
     saves shuffling; a join decides.
     """
-    place = F.pmod("row_key", F.lit(FILTER_BITS)) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        at = (part - 1) * len(bits)
-        bitmap[at : at + len(bits)] = np.frombuffer(bits, np.uint8)
+    bitmap = collect_bitmap(keys, F.pmod("row_key", F.lit(FILTER_BITS)), FILTER_BITS)
 
     @F.pandas_udf("boolean")
     def listed(key: pd.Series) -> pd.Series:
-        at = key.to_numpy() % FILTER_BITS
-        return pd.Series((bitmap[at >> 3] >> (at & 7)) & 1 == 1)
+        return pd.Series(look_up(bitmap, key.to_numpy() % FILTER_BITS))
 
     return listed
 
