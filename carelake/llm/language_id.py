@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.common import documents
-from carelake.llm.words import BYTE_VALUES, LOWER_ASCII, find_words, mix, span_hashes, text_chunks
+from carelake.llm.words import BYTE_VALUES, LOWER_ASCII, find_words, mix, span_hashes, text_chunks, word_hashes
 
 ship_by_value("carelake.llm.words")
 ship_by_value(__name__)
@@ -193,8 +193,10 @@ def identify(model: Model):
                 letters = np.r_[0, np.cumsum(IS_LETTER[data])]
                 names, scores = np.full(count, "und", object), np.zeros(count)
                 if len(starts) and model.languages:
-                    raw = emissions(model.weights, *features(data, starts, ends), len(starts))
-                    chance = label_words(model, raw, text_of, count) * (letters[ends] - letters[starts])[:, None]
+                    # Equal words have equal scores, so each is scored once.
+                    _, one, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+                    raw = emissions(model.weights, *features(data, starts[one], ends[one]), len(one))
+                    chance = label_words(model, raw[word], text_of, count) * (letters[ends] - letters[starts])[:, None]
                     share = np.stack([np.bincount(text_of, c, minlength=count) for c in chance.T], axis=1)
                     scores = share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-9)
                     names = np.array(model.languages, object)[share.argmax(axis=1)]
