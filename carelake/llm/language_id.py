@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.common import documents
-from carelake.llm.words import BYTE_VALUES, LOWER_ASCII, find_words, mix, span_hashes, text_chunks, word_hashes
+from carelake.llm.words import BYTE_VALUES, LOWER_ASCII, find_words, mix, only_words, span_hashes, text_chunks, word_hashes
 
 ship_by_value("carelake.llm.words")
 ship_by_value(__name__)
@@ -94,7 +94,7 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Model:
     by gradient steps.
     """
     languages = sorted(set(labels))
-    chunks = list(text_chunks(pa.array(texts, pa.string()), 1 << 40))
+    chunks = list(text_chunks(pa.array(texts, pa.string()), SAMPLE_PASSAGES * PASSAGE * 4 * max(1, len(languages))))
     if not chunks:
         return Model(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     _, bounds, data = chunks[0]
@@ -113,7 +113,8 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Model:
         rows = order[: len(order) // length * length].reshape(-1, length)
         for batch in np.array_split(rows, -(-len(rows) // BATCH)):
             words = batch.ravel()
-            feature, owner = features(data, starts[words], ends[words])
+            letters, edges = only_words(data, starts[words], ends[words])
+            feature, owner = features(letters, edges[:-1], edges[1:])
             scores = emissions(weights, feature, owner, len(words)).reshape(*batch.shape, -1)
             chance, pairs = marginals(scores, transitions)
             error = -chance.reshape(len(words), -1)

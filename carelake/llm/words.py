@@ -1,7 +1,7 @@
 """Words, windows and their hashes for whole batches of texts, as numpy arrays.
 
-Texts arrive as Arrow string columns.  They are read in chunks of about a
-megabyte (one long text may be larger), so the arrays that a task holds stay
+Texts arrive as Arrow string columns.  They are read in chunks of about
+half a megabyte (one long text may be larger), so the arrays that a task holds stay
 small however many rows a batch has.  A word is a run of characters other
 than ASCII white space (``[^\\x20\\x09-\\x0D]+``).
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -57,6 +57,13 @@ def find_words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(finishes) + 1, np.searchsorted(bounds, starts, "right") - 1
 
 
+def only_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some words, one after another, and the bounds between them."""
+    size = ends - starts
+    bounds = np.r_[0, np.cumsum(size)]
+    return data[np.repeat(starts - bounds[:-1], size) + np.arange(bounds[-1])], bounds
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finalizer of splitmix64)."""
     values = values ^ (values >> np.uint64(30))
