@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -37,20 +37,3 @@ def code_as_int(c: str | Column) -> Column:
 def floor_div(numerator: Column, divisor: int) -> Column:
     """Integer division rounding toward minus infinity (-1 div 30 is -1)."""
     return F.floor(numerator / F.lit(divisor)).cast("int")
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Broadcast a lookup only when its size is known to be small.
-
-    The check uses Catalyst's size estimate of the optimized plan, which for
-    scans, filters, projections and aggregates never undercounts (it starts
-    from the file sizes and only shrinks with proven reductions), so no job
-    runs.  A larger input is returned unhinted, and Spark (with AQE) picks a
-    shuffle join instead of shipping it to every executor.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(df) if size <= max_bytes else df
-
-
-def trimmed_upper(c: str | Column) -> Column:
-    return F.upper(F.trim(col_or(c)))

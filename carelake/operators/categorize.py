@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import bounded_broadcast
 from carelake.schema import KEY4
 from carelake.sources import lookups
 
@@ -137,7 +136,7 @@ def outpatient_lines(headers: DataFrame, facility: DataFrame, revenue: DataFrame
 def outpatient_hcpcs_override(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Lines whose HCPCS code is on an override list take that list's
     category and rank, even a worse rank."""
-    hcpcs = bounded_broadcast(lookups.hcpcs_categories(code_lists))
+    hcpcs = lookups.hcpcs_categories(code_lists)
     j = lines.join(hcpcs, "revenue_hcpcs_cd", "left")
     hit = F.col("hcpcs_rank").isNotNull()
     return j.select(
@@ -231,7 +230,7 @@ def professional_level3(cat2: Column, proc_cd: Column, place: Column) -> Column:
 
 def categorize_professional(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """Category levels for each professional line."""
-    procs = bounded_broadcast(lookups.procedure_categories(code_lists))
+    procs = lookups.procedure_categories(code_lists)
     j = lines.join(procs, "proc_cd", "left")
     cat2 = F.coalesce(F.col("proc_category2"), F.lit("OTHER"))
     return j.select(

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import bounded_broadcast
 from carelake.sources import lookups
 
 PRIMARY_GROUPS = ("Asthma", "Diabetes", "Brain_Injury", "Epilepsy", "Prematurity", "SCD")
@@ -54,7 +53,7 @@ def cohort_membership(
     twice.  A patient qualifies when I / (I + E) >= the group's ratio and
     I >= ``min_incl_count``; at ratio 1 a single exclusion vetoes.
     """
-    r = bounded_broadcast(rules.select("family", "group_name", F.col("code").alias("diag_cd"), "incl_excl"))
+    r = rules.select("family", "group_name", F.col("code").alias("diag_cd"), "incl_excl")
     j = counts.join(r, "diag_cd")
     agg = j.groupBy("recipient_id", "family", "group_name").agg(
         F.coalesce(F.sum(F.when(F.col("incl_excl") == "I", F.col("icd_count"))), F.lit(0)).cast("bigint").alias("incl_count"),

@@ -127,7 +127,7 @@ def union_claims(staged_headers: DataFrame, categories: DataFrame, flags: DataFr
 def history_cutoffs(enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per enrollee with a known first release: its release date minus 2 years."""
     d = deliveries.select(F.col("release_num").alias("initial_release"), "release_date")
-    return enrollees.select("recipient_id", "initial_release").join(F.broadcast(d), "initial_release").select(
+    return enrollees.select("recipient_id", "initial_release").join(d, "initial_release").select(
         "recipient_id", F.add_months("release_date", -12 * HISTORY_YEARS).alias("cutoff")
     )
 

@@ -166,7 +166,7 @@ def cohort_flags_by_release(staging: Staging, code_lists: DataFrame, last: int)
     release at which the patient has rule matches, from running sums of
     inclusion and exclusion deltas."""
     records = _present_until(staging.detail_records("claim_diagnoses"), staging.voids)
-    rules = F.broadcast(lookups.cohort_rules(code_lists).withColumnRenamed("code", "diag_cd"))
+    rules = lookups.cohort_rules(code_lists).withColumnRenamed("code", "diag_cd")
     hits = records.select("recipient_id", "diag_cd", "release_num", "_until").join(rules, "diag_cd")
     incl = (F.col("incl_excl") == "I").cast("long")
     excl = (F.col("incl_excl") == "E").cast("long")

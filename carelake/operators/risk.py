@@ -142,9 +142,7 @@ def risk_history(enrollees: DataFrame, deliveries: DataFrame, daily_events: Data
     """
     releases = deliveries.filter(F.col("release_num") <= through_release).select("release_num", "release_date")
     release_rows = releases.orderBy("release_num").collect()
-    if len(release_rows) > 100_000:
-        raise ValueError("too many releases to expand per enrollee")
-    rel = F.broadcast(releases.withColumn("anchor_month", F.trunc("release_date", "month")))
+    rel = releases.withColumn("anchor_month", F.trunc("release_date", "month"))
     bucketed = release_anchor_months(daily_events)
     hits = bucketed.join(rel, "anchor_month").filter(
         (F.col("service_from_dt") <= F.col("release_date"))

@@ -426,10 +426,9 @@ def enrich_diagnoses(staged_diagnoses: DataFrame, grouper: DataFrame, prior: Dat
     exactly.  Values already set (``prior``, keyed by the record) are kept even
     if the grouper has changed since.
     """
-    g = F.broadcast(grouper) if grouper is not None else grouper
     d = staged_diagnoses.join(
-        g,
-        (F.upper(staged_diagnoses.diag_cd) == g.ccs_code) & (staged_diagnoses.icd_version == g.ccs_icd_version),
+        grouper,
+        (F.upper(staged_diagnoses.diag_cd) == grouper.ccs_code) & (staged_diagnoses.icd_version == grouper.ccs_icd_version),
         "left",
     ).drop("ccs_code", "ccs_icd_version")
     if prior is not None:

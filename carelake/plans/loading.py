@@ -32,7 +32,7 @@ def new_records(target: DataFrame | None, batch: DataFrame, key: list[str], orde
     w = Window.partitionBy(*key).orderBy(*order_cols)
     firsts = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     if target is not None:
-        firsts = firsts.join(target.select(*key).filter(all_not_null(key)).distinct(), key, "left_anti")
+        firsts = firsts.join(target.select(*key).filter(all_not_null(key)), key, "left_anti")
     return firsts.unionByName(loose)
 
 
@@ -43,7 +43,7 @@ def layout_key(layout: Layout) -> list[str]:
 def delivery_new_records(lines: DataFrame, raw_tables: dict[str, DataFrame | None], release: int) -> dict[str, DataFrame]:
     """Per loadable feed, the parsed records of the delivery that the raw table
     does not hold yet (without the line number)."""
-    present = set(lines.select("file_name").distinct().toPandas()["file_name"])
+    present = set(lines.filter(F.col("file_name").isin(*LAYOUTS)).select("file_name").distinct().toPandas()["file_name"])
     out = {}
     for feed_name, layout in LAYOUTS.items():
         if feed_name not in present:

@@ -57,19 +57,10 @@ CATEGORY_TYPES = {
 }
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder runs write under: the cluster's checkpoint folder,
-    else the SQL warehouse folder (both are cluster-wide settings)."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir")
-
-
 def new_store(spark: SparkSession, base_root: str | None = None) -> TableStore:
     """A fresh store under the shared folder, reading the raw and reference
     tables of ``base_root`` until the run writes its own versions."""
-    root = f"{shared_root(spark).rstrip('/')}/carelake-store-{uuid.uuid4().hex}"
+    root = f"{checkpoint_dir(spark).rstrip('/')}/carelake-store-{uuid.uuid4().hex}"
     base_tables = set(RAW_CLAIM_TABLES) | REFERENCE_TABLES | {"feed_lines"}
     return TableStore(spark, root, base_root=base_root, base_tables=base_tables)
 
@@ -115,11 +106,16 @@ class ReleaseRun:
             if rows is None:
                 continue
             self.store.overwrite(f"_pending/{self.run_id}/{feed_name}", rows)
+        # What the release held before, so that a repeated append starts from the same rows.
+        before = [(layout.raw_table, self.store.release_version(layout.raw_table, self.release)) for layout in LAYOUTS.values()]
+        self.store.overwrite(f"_pending/{self.run_id}/before", self.spark.createDataFrame(before, "raw_table string, version int"))
 
     def _apply(self, feed_name: str) -> None:
         rows = self.store.read(f"_pending/{self.run_id}/{feed_name}")
         if rows is not None:
-            self.store.append_release(LAYOUTS[feed_name].raw_table, rows, self.release)
+            table = LAYOUTS[feed_name].raw_table
+            before = self.store.read(f"_pending/{self.run_id}/before").filter(F.col("raw_table") == table).first()["version"]
+            self.store.append_release(table, rows, self.release, before)
 
     def _counts(self) -> None:
         counts = []
@@ -229,7 +225,9 @@ class ReleaseRun:
         wh = self._wh()
         previous = self.store.read("patient_snapshot")
         if previous is not None:
-            prev_releases = [r[0] for r in previous.select("release_num").distinct().collect()]
+            # A rerun finds its own snapshot here, which belongs to no history yet.
+            earlier = previous.filter(F.col("release_num") < self.release)
+            prev_releases = [r[0] for r in earlier.select("release_num").distinct().collect()]
             for r in prev_releases:
                 rows = previous.filter(F.col("release_num") == r)
                 history = self.store.read_release("snapshot_history", r)
@@ -331,11 +329,16 @@ def append_new_records(spark: SparkSession, root: str, release: int = 35) -> Dat
     return loading.append_new_records(target, batch, KEY5)
 
 
-def rollback_release(spark: SparkSession, root: str, release: int = 35, table: str | None = None) -> DataFrame:
-    """Roll back the raw load of ``release`` (one table or all) in a new store
-    over the raw tables of ``root``; the source folder is left untouched."""
-    store = new_store(spark, root)
-    tables = [table] if table else list(RAW_CLAIM_TABLES)
+def rollback_release(
+    spark: SparkSession, root: str, release: int = 35, table: str | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Roll back the raw load of ``release`` in one table or in all that a delivery fills.
+
+    Works on ``store``, or on a new one over the raw tables of ``root``; the
+    source folder is left untouched."""
+    store = store or new_store(spark, root)
+    delivered = [layout.raw_table for layout in LAYOUTS.values() if store.has_table(layout.raw_table)]
+    tables = [table] if table else list(dict.fromkeys([*RAW_CLAIM_TABLES, *delivered]))
     return store_rollback(store, tables, release, "load_counts" if table is None else None)
 
 

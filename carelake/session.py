@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -34,14 +37,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    context).  ``fallback`` is used only when the session names none, as in
-    tests; without either the call fails rather than guessing a local path.
+    context).  ``fallback`` is used only when the session names none.  Without
+    either, a session that runs in this process alone gets a temporary folder;
+    on a cluster the call fails, since executors would not see each other's
+    files in a local one.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     chosen = configured or fallback
+    if not chosen and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        chosen = tempfile.mkdtemp(prefix="carelake-")
     if not chosen:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(chosen)

@@ -50,6 +50,8 @@ class Layout:
 
 
 NATURAL_KEY = ("dcn", "service_line_nbr", "recipient_id", "adjudicated_dt")
+#: Records with a rejection status: a claim first rejected and later accepted on the same day is a new record.
+STATUS_KEY = ("dcn", "service_line_nbr", "rejection_status_cd", "recipient_id", "adjudicated_dt")
 
 ADJUSTMENTS = Layout(
     "Adjustments",
@@ -92,7 +94,7 @@ MAIN_CLAIMS = Layout(
         ("provider_charge_amt", 11, "m"),
         ("copay_amt", 11, "m"),
     ),
-    NATURAL_KEY,
+    STATUS_KEY,
 )
 
 IMMUNIZATION = Layout(
@@ -219,7 +221,7 @@ INSTITUTIONAL = Layout(
         ("admission_diag_cd", 8, "s"),
         ("icd_version", 2, "s"),
     ),
-    NATURAL_KEY,
+    STATUS_KEY,
 )
 
 PROFESSIONAL = Layout(

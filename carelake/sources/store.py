@@ -24,7 +24,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _RELEASE_DIR = re.compile(r"^release_num=(-?\d+)$")
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
@@ -81,10 +80,11 @@ class TableStore:
         return sorted(out)
 
     def releases(self, name: str) -> list[int]:
+        """Releases with a committed version; one whose first write was stopped does not count."""
         out = []
         for d in self._list_dirs(self.table_path(name)):
             m = _RELEASE_DIR.match(d)
-            if m:
+            if m and self._versions(f"{self.table_path(name)}/{d}"):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -103,7 +103,7 @@ class TableStore:
             return None
         return self.spark.read.parquet(f"{self.base_root}/{name}.parquet")
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if it was never written."""
         base = self.table_path(name)
         rels = self.releases(name)
@@ -127,21 +127,8 @@ class TableStore:
             return self.spark.read.parquet(f"{base}/version={versions[-1]}")
         return base_df
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        df = self.read(name)
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
     # --- writes -------------------------------------------------------------------
 
-    def import_releases(self, name: str, df: DataFrame) -> None:
-        """First load of a release-stamped table: every release as version 1."""
-        df.withColumn("version", F.lit(1)).write.partitionBy("release_num", "version").mode("append").parquet(
-            self.table_path(name)
-        )
-        # partitionBy writes one _SUCCESS at the table root; mark each release version.
-        for r in self.releases(name):
-            self._mark(f"{self.table_path(name)}/release_num={r}/version=1")
-
     def _mark(self, folder: str) -> None:
         fs = self._fs(folder)
         marker = self._Path(f"{folder}/_SUCCESS")
@@ -159,19 +146,28 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(f"{folder}/version={version}")
         return version
 
-    def append_release(self, name: str, new_rows: DataFrame, release: int) -> int:
-        """Add rows to one release: its current rows plus ``new_rows``."""
-        current = self.read_release(name, release)
+    def release_version(self, name: str, release: int) -> int:
+        """The current version of a release, 0 if the store has not written it."""
+        return max(self._versions(f"{self.table_path(name)}/release_num={release}"), default=0)
+
+    def append_release(self, name: str, new_rows: DataFrame, release: int, version: int | None = None) -> int:
+        """Add rows to one release: those of ``version`` (the current one if None) plus ``new_rows``.
+
+        With the version from before a run, the append can be repeated without
+        storing the rows twice.
+        """
+        current = self.read_release(name, release, version)
         rows = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
         return self.write_release(name, rows, release)
 
-    def read_release(self, name: str, release: int) -> DataFrame | None:
+    def read_release(self, name: str, release: int, version: int | None = None) -> DataFrame | None:
+        """Rows of one release, at a version (0: before the store wrote it) or as they are now."""
         folder = f"{self.table_path(name)}/release_num={release}"
-        versions = self._versions(folder)
-        if not versions:
+        version = self.release_version(name, release) if version is None else version
+        if not version:
             base_df = self._base(name)
             return None if base_df is None else base_df.filter(F.col("release_num") == release)
-        df = self.spark.read.parquet(f"{folder}/version={versions[-1]}")
+        df = self.spark.read.parquet(f"{folder}/version={version}")
         return df.withColumn("release_num", F.lit(release).cast("int"))
 
     def overwrite(self, name: str, df: DataFrame) -> int:

@@ -14,7 +14,7 @@ from carelake.functions.columns import all_not_null
 from carelake.plans.loading import layout_key
 from carelake.sources.feeds import feed_records
 from carelake.sources.layouts import LAYOUTS
-from carelake.sources.store import rollback_release
+from carelake.sources.store import TableStore, rollback_release
 
 
 def _same(a, b):
@@ -56,6 +56,41 @@ def test_restart_after_a_stop_gives_the_same_tables(spark, small):
     _same(again, whole)
 
 
+def test_a_load_stopped_before_any_marker_stores_rows_once(spark, small, monkeypatch):
+    lines = spark.read.parquet(f"{small}/feed_lines.parquet")
+    whole, store = new_store(spark, small), new_store(spark, small)
+    ReleaseRun(whole, 36, lines).load()
+
+    class Stopped(Exception):
+        pass
+
+    def stop_after(step):
+        def mark(run, name):
+            if name == step:
+                raise Stopped
+            TableStore.mark_step(store, run, name)
+
+        return mark
+
+    for step in ("apply.Main_Claims", "apply.Pharmacy"):
+        monkeypatch.setattr(store, "mark_step", stop_after(step))
+        with pytest.raises(Stopped):
+            ReleaseRun(store, 36, lines).load()
+    monkeypatch.undo()
+    ReleaseRun(store, 36, lines).load()
+    for table in ("pharmacy_claims", "claim_headers", "adjustments"):
+        assert store.read(table).count() == whole.read(table).count()
+        _same(store.read_release(table, 36), whole.read_release(table, 36))
+
+
+def test_an_uncommitted_version_hides_no_rows(spark, small):
+    store = new_store(spark, small)
+    rows = store.read("claim_headers").count()
+    folder = f"{store.table_path('claim_headers')}/release_num=35/version=1"
+    store._fs(folder).mkdirs(store._Path(folder))
+    assert store.read("claim_headers").count() == rows
+
+
 def test_reload_inserts_only_null_key_records_and_rollback_restores(spark, small):
     lines = spark.read.parquet(f"{small}/feed_lines.parquet")
     store = new_store(spark, small)
