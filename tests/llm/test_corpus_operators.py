@@ -152,6 +152,17 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, task_shingles)
         assert near_duplicates.drop_near_duplicates(docs).count() == len(set(group))
 
 
+def test_a_shared_passage_alone_makes_no_partner(spark):
+    """Made-up word lists: two near copies, and texts that share a ninth of their words with them."""
+    passage = [f"p{i}" for i in range(50)]
+    own = [[f"w{k}x{i}" for i in range(400)] for k in range(5)]
+    made = [" ".join(passage + words) for words in own]
+    made.append(made[0] + " end")
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").withColumn("row_key", F.col("doc_id"))
+    rows = texts.mapInArrow(near_duplicates.measure, "doc_id long, row_key long, n long, set_id long")
+    assert {r["row_key"] for r in near_duplicates.may_have_partners(texts, rows).collect()} == {0, 5}
+
+
 def test_secrets_are_found_once_per_text_and_rule(spark, scratch):
     # The credentials are made up for this test.
     found = "é password = 'abc123XYZ' and AKIA" + "Q7" * 9 + " " + "0af" * 10
