@@ -1,84 +1,57 @@
 """Monthly delivery archives expanded into line rows.
 
 Archives are found by file-name suffix with the ``binaryFile`` source and
-expanded by ``mapInPandas`` with the standard ``zipfile`` module: one task
-per archive, members streamed out in bounded chunks of lines.  Member names
-as delivered are mapped to feed names, so the output feeds straight into
-``route_feeds`` and the fixed-width parsers.
+expanded by ``mapInPandas`` with the standard ``zipfile`` module.  Members are
+decompressed as they are read, in chunks of lines, so a task holds its archive
+and one chunk.  The caller says which feed each member carries, so the output
+feeds straight into ``route_feeds`` and the fixed-width parsers.
 
 ``binaryFile`` holds a whole archive in one row (up to 2 GB) and zip does
 not split, so very large deliveries should arrive unpacked and enter as
-text files instead (``read_delivery_files``).
+text files instead.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
 
-# Member file names as they arrive in the monthly archive, and the feed each carries.
-DELIVERED_MEMBER_NAMES = {
-    "recipientflags_final_uick1.out": "Recipient_Flags",
-    "cornerstone_finaluick1.out": "Cornerstone_Immunization",
-    "servicediag_finaluick1.out": "Diagnosis",
-    "lead_finaluick1.out": "Lead",
-    "servicepharmndc_finaluick1.out": "Pharmacy_Prior_Authorization",
-    "pharmacy_finaluick1.out": "Pharmacy",
-    "icare_finaluick1.out": "ICARE_Immunization_Data",
-    "servicenips_finaluick1.out": "NIPS",
-    "serviceinst_finaluick1.out": "Institutional",
-    "claim_finaluick1.out": "Main_Claims",
-    "serviceproc_finaluick1.out": "Procedure",
-    "servicerev_finaluick1.out": "Revenue_Codes",
-    "adjustedclaimextractuick1.out": "Adjustments",
-}
-
 ship_by_value(__name__)
 
 ARCHIVE_LINE_SCHEMA = "archive string, member string, file_name string, line_no long, line string"
 CHUNK_LINES = 50_000
 
 
-def feed_name_of(member: str) -> str:
-    """The feed a member carries: mapped from its delivered name, or the name
-    itself when it already is a feed name (or is unknown)."""
-    base = member.rsplit("/", 1)[-1]
-    if base in DELIVERED_MEMBER_NAMES:
-        return DELIVERED_MEMBER_NAMES[base]
-    return base
-
-
-def _expand(password: bytes | None, encoding: str):
+def _expand(feed_names: dict[str, str], password: bytes | None, encoding: str):
     def expand(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
-                        text = zf.read(info, pwd=password).decode(encoding)
-                        # Records end at '\n' only; other characters stay in the line.
-                        lines = text.split("\n")
-                        if lines and lines[-1] == "":
-                            lines.pop()
-                        name = feed_name_of(info.filename)
-                        for start in range(0, len(lines), CHUNK_LINES):
-                            chunk = lines[start : start + CHUNK_LINES]
-                            yield pd.DataFrame(
-                                {
-                                    "archive": path,
-                                    "member": info.filename,
-                                    "file_name": name,
-                                    "line_no": range(start + 1, start + 1 + len(chunk)),
-                                    "line": chunk,
-                                }
-                            )
+                        base = info.filename.rsplit("/", 1)[-1]
+                        start = 1
+                        with zf.open(info, pwd=password) as member:
+                            # Records end at '\n' only; other characters stay in the line.
+                            lines = io.TextIOWrapper(member, encoding, newline="\n")
+                            while chunk := [line.removesuffix("\n") for line in islice(lines, CHUNK_LINES)]:
+                                yield pd.DataFrame(
+                                    {
+                                        "archive": path,
+                                        "member": info.filename,
+                                        "file_name": feed_names.get(base, base),
+                                        "line_no": range(start, start + len(chunk)),
+                                        "line": chunk,
+                                    }
+                                )
+                                start += len(chunk)
 
     return expand
 
@@ -87,14 +60,17 @@ def read_archives(
     spark: SparkSession,
     folder: str,
     suffix: str = ".zip",
+    feed_names: dict[str, str] | None = None,
     password: str | None = None,
     encoding: str = "utf-8",
 ) -> DataFrame:
     """(archive, member, file_name, line_no, line) for every line of every
     member of the archives in ``folder`` whose name ends with ``suffix``.
 
-    ``password`` opens archives protected with classic zip encryption; pass
-    it from a secret store, never from code or logs.
+    ``feed_names`` maps the names of delivered members, without folders, to
+    feeds; any other member keeps its own name.  ``password`` opens archives
+    protected with classic zip encryption; pass it from a secret store, never
+    from code or logs.
     """
     files = (
         spark.read.format("binaryFile")
@@ -103,24 +79,5 @@ def read_archives(
         .load(folder)
         .select("path", "content")
     )
-    # One archive per task: archives are whole files and cannot be split.
-    n = max(1, files.rdd.getNumPartitions())
-    files = files.repartition(n, "path")
     pwd = password.encode() if password else None
-    return files.mapInPandas(_expand(pwd, encoding), ARCHIVE_LINE_SCHEMA)
-
-
-def member_feed_name(name):
-    """Column expression: the feed a delivered file carries (JVM-side lookup)."""
-    pairs = [F.lit(x) for kv in DELIVERED_MEMBER_NAMES.items() for x in kv]
-    return F.coalesce(F.create_map(*pairs)[name], name)
-
-
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpacked delivery files as (file_name, line), split across tasks like
-    any text input.  Line numbers need an ordered read, so rows carry the
-    feed name only."""
-    return spark.read.text(folder).select(
-        member_feed_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    return files.mapInPandas(_expand(feed_names or {}, pwd, encoding), ARCHIVE_LINE_SCHEMA)
