@@ -2,10 +2,11 @@
 
 Three branches, first match wins: inpatient (record type 'I' with a staged
 facility row), outpatient ('O' with a facility row), professional (a staged
-professional row joined to a staged procedure row).  Detail rows are
-aggregated per claim *before* they meet the headers, so each branch is a
-chain of joins on KEY4 between frames that are already partitioned on it.
-The constant category tables are tiny and broadcast.
+professional row and a staged procedure row).  ``categorize_claims`` reduces
+each detail table to one row per claim, joins each to the headers once, on
+keys by which they are already partitioned, and then picks the branch.  The
+other functions show the lines and values behind one branch.  The constant
+category tables are tiny and broadcast.
 """
 
 from __future__ import annotations
@@ -118,10 +119,13 @@ def inpatient_branch(
 def outpatient_lines(headers: DataFrame, facility: DataFrame, revenue: DataFrame, keys: list[str] = KEY4) -> DataFrame:
     """One row per (outpatient claim, staged revenue record), or one row with a
     NULL revenue code for a claim without records; ranked by revenue code."""
-    spark = headers.sparkSession
     op = facility_claims(headers, facility, "O", keys).select(*keys)
-    lines = op.join(revenue.select(*keys, "revenue_cd", "revenue_hcpcs_cd"), keys, "left")
-    ranks = F.broadcast(lookups.revenue_ranks(spark))
+    return rank_revenue_lines(op.join(revenue.select(*keys, "revenue_cd", "revenue_hcpcs_cd"), keys, "left"), keys)
+
+
+def rank_revenue_lines(lines: DataFrame, keys: list[str] = KEY4) -> DataFrame:
+    """Outpatient category and rank of each line by its revenue code."""
+    ranks = F.broadcast(lookups.revenue_ranks(lines.sparkSession))
     unc2, unc3, unc_rank = lookups.UNCLASSIFIED
     return lines.join(ranks, "revenue_cd", "left").select(
         *keys,
@@ -247,13 +251,6 @@ def categorize_professional(lines: DataFrame, code_lists: DataFrame, keys: list[
     )
 
 
-def professional_branch(lines: DataFrame, code_lists: DataFrame, keys: list[str] = KEY4) -> DataFrame:
-    """One professional category per claim, from its lowest (proc_cd, place)."""
-    first = lines.groupBy(*keys).agg(F.min(F.struct("proc_cd", "place_of_service_cd")).alias("_l"))
-    one = first.select(*keys, F.col("_l.proc_cd").alias("proc_cd"), F.col("_l.place_of_service_cd").alias("place_of_service_cd"))
-    return categorize_professional(one, code_lists, keys).drop("proc_cd", "place_of_service_cd")
-
-
 # --- roll-up and assembly ------------------------------------------------------
 
 
@@ -281,32 +278,64 @@ def categorize_claims(
     (such as the release a version of it stands for) as long as every input
     carries them.
     """
-    branch_cols = [
+    spark = headers.sparkSession
+    bills = facility.select(*keys, F.struct("ub_type_of_bill_cd").alias("facility"))
+    lines = rank_revenue_lines(revenue.select(*keys, "revenue_cd", "revenue_hcpcs_cd"), keys)
+    billed = outpatient_hcpcs_override(lines, code_lists, keys).groupBy(*keys).agg(
+        F.bool_or(F.col("revenue_cd").isin(*lookups.ED_REVENUE_CODES)).alias("has_ed"),
+        F.count_if(F.col("revenue_cd") != "0001").alias("billed_lines"),
+        F.count("revenue_cd").alias("n_lines"),
+        F.min("line_rank").alias("line_rank"),
+    )
+    # A professional claim takes its lowest procedure code and its lowest place.
+    coded = procedures.groupBy(*keys).agg(
+        F.count("proc_cd").alias("n_procedures"), F.min(F.struct("proc_cd")).alias("procedure")
+    )
+    places = professional.groupBy(*keys).agg(F.min(F.struct("place_of_service_cd")).alias("professional"))
+    claims = headers.select(*keys, *HEADER_INPUTS)
+    for details in (bills, billed, coded, places):
+        claims = claims.join(details, keys, "left")
+
+    record, with_facility = F.col("record_id_cd"), F.col("facility").isNotNull()
+    served = F.col("professional").isNotNull() & F.col("procedure").isNotNull()
+    branch = (
+        F.when((record == "I") & with_facility, "INPATIENT")
+        .when((record == "O") & with_facility, "OUTPATIENT")
+        .when(~(record.isin("I", "O") & with_facility) & served, "NIPS")
+    )
+    claims = claims.withColumn("category1", branch).filter(F.col("category1").isNotNull()).withColumns(
+        {
+            "proc_cd": F.col("procedure.proc_cd"),
+            "line_rank": F.coalesce("line_rank", F.lit(lookups.UNCLASSIFIED[2])),
+        }
+    )
+    ranks = lookups.rank_categories(spark).withColumnsRenamed({"category2": "rank_category2", "category3": "rank_category3"})
+    claims = claims.join(F.broadcast(ranks), "line_rank", "left").join(lookups.procedure_categories(code_lists), "proc_cd", "left")
+
+    inpatient, outpatient = F.col("category1") == "INPATIENT", F.col("category1") == "OUTPATIENT"
+    facility_type = inpatient_facility_type(F.col("facility.ub_type_of_bill_cd").try_cast("int"))
+    service = F.coalesce("proc_category2", F.lit("OTHER"))
+    service3 = professional_level3(service, F.col("proc_cd"), F.col("professional.place_of_service_cd"))
+    none = F.lit(0)
+    categorized = claims.select(
         *keys,
         "category1",
-        "category2",
-        "category3",
-        "service_count",
-        "procedure_count",
-        "visit_inpatient_days",
-        "encounter",
-    ]
-    ip = inpatient_branch(headers, facility, revenue, procedures, keys).select(*branch_cols)
-    op = outpatient_branch(headers, facility, revenue, code_lists, keys).select(*branch_cols)
-    # Claims left for the professional branch: no facility row, or a record
-    # type other than 'I' and 'O'.
-    fac = facility.select(*keys, F.lit(True).alias("_has_facility"))
-    rest = (
-        headers.select(*keys, *HEADER_INPUTS)
-        .join(fac, keys, "left")
-        .filter(~(F.col("record_id_cd").isin("I", "O") & F.col("_has_facility").isNotNull()))
-        .drop("_has_facility")
-    )
-    prof = professional_branch(professional_lines(rest, professional, procedures, keys), code_lists, keys).select(
-        *branch_cols
+        F.when(inpatient, facility_type).when(outpatient, F.col("rank_category2")).otherwise(service).alias("category2"),
+        F.when(inpatient & F.col("has_ed"), "EMERGENCY_IP")
+        .when(inpatient, F.concat(facility_type, F.lit("_IP")))
+        .when(outpatient, F.col("rank_category3"))
+        .otherwise(service3)
+        .alias("category3"),
+        F.when(inpatient, F.coalesce("billed_lines", none))
+        .when(outpatient, outpatient_service_count(F.coalesce("n_lines", none)))
+        .otherwise(none)
+        .cast("int")
+        .alias("service_count"),
+        F.when(inpatient, F.coalesce("n_procedures", none)).otherwise(none).cast("int").alias("procedure_count"),
+        F.when(inpatient, F.datediff("service_thru_dt", "service_from_dt") + 1).otherwise(none).alias("visit_inpatient_days"),
+        F.lit(1).alias("encounter"),
     )
-    all_rows = ip.unionByName(op).unionByName(prof)
-    return rollup_category(all_rows).select(*keys, *CLAIM_CATEGORY_COLUMNS)
+    return rollup_category(categorized).select(*keys, *CLAIM_CATEGORY_COLUMNS)
 
 
 def merge_categories(staged: DataFrame, new_categories: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 Medical claims of premature infants within 90 days of birth are flagged and
 left out; claims older than two years before the patient's first release are
 trimmed; each claim gets its 30-day window number since program start.
-Patient-level facts (a few columns per enrollee) are joined on recipient_id;
-the busy patients hold many claims, which AQE splits as a skewed join side.
+Patient-level facts (a few columns per enrollee) are joined on recipient_id in
+one last join, so that AQE can split the claims of busy patients.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import floor_div
@@ -124,38 +124,27 @@ def union_claims(staged_headers: DataFrame, categories: DataFrame, flags: DataFr
     return medical.unionByName(pharmacy_rows.withColumn("is_pharmacy", F.lit(True)))
 
 
-def history_cutoffs(enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per enrollee with a known first release: its release date minus 2 years."""
-    d = deliveries.select(F.col("release_num").alias("initial_release"), "release_date")
-    return enrollees.select("recipient_id", "initial_release").join(d, "initial_release").select(
-        "recipient_id", F.add_months("release_date", -12 * HISTORY_YEARS).alias("cutoff")
+def patient_dates(enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per enrollee: program date and cutoff, the date of the first release
+    minus 2 years (NULL if that release is unknown)."""
+    cutoff = F.add_months("release_date", -12 * HISTORY_YEARS).alias("cutoff")
+    releases = deliveries.select(F.col("release_num").alias("initial_release"), cutoff)
+    return enrollees.join(releases, "initial_release", "left").select(
+        "recipient_id", "program_date", "cutoff", F.lit(True).alias("_enrolled")
     )
 
 
-def _with_cutoff(rows: DataFrame, enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return rows.join(history_cutoffs(enrollees, deliveries), "recipient_id", "left")
-
-
 def trimmed_rows(rows: DataFrame, enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows dropped as older history: service date before the patient's cutoff."""
-    return _with_cutoff(rows, enrollees, deliveries).filter(F.col("service_from_dt") < F.col("cutoff"))
-
-
-def trim_claim_history(rows: DataFrame, enrollees: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Rows kept: unknown patient, unknown first release or NULL date are kept."""
-    j = _with_cutoff(rows, enrollees, deliveries)
-    keep = F.col("cutoff").isNull() | F.col("service_from_dt").isNull() | (F.col("service_from_dt") >= F.col("cutoff"))
-    return j.filter(keep).drop("cutoff")
+    dates = patient_dates(enrollees, deliveries).select("recipient_id", "cutoff")
+    return rows.join(dates, "recipient_id").filter(F.col("service_from_dt") < F.col("cutoff"))
 
 
-def month_window(rows: DataFrame, enrollees: DataFrame) -> DataFrame:
+def month_window() -> Column:
     """floor((service date - program date) / 30); a non-enrollee keeps the row's
     value (0), an enrollee with no program date or a NULL service date gets NULL."""
-    e = enrollees.select("recipient_id", "program_date", F.lit(True).alias("_enrolled"))
-    j = rows.join(e, "recipient_id", "left")
     days = F.datediff("service_from_dt", "program_date")
-    value = F.when(F.col("_enrolled").isNull(), F.col("month_window")).otherwise(floor_div(days, WINDOW_DAYS))
-    return j.withColumn("month_window", value.cast("int")).drop("program_date", "_enrolled")
+    return F.when(F.col("_enrolled").isNull(), F.col("month_window")).otherwise(floor_div(days, WINDOW_DAYS)).cast("int")
 
 
 def total_claims(
@@ -166,6 +155,9 @@ def total_claims(
     enrollees: DataFrame,
     deliveries: DataFrame,
 ) -> DataFrame:
+    """All claims since each patient's cutoff, with their month window.  Rows of
+    an unknown patient, of an unknown first release or without a date stay."""
     rows = union_claims(staged_headers, categories, flags, pharmacy_as_claims(staged_pharmacy))
-    kept = trim_claim_history(rows, enrollees, deliveries)
-    return month_window(kept, enrollees).select(*FINAL_COLUMNS)
+    dated = rows.join(patient_dates(enrollees, deliveries), "recipient_id", "left")
+    kept = dated.filter(F.coalesce(F.col("service_from_dt") >= F.col("cutoff"), F.lit(True)))
+    return kept.withColumn("month_window", month_window()).select(*FINAL_COLUMNS)

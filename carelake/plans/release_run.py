@@ -181,7 +181,7 @@ class ReleaseRun:
         wh = self._wh()
         headers = self._staged("claim_headers")
         new = categorize.categorize_claims(
-            headers,
+            headers.filter(F.col("category1").isNull()),
             self._staged("facility_details"),
             self._staged("claim_revenue_lines"),
             self._staged("claim_procedures"),
