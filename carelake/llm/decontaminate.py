@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,8 @@ WINDOW = 5
 LITERALS = 3
 #: Share of an item's windows that a document must hold.
 SHARE = 0.5
+#: Windows that a document must hold in any case, or all if the item has fewer.
+FEW = 4
 FILTER_BITS = 1 << 24
 
 #: Units of measure, replaced by one placeholder.
@@ -37,11 +41,11 @@ ENDS_SENTENCE[[10, 33, 46, 58, 63]] = True
 NUMBER, NAME, UNIT = np.arange(1, 4, dtype=np.uint64)
 
 
-def template(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, template hash, own hash and slot flag of every token.
+def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and slot type of every token; the type is 0 for literals.
 
     Tokens are runs of letters and digits.  Numbers, units and names (words
-    that begin with A-Z inside a sentence) become typed slots.
+    that begin with A-Z inside a sentence) are typed slots.
     """
     inside = np.r_[False, IN_TOKEN[data], False]
     cut = np.zeros(len(data) + 1, bool)
@@ -58,19 +62,15 @@ def template(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edges = np.cumsum([0, *map(len, UNITS)])
     kind = np.where(np.isin(own, word_hashes(np.frombuffer(units, np.uint8), edges[:-1], edges[1:])), UNIT, np.uint64(0))
     kind = np.where((first >= 65) & (first < 91) & ~opening, NAME, kind)
-    kind = np.where((first >= 48) & (first < 58), NUMBER, kind)
-    return text_of, np.where(kind > 0, kind, own), own, kind > 0
+    return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind)
 
 
-def slot_pattern(own: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which slots of each window hold equal values, as one bit for each pair of places."""
-    pattern, bit = np.zeros(len(first), np.int64), 0
-    for a in range(WINDOW):
-        for b in range(a + 1, WINDOW):
-            same = slot[first + a] & slot[first + b] & (own[first + a] == own[first + b])
-            pattern |= same.astype(np.int64) << bit
-            bit += 1
-    return pattern
+def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First token and template hash of the windows with enough literals."""
+    first = windows(text_of, WINDOW)
+    slots = np.r_[0, np.cumsum(kind > 0)]
+    first = first[slots[first + WINDOW] - slots[first] <= WINDOW - LITERALS]
+    return first, span_hashes(mix(np.where(kind > 0, kind, own)), first, first + WINDOW)
 
 
 def template_windows(wanted: np.ndarray | None = None):
@@ -79,17 +79,126 @@ def template_windows(wanted: np.ndarray | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in text_chunks(batch.column("text")):
-                text_of, shape, own, slot = template(bounds, data)
-                first = windows(text_of, WINDOW)
-                slots = np.r_[0, np.cumsum(slot)]
-                first = first[slots[first + WINDOW] - slots[first] <= WINDOW - LITERALS]
-                hashes = span_hashes(mix(shape), first, first + WINDOW)
+                text_of, own, kind = find_tokens(bounds, data)
+                first, hashes = hash_windows(text_of, own, kind)
                 if wanted is not None:
                     hit = look_up(wanted, (hashes % np.uint64(FILTER_BITS)).astype(np.int64))
                     first, hashes = first[hit], hashes[hit]
                 ids = batch.column("id").take(pa.array(row + text_of[first]))
-                columns = [ids, pa.array(hashes.view(np.int64)), pa.array(slot_pattern(own, slot, first))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "template", "pattern"])
+                places = first - np.searchsorted(text_of, text_of[first])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(places), pa.array(hashes.view(np.int64))], names=["id", "place", "template"])
+
+    return run
+
+
+def rising(values: list[int]) -> list[int]:
+    """Indices of a longest strictly increasing subsequence."""
+    ends, last, before = [], [], []
+    for i, value in enumerate(values):
+        k = bisect_left(ends, value)
+        before.append(last[k - 1] if k else -1)
+        ends[k : k + 1], last[k : k + 1] = [value], [i]
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return chain[::-1]
+
+
+def bind_slots(own: np.ndarray, kind: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Which slots agree with one binding of the item's values to the document's.
+
+    Each value is bound to the one that it meets most often, and two names
+    never to the same one.
+    """
+    met = Counter(zip(own.tolist(), theirs.tolist(), (kind == NAME).tolist(), strict=True))
+    bound, names = {}, set()
+    for value, other, name in sorted(met, key=lambda pair: (-met[pair], pair)):
+        if value not in bound and not (name and other in names):
+            bound[value] = other
+            if name:
+                names.add(other)
+    return np.array([bound.get(a) == b for a, b in zip(own.tolist(), theirs.tolist(), strict=True)], bool)
+
+
+def fit_windows(item: tuple, doc: tuple, places: np.ndarray, at: np.ndarray) -> int:
+    """Number of the item's windows that fit the document, given where some of them lie in it.
+
+    The others are looked for beside the nearest one before them.
+    """
+    (own, kind), (their_own, their_kind) = item, doc
+    every = np.arange(len(own) - WINDOW + 1)
+    beside = np.maximum(np.searchsorted(places, every, "right") - 1, 0)
+    there = every + (at - places)[beside]
+    within = (there >= 0) & (there + WINDOW <= len(their_own))
+    mine = every[within, None] + np.arange(WINDOW)
+    other = there[within, None] + np.arange(WINDOW)
+    fits = ((own[mine] == their_own[other]) | (kind[mine] > 0) & (kind[mine] == their_kind[other])).all(axis=1)
+    mine, other = mine[fits], other[fits]
+    slot = kind[mine] > 0
+    agrees = np.ones(mine.shape, bool)
+    agrees[slot] = bind_slots(own[mine[slot]], kind[mine[slot]], their_own[other[slot]])
+    return int(agrees.all(axis=1).sum())
+
+
+def held_in_place(item: tuple, mine: tuple, doc: tuple, theirs: tuple, least: float) -> int:
+    """The most windows of an item that a document holds in order at one place, or 0 if fewer than ``least``.
+
+    ``mine`` and ``theirs`` are the hashed windows of both.  The document is
+    read in overlapping stretches a little longer than the item, so the work
+    grows with its length.
+    """
+    order = np.argsort(mine[1], kind="stable")
+    places, hashes = mine[0][order], mine[1][order]
+    hit = np.isin(theirs[1], hashes)
+    order = np.argsort(theirs[0][hit], kind="stable")
+    at, wanted = theirs[0][hit][order], theirs[1][hit][order]
+    count = len(item[0]) - WINDOW + 1
+    loose = count - len(np.unique(places))
+    slack = len(item[0]) // 4
+    step, best = count + 2 * slack, 0
+    for block in np.unique(at // step):
+        part = slice(*np.searchsorted(at, [block * step, (block + 2) * step]))
+        low, high = np.searchsorted(hashes, wanted[part]), np.searchsorted(hashes, wanted[part], "right")
+        size = high - low
+        p = np.repeat(at[part], size)
+        q = places[np.repeat(high - np.cumsum(size), size) + np.arange(len(p))]
+        shifts, often = np.unique(p - q, return_counts=True)
+        for shift in shifts[np.argsort(-often, kind="stable")]:
+            off = np.abs(p - q - shift)
+            near = np.flatnonzero(off <= slack)
+            near = near[np.lexsort((off[near], q[near]))]
+            near = near[np.r_[True, np.diff(q[near]) > 0]]
+            if len(near) + loose < max(least, best + 1):
+                continue
+            near = near[rising(p[near].tolist())]
+            best = max(best, fit_windows(item, doc, q[near], p[near]))
+            if best == count:
+                return best
+    return best if best >= least else 0
+
+
+def compare_places(share: float):
+    """Compare each text with its ``items`` and return those that it holds at one place."""
+    schema = pa.schema([("row_key", pa.int64()), ("item_id", pa.int64()), ("n_windows", pa.int64()), ("share", pa.float64())])
+
+    def read(bounds: np.ndarray, data: np.ndarray) -> tuple[tuple, tuple]:
+        text_of, own, kind = find_tokens(bounds, data)
+        return (own, kind), hash_windows(text_of, own, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, found = {}, []
+            for key, text, items in zip(*(batch.column(c) for c in ("row_key", "text", "items")), strict=True):
+                doc, theirs = read(*next(text_chunks(pa.array([text.as_py()])))[1:])
+                for item_id, question in ((i["item_id"], i["text"]) for i in items.as_py()):
+                    if question not in known:
+                        known[question] = read(*next(text_chunks(pa.array([question])))[1:])
+                    item, mine = known[question]
+                    count = len(item[0]) - WINDOW + 1
+                    held = held_in_place(item, mine, doc, theirs, max(share * count, min(count, FEW)))
+                    if held:
+                        found.append({"row_key": key.as_py(), "item_id": item_id, "n_windows": held, "share": held / count})
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     return run
 
@@ -99,24 +208,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
 
     Both sides become templates, cut into windows of five tokens, three of them
     literal at least.  Windows join by their hash; a fixed-size bitmap keeps
-    those of no item from being shuffled.  A match counts only if equal slots
-    on one side are equal on the other.  A document leaks an item if it holds
-    ``share`` of the item's distinct windows.  Items without any window are too
+    those of no item from being shuffled.  Documents that hold ``share`` of an
+    item's windows anywhere are then compared with it token by token: the
+    windows must lie in the item's order, in a stretch of about its length, and
+    each number, name or unit must stand for the same one throughout.  A
+    document leaks an item if it holds ``share`` of all its windows so, and
+    four at least; shorter items need all.  Items without any window are too
     short to be searched.  Null texts hold nothing.  Returns row_key, item_id,
     n_windows and share.
     """
-    schema = "id long, template long, pattern long"
-    items = benchmark.select(F.col("item_id").alias("id"), "text").mapInArrow(template_windows(), schema)
-    items = stored(items.where("id is not null").distinct(), "items")
-    sizes = items.groupBy("id").agg(F.count("*").alias("n_item"))
-    place = F.pmod("template", F.lit(FILTER_BITS))
-    wanted = collect_bitmap(items, place, FILTER_BITS)
-    texts = docs.select(row_key().alias("id"), "text").mapInArrow(template_windows(wanted), schema).distinct()
-    matches = texts.withColumnRenamed("id", "row_key").join(items, ["template", "pattern"])
-    held = matches.groupBy("row_key", "id").agg(F.count("*").alias("n_windows")).join(sizes, "id")
-    return held.select("row_key", F.col("id").alias("item_id"), "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share")).where(
-        F.col("share") >= share
-    )
+    schema = "id long, place long, template long"
+    items = benchmark.where("item_id is not null and text is not null").select(F.xxhash64("item_id", "text").alias("id"), "item_id", "text").distinct()
+    parts = stored(items.mapInArrow(template_windows(), schema), "items")
+    sizes = parts.groupBy("id").agg(F.count_distinct("place").alias("n_item"))
+    wanted = collect_bitmap(parts, F.pmod("template", F.lit(FILTER_BITS)), FILTER_BITS)
+    texts = docs.select(row_key().alias("id"), "text").mapInArrow(template_windows(wanted), schema)
+    matches = texts.select(F.col("id").alias("row_key"), "template").distinct().join(parts, "template")
+    held = matches.groupBy("row_key", "id").agg(F.count_distinct("place").alias("n_held")).join(sizes, "id").where(F.col("n_held") >= share * F.col("n_item"))
+    asked = held.join(items, "id").groupBy("row_key").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    pairs = docs.select(row_key().alias("row_key"), "text").join(stored(asked, "candidates"), "row_key")
+    found = pairs.mapInArrow(compare_places(share), "row_key long, item_id long, n_windows long, share double")
+    best = found.groupBy("row_key", "item_id").agg(F.max(F.struct("share", "n_windows")).alias("best"))
+    return best.select("row_key", "item_id", "best.n_windows", "best.share")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -269,6 +269,37 @@ def test_reworded_questions_are_found(spark):
     assert {r["item_id"] for r in decontaminate.find_leaks(docs, benchmark).collect()} == {7}
 
 
+def leaks(spark, items, texts):
+    """Pairs (document, item) by their places in two lists of made-up texts."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).join(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key")
+    return {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
+def test_scattered_or_contradicting_windows_are_no_leak(spark):
+    capital = "What is the capital of France?"
+    story = "we know that Anna sold red apples to the shop near the old mill before Anna went back home with all of her empty baskets"
+    words = story.split()
+    filler = " ".join(f"f{i}" for i in range(60))
+    scattered = f" {filler} ".join(" ".join(words[k : k + 8]) for k in (16, 8, 0))
+    texts = [
+        "Nobody knows what is the capital of that land.",
+        f"A quiz: {capital} Paris.",
+        scattered,
+        f"{filler} {story} {filler}",
+        story.replace("Anna", "Maria"),
+        "we know that Maria sold red apples to the barn. then before Eva went back home",
+    ]
+    assert leaks(spark, [capital, story], texts) == {(1, 0), (3, 1), (4, 1)}
+
+
+def test_a_slot_keeps_its_value_through_the_item():
+    own, kind = np.array([5, 6, 5, 5], np.uint64), np.full(4, decontaminate.NAME)
+    assert decontaminate.bind_slots(own, kind, np.array([8, 9, 8, 7], np.uint64)).tolist() == [True, True, True, False]
+    assert decontaminate.bind_slots(own, kind, np.array([8, 8, 8, 8], np.uint64)).tolist() == [True, False, True, True]
+
+
 @pytest.mark.parametrize(
     "operator",
     [
