@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.bitmap import collect_bitmap, look_up
 from carelake.llm.common import documents, free_name, row_key, stored
-from carelake.llm.words import LOWER_ASCII, mix, span_hashes, text_chunks, windows, word_hashes
+from carelake.llm.words import BASES, LOWER_ASCII, mix, powers_of, text_chunks, windows, word_hashes
 
 ship_by_value("carelake.llm.bitmap")
 ship_by_value("carelake.llm.words")
@@ -41,11 +42,12 @@ ENDS_SENTENCE[[10, 33, 46, 58, 63]] = True
 NUMBER, NAME, UNIT = np.arange(1, 4, dtype=np.uint64)
 
 
-def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and slot type of every token; the type is 0 for literals.
+def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and slot type of every token, and whether it may be a literal as well.
 
     Tokens are runs of letters and digits.  Numbers, units and names (words
-    that begin with A-Z inside a sentence) are typed slots.
+    that begin with A-Z) are typed slots, other tokens are literals of type 0.
+    A capital that opens a sentence may begin a name or any other word.
     """
     inside = np.r_[False, IN_TOKEN[data], False]
     cut = np.zeros(len(data) + 1, bool)
@@ -61,16 +63,38 @@ def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     units = "".join(UNITS).encode()
     edges = np.cumsum([0, *map(len, UNITS)])
     kind = np.where(np.isin(own, word_hashes(np.frombuffer(units, np.uint8), edges[:-1], edges[1:])), UNIT, np.uint64(0))
-    kind = np.where((first >= 65) & (first < 91) & ~opening, NAME, kind)
-    return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind)
+    kind = np.where((first >= 65) & (first < 91) & (~opening | (kind == 0)), NAME, kind)
+    return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind), opening & (kind == NAME)
 
 
-def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First token and template hash of the windows with enough literals."""
+def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First token and template hash of the windows with enough literals.
+
+    Tokens that may be names or literals are hashed as both, so a window can
+    have several hashes.  The last array tells which windows have enough
+    literals even if all such tokens are names.
+    """
     first = windows(text_of, WINDOW)
-    slots = np.r_[0, np.cumsum(kind > 0)]
-    first = first[slots[first + WINDOW] - slots[first] <= WINDOW - LITERALS]
-    return first, span_hashes(mix(np.where(kind > 0, kind, own)), first, first + WINDOW)
+    powers = powers_of(BASES[0], WINDOW)
+    shape = mix(np.where((kind > 0) & ~either, kind, own))
+    renamed = mix(NAME) - shape
+    literals, open_places, total = np.zeros((3, len(first)), np.uint64)
+    for j in range(WINDOW):
+        literals += (kind[first + j] == 0) | either[first + j]
+        open_places |= either[first + j].astype(np.uint64) << np.uint64(j)
+        total += shape[first + j] * powers[j]
+    sure = literals >= LITERALS + np.bitwise_count(open_places)
+    some = np.flatnonzero(open_places)
+    kept = np.flatnonzero(literals >= LITERALS)
+    rows, hashes = [kept], [total[kept]]
+    for size in range(1, WINDOW - LITERALS + 1):
+        for names in combinations(range(WINDOW), size):
+            mask = np.uint64(sum(1 << j for j in names))
+            part = some[(open_places[some] & mask == mask) & (literals[some] >= LITERALS + size)]
+            rows.append(part)
+            hashes.append(total[part] + sum(renamed[first[part] + j] * powers[j] for j in names))
+    rows = np.concatenate(rows)
+    return first[rows], mix(np.concatenate(hashes)), sure[rows]
 
 
 def template_windows(wanted: np.ndarray | None = None):
@@ -79,14 +103,15 @@ def template_windows(wanted: np.ndarray | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in text_chunks(batch.column("text")):
-                text_of, own, kind = find_tokens(bounds, data)
-                first, hashes = hash_windows(text_of, own, kind)
+                text_of, *tokens = find_tokens(bounds, data)
+                first, hashes, sure = hash_windows(text_of, *tokens)
                 if wanted is not None:
                     hit = look_up(wanted, (hashes % np.uint64(FILTER_BITS)).astype(np.int64))
-                    first, hashes = first[hit], hashes[hit]
+                    first, hashes, sure = first[hit], hashes[hit], sure[hit]
                 ids = batch.column("id").take(pa.array(row + text_of[first]))
                 places = first - np.searchsorted(text_of, text_of[first])
-                yield pa.RecordBatch.from_arrays([ids, pa.array(places), pa.array(hashes.view(np.int64))], names=["id", "place", "template"])
+                columns = [ids, pa.array(places), pa.array(hashes.view(np.int64)), pa.array(sure)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "template", "sure"])
 
     return run
 
@@ -153,7 +178,7 @@ def held_in_place(item: tuple, mine: tuple, doc: tuple, theirs: tuple, least: fl
     order = np.argsort(theirs[0][hit], kind="stable")
     at, wanted = theirs[0][hit][order], theirs[1][hit][order]
     count = len(item[0]) - WINDOW + 1
-    loose = count - len(np.unique(places))
+    loose = count - len(np.unique(mine[0][mine[2]]))
     slack = len(item[0]) // 4
     step, best = count + 2 * slack, 0
     for block in np.unique(at // step):
@@ -182,8 +207,8 @@ def compare_places(share: float):
     schema = pa.schema([("row_key", pa.int64()), ("item_id", pa.int64()), ("n_windows", pa.int64()), ("share", pa.float64())])
 
     def read(bounds: np.ndarray, data: np.ndarray) -> tuple[tuple, tuple]:
-        text_of, own, kind = find_tokens(bounds, data)
-        return (own, kind), hash_windows(text_of, own, kind)
+        text_of, own, kind, either = find_tokens(bounds, data)
+        return (own, kind), hash_windows(text_of, own, kind, either)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +232,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     """Benchmark items that documents contain, also with other numbers, names or units.
 
     Both sides become templates, cut into windows of five tokens, three of them
-    literal at least.  Windows join by their hash; a fixed-size bitmap keeps
+    literal at least; a capitalised word that opens a sentence counts as a name
+    or as a literal, whichever fits.  Windows join by their hash; a fixed-size bitmap keeps
     those of no item from being shuffled.  Documents that hold ``share`` of an
     item's windows anywhere are then compared with it token by token: the
     windows must lie in the item's order, in a stretch of about its length, and
@@ -217,10 +243,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     short to be searched.  Null texts hold nothing.  Returns row_key, item_id,
     n_windows and share.
     """
-    schema = "id long, place long, template long"
+    schema = "id long, place long, template long, sure boolean"
     items = benchmark.where("item_id is not null and text is not null").select(F.xxhash64("item_id", "text").alias("id"), "item_id", "text").distinct()
     parts = stored(items.mapInArrow(template_windows(), schema), "items")
-    sizes = parts.groupBy("id").agg(F.count_distinct("place").alias("n_item"))
+    sizes = parts.groupBy("id").agg(F.count_distinct(F.when(F.col("sure"), F.col("place"))).alias("n_item"))
     wanted = collect_bitmap(parts, F.pmod("template", F.lit(FILTER_BITS)), FILTER_BITS)
     texts = docs.select(row_key().alias("id"), "text").mapInArrow(template_windows(wanted), schema)
     matches = texts.select(F.col("id").alias("row_key"), "template").distinct().join(parts, "template")

@@ -294,6 +294,13 @@ def test_scattered_or_contradicting_windows_are_no_leak(spark):
     assert leaks(spark, [capital, story], texts) == {(1, 0), (3, 1), (4, 1)}
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Tom buys 12 pens. Anna buys 7 pens. Tom gives Anna 3 pens. How many pens does Tom have?"
+    other = "Here is one. Mark buys 31 pens. Eva buys 9 pens. Mark gives Eva 4 pens. How many pens does Mark have?"
+    mixed = "Mark buys 31 pens. Eva buys 9 pens. Lena gives Paul 4 pens. Nobody asks for more."
+    assert leaks(spark, [item], [other, mixed]) == {(0, 0)}
+
+
 def test_a_slot_keeps_its_value_through_the_item():
     own, kind = np.array([5, 6, 5, 5], np.uint64), np.full(4, decontaminate.NAME)
     assert decontaminate.bind_slots(own, kind, np.array([8, 9, 8, 7], np.uint64)).tolist() == [True, True, True, False]
