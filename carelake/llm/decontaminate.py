@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -42,15 +42,37 @@ ENDS_SENTENCE[[10, 33, 46, 58, 63]] = True
 NUMBER, NAME, UNIT = np.arange(1, 4, dtype=np.uint64)
 
 
+def split_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens are cut in UTF-8 text of scripts without spaces, and which bytes belong to their punctuation.
+
+    Han, kana, Thai, Lao, Burmese, Khmer and full-width characters are tokens
+    of their own.
+    """
+    second, third = np.r_[data[1:], 0][: len(data)], np.r_[data[2:], 0, 0][: len(data)]
+    lone = (data >= 0xE3) & (data <= 0xE9)
+    lone |= (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    lone |= (data == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    lone |= (data == 0xEF) & (second >= 0xBC) & (second <= 0xBE) | (data == 0xF0) & (second >= 0xA0)
+    if not lone.any():
+        return lone, lone
+    mark = (data == 0xE3) & (second == 0x80) & ((third < 0x85) | (third > 0x87))
+    mark |= (data == 0xEF) & (second == 0xBC) & ((third < 0x90) | (third > 0x99) & (third < 0xA1))
+    begin = np.maximum.accumulate(np.where((data & 0xC0) != 0x80, np.arange(len(data)), 0))
+    member = lone[begin]
+    return lone | np.r_[False, member[:-1]] & ~member, mark[begin]
+
+
 def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and slot type of every token, and whether it may be a literal as well.
 
-    Tokens are runs of letters and digits.  Numbers, units and names (words
+    Tokens are runs of letters and digits, or single characters in scripts
+    without spaces.  Numbers, units and names (words
     that begin with A-Z) are typed slots, other tokens are literals of type 0.
     A capital that opens a sentence may begin a name or any other word.
     """
-    inside = np.r_[False, IN_TOKEN[data], False]
-    cut = np.zeros(len(data) + 1, bool)
+    split, mark = split_letters(data)
+    inside = np.r_[False, IN_TOKEN[data] & ~mark, False]
+    cut = np.r_[split, False]
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
@@ -67,15 +89,19 @@ def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind), opening & (kind == NAME)
 
 
-def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First token and template hash of the windows with enough literals.
+def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First token and hash of every window: one of its own tokens, and those of its templates.
 
-    Tokens that may be names or literals are hashed as both, so a window can
-    have several hashes.  The last array tells which windows have enough
-    literals even if all such tokens are names.
+    Templates need a full window with enough literals.  Tokens that may be
+    names or literals are hashed as both, so a window can have several.  The
+    last array tells which windows have enough literals even if all such tokens
+    are names; shorter windows count as such.
     """
-    first = windows(text_of, WINDOW)
+    first = windows(text_of, length)
     powers = powers_of(BASES[0], WINDOW)
+    if length < WINDOW:
+        values = mix(own)
+        return first, mix(sum(values[first + j] * powers[j] for j in range(length)) + np.uint64(length)), np.ones(len(first), bool)
     shape = mix(np.where((kind > 0) & ~either, kind, own))
     renamed = mix(NAME) - shape
     literals, open_places, total = np.zeros((3, len(first)), np.uint64)
@@ -86,7 +112,9 @@ def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either:
     sure = literals >= LITERALS + np.bitwise_count(open_places)
     some = np.flatnonzero(open_places)
     kept = np.flatnonzero(literals >= LITERALS)
-    rows, hashes = [kept], [total[kept]]
+    exact = np.flatnonzero(literals < WINDOW)
+    values = mix(own)
+    rows, hashes = [kept, exact], [total[kept], sum(values[first[exact] + j] * powers[j] for j in range(WINDOW))]
     for size in range(1, WINDOW - LITERALS + 1):
         for names in combinations(range(WINDOW), size):
             mask = np.uint64(sum(1 << j for j in names))
@@ -97,21 +125,29 @@ def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either:
     return first[rows], mix(np.concatenate(hashes)), sure[rows]
 
 
-def template_windows(wanted: np.ndarray | None = None):
-    """Hash all template windows; with a bitmap, only those that may be in it are returned."""
+def hashed_windows(wanted: np.ndarray | None = None, lengths: Iterable[int] = range(1, WINDOW + 1)):
+    """Hash the windows of all texts.
+
+    Without a bitmap, texts shorter than a window are hashed as a whole.  With
+    one, windows of all given lengths are, and those that may be in it are returned.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, bounds, data in text_chunks(batch.column("text")):
                 text_of, *tokens = find_tokens(bounds, data)
-                first, hashes, sure = hash_windows(text_of, *tokens)
-                if wanted is not None:
-                    hit = look_up(wanted, (hashes % np.uint64(FILTER_BITS)).astype(np.int64))
-                    first, hashes, sure = first[hit], hashes[hit], sure[hit]
-                ids = batch.column("id").take(pa.array(row + text_of[first]))
-                places = first - np.searchsorted(text_of, text_of[first])
-                columns = [ids, pa.array(places), pa.array(hashes.view(np.int64)), pa.array(sure)]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "template", "sure"])
+                size = np.bincount(text_of, minlength=len(bounds))
+                for length in lengths:
+                    first, hashes, sure = hash_windows(text_of, *tokens, length)
+                    if wanted is not None:
+                        kept = look_up(wanted, (hashes % np.uint64(FILTER_BITS)).astype(np.int64))
+                    else:
+                        kept = np.minimum(size, WINDOW)[text_of[first]] == length
+                    first, hashes, sure = first[kept], hashes[kept], sure[kept]
+                    ids = batch.column("id").take(pa.array(row + text_of[first]))
+                    places = first - np.searchsorted(text_of, text_of[first])
+                    columns = [ids, pa.array(places), pa.array(hashes.view(np.int64)), pa.array(sure), pa.array(np.full(len(first), length))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "hash", "sure", "length"])
 
     return run
 
@@ -151,12 +187,13 @@ def fit_windows(item: tuple, doc: tuple, places: np.ndarray, at: np.ndarray) ->
     The others are looked for beside the nearest one before them.
     """
     (own, kind), (their_own, their_kind) = item, doc
-    every = np.arange(len(own) - WINDOW + 1)
+    length = min(WINDOW, len(own))
+    every = np.arange(len(own) - length + 1)
     beside = np.maximum(np.searchsorted(places, every, "right") - 1, 0)
     there = every + (at - places)[beside]
-    within = (there >= 0) & (there + WINDOW <= len(their_own))
-    mine = every[within, None] + np.arange(WINDOW)
-    other = there[within, None] + np.arange(WINDOW)
+    within = (there >= 0) & (there + length <= len(their_own))
+    mine = every[within, None] + np.arange(length)
+    other = there[within, None] + np.arange(length)
     fits = ((own[mine] == their_own[other]) | (kind[mine] > 0) & (kind[mine] == their_kind[other])).all(axis=1)
     mine, other = mine[fits], other[fits]
     slot = kind[mine] > 0
@@ -177,7 +214,7 @@ def held_in_place(item: tuple, mine: tuple, doc: tuple, theirs: tuple, least: fl
     hit = np.isin(theirs[1], hashes)
     order = np.argsort(theirs[0][hit], kind="stable")
     at, wanted = theirs[0][hit][order], theirs[1][hit][order]
-    count = len(item[0]) - WINDOW + 1
+    count = len(item[0]) - min(WINDOW, len(item[0])) + 1
     loose = count - len(np.unique(mine[0][mine[2]]))
     slack = len(item[0]) // 4
     step, best = count + 2 * slack, 0
@@ -206,21 +243,24 @@ def compare_places(share: float):
     """Compare each text with its ``items`` and return those that it holds at one place."""
     schema = pa.schema([("row_key", pa.int64()), ("item_id", pa.int64()), ("n_windows", pa.int64()), ("share", pa.float64())])
 
-    def read(bounds: np.ndarray, data: np.ndarray) -> tuple[tuple, tuple]:
-        text_of, own, kind, either = find_tokens(bounds, data)
-        return (own, kind), hash_windows(text_of, own, kind, either)
+    def read(text: str) -> tuple[np.ndarray, ...]:
+        return find_tokens(*next(text_chunks(pa.array([text])))[1:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, found = {}, []
             for key, text, items in zip(*(batch.column(c) for c in ("row_key", "text", "items")), strict=True):
-                doc, theirs = read(*next(text_chunks(pa.array([text.as_py()])))[1:])
+                doc, theirs = read(text.as_py()), {}
                 for item_id, question in ((i["item_id"], i["text"]) for i in items.as_py()):
                     if question not in known:
-                        known[question] = read(*next(text_chunks(pa.array([question])))[1:])
-                    item, mine = known[question]
-                    count = len(item[0]) - WINDOW + 1
-                    held = held_in_place(item, mine, doc, theirs, max(share * count, min(count, FEW)))
+                        item = read(question)
+                        length = min(WINDOW, len(item[0]))
+                        known[question] = item[1:3], hash_windows(*item, length), length
+                    item, mine, length = known[question]
+                    if length not in theirs:
+                        theirs[length] = hash_windows(*doc, length)
+                    count = len(item[0]) - length + 1
+                    held = held_in_place(item, mine, doc[1:3], theirs[length], max(share * count, min(count, FEW)))
                     if held:
                         found.append({"row_key": key.as_py(), "item_id": item_id, "n_windows": held, "share": held / count})
             yield pa.RecordBatch.from_pylist(found, schema)
@@ -231,25 +271,29 @@ def compare_places(share: float):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Benchmark items that documents contain, also with other numbers, names or units.
 
-    Both sides become templates, cut into windows of five tokens, three of them
-    literal at least; a capitalised word that opens a sentence counts as a name
-    or as a literal, whichever fits.  Windows join by their hash; a fixed-size bitmap keeps
-    those of no item from being shuffled.  Documents that hold ``share`` of an
-    item's windows anywhere are then compared with it token by token: the
-    windows must lie in the item's order, in a stretch of about its length, and
-    each number, name or unit must stand for the same one throughout.  A
-    document leaks an item if it holds ``share`` of all its windows so, and
-    four at least; shorter items need all.  Items without any window are too
-    short to be searched.  Null texts hold nothing.  Returns row_key, item_id,
-    n_windows and share.
+    Both sides are cut into windows of five tokens, which join by the hashes of
+    their own tokens and of their templates.  A template has typed slots for
+    numbers, names and units and three literals at least; a capitalised word
+    that opens a sentence counts as a name or as a literal, whichever fits.  A
+    fixed-size bitmap keeps windows of no item from being shuffled.
+
+    Documents that hold ``share`` of an item's windows anywhere are then
+    compared with it token by token: the windows must lie in the item's order,
+    in a stretch of about its length, and each number, name or unit must stand
+    for the same one throughout.  A document leaks an item if it holds ``share``
+    of all its windows so, and four at least; shorter items need all.  Items of
+    fewer than five tokens are one window, which must occur as it is.  Case and
+    punctuation, signs of arithmetic included, make no difference.  Null texts
+    hold nothing.  Returns row_key, item_id, n_windows and share.
     """
-    schema = "id long, place long, template long, sure boolean"
+    schema = "id long, place long, hash long, sure boolean, length long"
     items = benchmark.where("item_id is not null and text is not null").select(F.xxhash64("item_id", "text").alias("id"), "item_id", "text").distinct()
-    parts = stored(items.mapInArrow(template_windows(), schema), "items")
+    parts = stored(items.mapInArrow(hashed_windows(), schema), "items")
     sizes = parts.groupBy("id").agg(F.count_distinct(F.when(F.col("sure"), F.col("place"))).alias("n_item"))
-    wanted = collect_bitmap(parts, F.pmod("template", F.lit(FILTER_BITS)), FILTER_BITS)
-    texts = docs.select(row_key().alias("id"), "text").mapInArrow(template_windows(wanted), schema)
-    matches = texts.select(F.col("id").alias("row_key"), "template").distinct().join(parts, "template")
+    wanted = collect_bitmap(parts, F.pmod("hash", F.lit(FILTER_BITS)), FILTER_BITS)
+    lengths = [r["length"] for r in parts.select("length").distinct().collect()]
+    texts = docs.select(row_key().alias("id"), "text").mapInArrow(hashed_windows(wanted, lengths), schema)
+    matches = texts.select(F.col("id").alias("row_key"), "hash").distinct().join(parts, "hash")
     held = matches.groupBy("row_key", "id").agg(F.count_distinct("place").alias("n_held")).join(sizes, "id").where(F.col("n_held") >= share * F.col("n_item"))
     asked = held.join(items, "id").groupBy("row_key").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     pairs = docs.select(row_key().alias("row_key"), "text").join(stored(asked, "candidates"), "row_key")

@@ -301,6 +301,12 @@ def test_names_that_open_sentences_may_change(spark):
     assert leaks(spark, [item], [other, mixed]) == {(0, 0)}
 
 
+def test_items_without_templates_are_found_as_they_are(spark):
+    items = ["What is 15 + 27?", "Compute 12 + 34 * 5 - 7 / 2.", "法国的首都是哪座城市？", "Why?", "..."]
+    texts = [f"Then: {items[0]} 42.", f"Now {items[1]} Good.", f"问题是{items[2]}答案是巴黎。", "What is 15 + 28? Compute 13 + 35.", "法国是哪座", "So why not"]
+    assert leaks(spark, items, texts) == {(0, 0), (1, 1), (2, 2), (5, 3)}
+
+
 def test_a_slot_keeps_its_value_through_the_item():
     own, kind = np.array([5, 6, 5, 5], np.uint64), np.full(4, decontaminate.NAME)
     assert decontaminate.bind_slots(own, kind, np.array([8, 9, 8, 7], np.uint64)).tolist() == [True, True, True, False]
