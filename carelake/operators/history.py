@@ -22,6 +22,8 @@ partitioned by a claim or a patient and holds at most one row per release.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,9 +100,15 @@ def versioned_categories(staging: Staging, code_lists: DataFrame, last: int) ->
 
 
 def risk_by_release(
-    staging: Staging, enrollees: DataFrame, deliveries: DataFrame, code_lists: DataFrame, last: int
+    staging: Staging,
+    enrollees: DataFrame,
+    deliveries: DataFrame,
+    code_lists: DataFrame,
+    last: int,
+    names: tuple[str, ...] = ("current", "program"),
 ) -> DataFrame:
-    """(recipient_id, release_num, current_risk, program_risk) for releases 1..last."""
+    """(recipient_id, release_num) and the tier at each named anchor for releases
+    1..last; patients without any anchor date have no row."""
     events = risk.acute_events(versioned_categories(staging, code_lists, last))
     by_release = events.select(
         "recipient_id",
@@ -115,14 +123,12 @@ def risk_by_release(
         .select("recipient_id", "release_num", "service_from_dt", F.when(F.col("_ip"), "IP").otherwise("ED").alias("event_type"))
     )
     grid = release_grid(enrollees, deliveries, last)
+    dates = {name: column or "release_date" for name, column in risk.ANCHORS if name in names}
     anchors = grid.select(
         "recipient_id",
         "release_num",
         F.explode(
-            F.array(
-                F.struct(F.lit("current").alias("anchor"), F.col("release_date").alias("anchor_date")),
-                F.struct(F.lit("program").alias("anchor"), F.col("program_date").alias("anchor_date")),
-            )
+            F.array(*[F.struct(F.lit(n).alias("anchor"), F.col(d).cast("date").alias("anchor_date")) for n, d in dates.items()])
         ).alias("_a"),
     ).select("recipient_id", "release_num", "_a.anchor", "_a.anchor_date")
     anchors = anchors.filter(F.col("anchor_date").isNotNull()).withColumn(
@@ -143,8 +149,7 @@ def risk_by_release(
     )
     tiers = counts.withColumn("tier", risk.risk_tier())
     return tiers.groupBy("recipient_id", "release_num").agg(
-        F.max(F.when(F.col("anchor") == "current", F.col("tier"))).alias("current_risk"),
-        F.max(F.when(F.col("anchor") == "program", F.col("tier"))).alias("program_risk"),
+        *[F.max(F.when(F.col("anchor") == n, F.col("tier"))).alias(f"{n}_risk") for n in names]
     )
 
 
@@ -153,8 +158,9 @@ def release_grid(enrollees: DataFrame, deliveries: DataFrame, last: int) -> Data
     release list is a small control table, exploded onto each enrollee row."""
     rows = deliveries.filter(F.col("release_num") <= last).select("release_num", "release_date").orderBy("release_num").collect()
     values = F.array(*[F.struct(F.lit(r[0]).alias("release_num"), F.lit(r[1]).alias("release_date")) for r in rows])
-    return enrollees.select("recipient_id", "program_age", "gender", "program_date", F.explode(values).alias("_r")).select(
-        "recipient_id", "program_age", "gender", "program_date", F.col("_r.release_num").cast("int").alias("release_num"), "_r.release_date"
+    columns = ["recipient_id", "program_age", "gender", *[column for _, column in risk.ANCHORS if column]]
+    return enrollees.select(*columns, F.explode(values).alias("_r")).select(
+        *columns, F.col("_r.release_num").cast("int").alias("release_num"), "_r.release_date"
     )
 
 
@@ -209,11 +215,16 @@ def diagnosed_by_release(staging: Staging, last: int) -> DataFrame:
     )
 
 
-def snapshot_history(
-    staging: Staging, enrollees: DataFrame, deliveries: DataFrame, code_lists: DataFrame, last: int
+def profiles_by_release(
+    staging: Staging,
+    enrollees: DataFrame,
+    deliveries: DataFrame,
+    code_lists: DataFrame,
+    last: int,
+    mh_groups: Sequence[str] = (),
 ) -> DataFrame:
-    """History rows for releases 1..last: condition flags, diagnosis category,
-    pregnancy flag and the current and program risk tiers."""
+    """The diagnosis profile of every enrollee at releases 1..last, with the
+    flags of the given mental-health groups."""
     flags = cohort_flags_by_release(staging, code_lists, last)
     wanted = {
         "scd": ("primary_rules", "SCD"),
@@ -225,7 +236,7 @@ def snapshot_history(
         "antenatal_care": ("pregnancy_rules", "Antenatal_care"),
         "delivery": ("pregnancy_rules", "Delivery"),
         "abortive": ("pregnancy_rules", "Abortive"),
-    }
+    } | {cohorts.flag_column_name(g): ("mental_health_rules", g) for g in mh_groups}
     wide = flags.groupBy("recipient_id", "release_num").agg(
         *[
             F.max(F.when((F.col("family") == f) & (F.col("group_name") == g) & F.col("qualifies"), 1).otherwise(0)).alias(n)
@@ -244,7 +255,15 @@ def snapshot_history(
     j = cohorts.primary_category(j)
     any_preg = (F.col("antenatal_care") == 1) | (F.col("delivery") == 1) | (F.col("abortive") == 1)
     gate = (F.col("program_age") > cohorts.PREGNANCY_MIN_AGE_EXCLUSIVE) & (F.col("gender") == cohorts.PREGNANCY_GENDER)
-    j = j.withColumn("preg_flag", F.when(any_preg & gate, 1).otherwise(0).cast("int"))
+    return j.withColumn("preg_flag", F.when(any_preg & gate, 1).otherwise(0).cast("int"))
+
+
+def snapshot_history(
+    staging: Staging, enrollees: DataFrame, deliveries: DataFrame, code_lists: DataFrame, last: int
+) -> DataFrame:
+    """History rows for releases 1..last: condition flags, diagnosis category,
+    pregnancy flag and the current and program risk tiers."""
+    j = profiles_by_release(staging, enrollees, deliveries, code_lists, last)
     tiers = risk_by_release(staging, enrollees, deliveries, code_lists, last)
     out = j.join(tiers, ["recipient_id", "release_num"], "left")
     return out.select(

@@ -32,7 +32,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import categorize, cohorts, final, risk, snapshot, staging
+from carelake.operators import categorize, cohorts, final, history, risk, snapshot, staging
 from carelake.plans import loading
 from carelake.schema import KEY4, KEY5, MEDICAL_DETAIL_TABLES, RAW_CLAIM_TABLES, STAGED_HEADER_COLUMNS
 from carelake.session import checkpoint_dir
@@ -195,20 +195,8 @@ class ReleaseRun:
     def _cohorts(self) -> None:
         wh = self._wh()
         profile = cohorts.diagnosis_profile(wh.enrollees, self._staged("claim_diagnoses"), wh.code_lists, self.release)
-        mh = cohorts.mental_health_groups(wh.code_lists)
-        primary_cols = ["recipient_id", "asthma", "diabetes", "brain_injury", "epilepsy", "prematurity", "scd",
-                        "icd_list", "diagnosis_category", "release_num"]
-        self.store.write_release("cohort_primary", profile.select(*primary_cols), self.release)
-        self.store.write_release(
-            "cohort_mental_health",
-            profile.select("recipient_id", *[cohorts.flag_column_name(g) for g in mh], "release_num"),
-            self.release,
-        )
-        self.store.write_release(
-            "cohort_pregnancy",
-            profile.select("recipient_id", "antenatal_care", "delivery", "abortive", "preg_flag", "release_num"),
-            self.release,
-        )
+        for table, columns in cohort_tables(cohorts.mental_health_groups(wh.code_lists)).items():
+            self.store.write_release(table, profile.select(*columns), self.release)
 
     def _categorized_claims(self) -> DataFrame:
         return self._staged("claim_headers").filter(F.col("category1").isNotNull())
@@ -230,8 +218,8 @@ class ReleaseRun:
             prev_releases = [r[0] for r in earlier.select("release_num").distinct().collect()]
             for r in prev_releases:
                 rows = previous.filter(F.col("release_num") == r)
-                history = self.store.read_release("snapshot_history", r)
-                self.store.write_release("snapshot_history", snapshot.archive_snapshot(history, rows), r)
+                archived = self.store.read_release("snapshot_history", r)
+                self.store.write_release("snapshot_history", snapshot.archive_snapshot(archived, rows), r)
         profile = self.store.read_release("cohort_primary", self.release).join(
             self.store.read_release("cohort_pregnancy", self.release).select("recipient_id", "preg_flag"), "recipient_id"
         )
@@ -263,6 +251,50 @@ class ReleaseRun:
         )
         self.store.overwrite("total_claims", table)
 
+    # --- earlier releases -------------------------------------------------------------
+
+    def _earlier_releases(self) -> list[int]:
+        rows = self._wh().deliveries.filter(F.col("release_num") < self.release).select("release_num").distinct().collect()
+        return sorted(r["release_num"] for r in rows)
+
+    def _earlier_cohorts(self) -> None:
+        wh, releases = self._wh(), self._earlier_releases()
+        groups = cohorts.mental_health_groups(wh.code_lists)
+        profiles = history.profiles_by_release(
+            staging.Staging(wh, self.key_buckets), wh.enrollees, wh.deliveries, wh.code_lists, self.release - 1, groups
+        )
+        self.store.overwrite("_pending/profiles", profiles)
+        profiles = self.store.read("_pending/profiles")
+        for table, columns in cohort_tables(groups).items():
+            self.store.write_releases(table, profiles.select(*columns), releases)
+
+    def _earlier_risk(self) -> None:
+        wh = self._wh()
+        names = tuple(name for name, _ in risk.ANCHORS)
+        tiers = history.risk_by_release(
+            staging.Staging(wh, self.key_buckets), wh.enrollees, wh.deliveries, wh.code_lists, self.release - 1, names
+        )
+        everyone = history.release_grid(wh.enrollees, wh.deliveries, self.release - 1).select(*snapshot.HISTORY_KEY)
+        rows = everyone.join(tiers, snapshot.HISTORY_KEY, "left").select("recipient_id", *snapshot.RISK_COLUMNS, "release_num")
+        self.store.write_releases("risk", rows, self._earlier_releases())
+
+    def _earlier_snapshots(self) -> None:
+        enrollees = self._wh().enrollees
+        primary, pregnancy = self.store.read("cohort_primary"), self.store.read("cohort_pregnancy")
+        profile = primary.join(pregnancy.select(*snapshot.HISTORY_KEY, "preg_flag"), snapshot.HISTORY_KEY)
+        shared = [c for c in snapshot.ENROLLEE_COLUMNS if c in enrollees.columns]
+        base = enrollees.select(*shared).join(primary.select(*snapshot.HISTORY_KEY), "recipient_id")
+        rows = snapshot.snapshot_risk(snapshot.snapshot_diagnoses(base, profile), self.store.read("risk"))
+        self.store.write_releases("snapshot_history", rows.select(*snapshot.SNAPSHOT_COLUMNS), self._earlier_releases())
+
+    def replay(self) -> None:
+        """Write the cohorts, risk tiers and archived snapshots of all earlier
+        releases, each as it would stand had its run been the last one."""
+        if self._earlier_releases():
+            self._step("earlier.cohorts", self._earlier_cohorts)
+            self._step("earlier.risk", self._earlier_risk)
+            self._step("earlier.snapshots", self._earlier_snapshots)
+
     def derive(self) -> None:
         """Steps after loading: staging through the final claims table."""
         self._step("stage", self._stage)
@@ -279,6 +311,16 @@ class ReleaseRun:
         return self.store.read("total_claims")
 
 
+def cohort_tables(mh_groups: list[str]) -> dict[str, list[str]]:
+    """The three cohort tables and their columns of the diagnosis profile."""
+    return {
+        "cohort_primary": ["recipient_id", "asthma", "diabetes", "brain_injury", "epilepsy", "prematurity", "scd",
+                           "icd_list", "diagnosis_category", "release_num"],
+        "cohort_mental_health": ["recipient_id", *[cohorts.flag_column_name(g) for g in mh_groups], "release_num"],
+        "cohort_pregnancy": ["recipient_id", "antenatal_care", "delivery", "abortive", "preg_flag", "release_num"],
+    }
+
+
 def prior_keys_for(keys: DataFrame | None, source: str) -> DataFrame | None:
     if keys is None:
         return None
@@ -306,12 +348,13 @@ def monthly_release_run(spark: SparkSession, root: str, release: int = 36) -> Da
     return ReleaseRun(store, release, lines).run()
 
 
-def rebuild_from_raw(spark: SparkSession, root: str, release: int = 35) -> DataFrame:
+def rebuild_from_raw(spark: SparkSession, root: str, release: int = 35, store: TableStore | None = None) -> DataFrame:
     """Rebuild every staged and derived table from the raw tables in a new store
-    (after a change of code lists or rules nothing from earlier runs is kept);
-    returns the final claims table."""
-    store = new_store(spark, root)
-    return ReleaseRun(store, release).run()
+    (after a change of code lists or rules nothing from earlier runs is kept),
+    the per-release tables for every release; returns the final claims table."""
+    run = ReleaseRun(store or new_store(spark, root), release)
+    run.replay()
+    return run.run()
 
 
 def release_row_counts(spark: SparkSession, root: str, release: int = 35) -> DataFrame:

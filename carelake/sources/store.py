@@ -146,6 +146,20 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(f"{folder}/version={version}")
         return version
 
+    def write_releases(self, name: str, df: DataFrame, releases: list[int]) -> None:
+        """Make the rows of ``df`` the current content of each of the given releases, in one job."""
+        base = self.table_path(name)
+        versions = {r: self._next_version(f"{base}/release_num={r}") for r in releases}
+        version = F.element_at(F.create_map(*[F.lit(x) for pair in versions.items() for x in pair]), F.col("release_num"))
+        rows = df.filter(F.col("release_num").isin(releases)).withColumn("version", version)
+        rows.write.mode("append").partitionBy("release_num", "version").parquet(base)
+        for r, v in versions.items():
+            folder = f"{base}/release_num={r}/version={v}"
+            if self.exists(folder):
+                self._mark(folder)
+            else:
+                self.write_release(name, df.filter(F.lit(False)), r)
+
     def release_version(self, name: str, release: int) -> int:
         """The current version of a release, 0 if the store has not written it."""
         return max(self._versions(f"{self.table_path(name)}/release_num={release}"), default=0)

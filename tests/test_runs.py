@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import jobs
 from carelake.plans.context import ReleaseContext
-from carelake.plans.release_run import ReleaseRun, new_store
+from carelake.plans.release_run import ReleaseRun, new_store, rebuild_from_raw
 from carelake.schema import RAW_CLAIM_TABLES
 from carelake.functions.columns import all_not_null
 from carelake.plans.loading import layout_key
@@ -42,6 +42,21 @@ def test_rebuild_equals_direct_final_table(spark, small):
     _same(rebuilt, jobs.total_claims(spark, small))
 
 
+def test_rebuild_restores_the_tables_of_every_release(spark, small):
+    store = new_store(spark, small)
+    rebuild_from_raw(spark, small, store=store)
+    for table in ("cohort_primary", "cohort_mental_health", "cohort_pregnancy", "risk"):
+        assert store.releases(table) == list(range(1, 36))
+    assert store.releases("snapshot_history") == list(range(1, 35))
+    for r in (2, 34):
+        then = ReleaseContext(spark, small, r)
+        for table in ("cohort_primary", "cohort_mental_health", "cohort_pregnancy"):
+            rows = store.read_release(table, r)
+            _same(rows, then.diagnosis_profile.select(*rows.columns))
+        _same(store.read_release("risk", r), then.risk_profile)
+        _same(store.read_release("snapshot_history", r), then.snapshot.select(*store.read_release("snapshot_history", r).columns))
+
+
 def test_restart_after_a_stop_gives_the_same_tables(spark, small):
     lines = spark.read.parquet(f"{small}/feed_lines.parquet")
     whole = ReleaseRun(new_store(spark, small), 36, lines).run()
