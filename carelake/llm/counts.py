@@ -19,18 +19,17 @@ FAN_IN = 64
 
 
 def pieces(counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Piece numbers and bytes of a table of int32 counts, without empty pieces."""
+    """Piece numbers and bytes of a table of counts, without empty pieces."""
     rows = counts.reshape(-1, PIECE)
     used = np.flatnonzero(rows.any(axis=1))
-    return pa.array(used.astype(np.int32)), pa.array([rows[i].tobytes() for i in used], pa.binary())
+    return pa.array(used.astype(np.int32)), pa.array([rows[i].astype(np.int64).tobytes() for i in used], pa.binary())
 
 
 def add_pieces(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     total = np.zeros(PIECE, np.int64)
     for counts in rows["counts"]:
-        total += np.frombuffer(counts, np.int32)
-    clipped = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-    return pd.DataFrame({"piece": [key[0]], "counts": [clipped.tobytes()], "part": [key[1]]})
+        total += np.frombuffer(counts, np.int64)
+    return pd.DataFrame({"piece": [key[0]], "counts": [total.tobytes()], "part": [key[1]]})
 
 
 def total_counts(parts: DataFrame, size: int) -> np.ndarray:
@@ -46,7 +45,7 @@ def total_counts(parts: DataFrame, size: int) -> np.ndarray:
     while left:
         grouped = rows.groupBy("piece", F.floor(F.col("part") / FAN_IN).alias("part"))
         rows, left = stored(grouped.applyInPandas(add_pieces, "piece int, counts binary, part long"), "counts"), left // FAN_IN
-    total = np.zeros((size // PIECE, PIECE), np.int32)
+    total = np.zeros((size // PIECE, PIECE), np.int64)
     for row in rows.select("piece", "counts").toLocalIterator():
-        total[row["piece"]] = np.frombuffer(row["counts"], np.int32)
+        total[row["piece"]] = np.frombuffer(row["counts"], np.int64)
     return total.ravel()

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,6 +238,22 @@ def test_scores(docs, rows):
     assert result.where("score is null or score >= 0 or isnan(score)").count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_words_tasks_hold(docs, monkeypatch):
+    def scores():
+        return sorted(r["score"] for r in scoring.score_texts(docs).select("score").collect())
+
+    whole = scores()
+    monkeypatch.setattr(scoring, "FREQUENT", 20)
+    assert np.allclose(scores(), whole, rtol=1e-6)
+
+
+def test_context_counts_have_no_limit():
+    code = scoring.prefix_code(np.arange(256))
+    words = pa.RecordBatch.from_pydict({"word": ["the"], "n": [1 << 33]})
+    (counted,) = scoring.gather(code)(iter([words]))
+    assert max(np.frombuffer(c, np.int64).max() for c in counted["counts"].to_pylist()) >= 1 << 33
+
+
 def test_decisions_are_a_probability_distribution():
     """The probabilities of all continuations of the prefix code add up to one."""
     code = scoring.prefix_code(np.arange(256))
