@@ -103,7 +103,7 @@ def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either:
         values = mix(own)
         return first, mix(sum(values[first + j] * powers[j] for j in range(length)) + np.uint64(length)), np.ones(len(first), bool)
     shape = mix(np.where((kind > 0) & ~either, kind, own))
-    renamed = mix(NAME) - shape
+    renamed = mix(np.full(1, NAME)) - shape
     literals, open_places, total = np.zeros((3, len(first)), np.uint64)
     for j in range(WINDOW):
         literals += (kind[first + j] == 0) | either[first + j]
