@@ -269,7 +269,8 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
     apart = rows.groupBy("lang", "block", "low", "high").applyInArrow(distances, "lang string, source string, item string, value long")
-    once = apart.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # Tasks may see two sources in either order.
+    once = apart.groupBy("lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item")).agg(F.sum("value").alias("value"))
     both = once.withColumn("ends", F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))))
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = both.select("lang", "ends.source", "ends.item", "value").withColumn("rank", F.row_number().over(ranked))
