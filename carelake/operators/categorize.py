@@ -11,6 +11,8 @@ category tables are tiny and broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -338,6 +340,20 @@ def categorize_claims(
     return rollup_category(categorized).select(*keys, *CLAIM_CATEGORY_COLUMNS)
 
 
+def changed_categories(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Claims that two categorizations place differently below the first level.
+
+    Both cover the same claims; NULL differs from a value.
+    """
+    compared = ["category2", "category3", "rollup_category", "visit"]
+    both = old.select(*KEY4, "category1", *[F.col(c).alias(f"old_{c}") for c in compared]).join(
+        new.select(*KEY4, *[F.col(c).alias(f"new_{c}") for c in compared]), KEY4
+    )
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in compared]
+    pairs = [f"{side}_{c}" for c in compared for side in ("old", "new")]
+    return both.where(~reduce(Column.__and__, same)).select(*KEY4, "category1", *pairs)
+
+
 def merge_categories(staged: DataFrame, new_categories: DataFrame) -> DataFrame:
     """Write newly computed categories onto staged claims.
 

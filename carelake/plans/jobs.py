@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import categorize, cohorts, final, history, risk, snapshot, staging
+from carelake.operators import adherence, categorize, cohorts, final, history, prediction, risk, snapshot, staging, stays
 from carelake.operators.analytics import (
     approx_patients_per_provider as _approx_patients,
     utilisation_by_condition as _utilisation,
@@ -20,7 +20,7 @@ from carelake.operators.analytics import (
 )
 from carelake.plans.context import INCOMING_RELEASE, LATEST_LOADED_RELEASE, ReleaseContext
 from carelake.schema import KEY4, KEY5, MEDICAL_DETAIL_TABLES, STAGED_HEADER_COLUMNS
-from carelake.sources import feeds
+from carelake.sources import defects, feeds, lookups
 from carelake.tables import Warehouse
 
 R = LATEST_LOADED_RELEASE
@@ -67,6 +67,11 @@ def load_audit(spark: SparkSession, root: str, release: int = INCOMING_RELEASE)
     return feeds.load_audit(Warehouse(spark, root).feed_lines, release)
 
 
+def delivery_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged lines and unreadable values of the delivery in feed_lines, for its sender."""
+    return defects.delivery_defects(Warehouse(spark, root).feed_lines)
+
+
 # --- staging ---------------------------------------------------------------------
 
 
@@ -257,6 +262,23 @@ def merge_categories(spark: SparkSession, root: str, release: int = R) -> DataFr
     return categorize.merge_categories(ctx.staging.headers.select(*STAGED_HEADER_COLUMNS), ctx.categories)
 
 
+def recategorize_with_code_files(
+    spark: SparkSession, root: str, procedure_file: str, hcpcs_file: str, target: str, release: int = R
+) -> DataFrame:
+    """Categorize all staged claims anew with code lists from two CSV files.
+
+    The staged claims with their new categories are written to ``target``; returned
+    are the claims whose category changes.
+    """
+    staged = _ctx(spark, root, release)
+    s = staged.staging
+    code_lists = lookups.read_code_files(spark, procedure_file, hcpcs_file)
+    new = categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, code_lists)
+    s.claims.join(new, KEY4, "left").write.parquet(target)
+    replaced = spark.read.parquet(target).where("category1 IS NOT NULL")
+    return categorize.changed_categories(staged.categories, replaced)
+
+
 # --- cohorts ---------------------------------------------------------------------
 
 
@@ -335,6 +357,26 @@ def risk_tier_transitions(spark: SparkSession, root: str, release: int = R) -> D
     return risk.risk_tier_transitions(risk_history(spark, root, release))
 
 
+def predict_acute_events(spark: SparkSession, root: str, release: int = R) -> DataFrame:
+    """Every enrollee's chance of an acute event in the year after the release, with a backtest."""
+    ctx = _ctx(spark, root, release)
+    days = prediction.service_days(ctx.staging.claims, ctx.daily_events)
+    return prediction.predict_acute_events(ctx.enrollees, days, ctx.release_date)
+
+
+def inpatient_readmissions(spark: SparkSession, root: str, release: int = R) -> DataFrame:
+    """Hospital stays and whether the patient was admitted again within 30 days."""
+    ctx = _ctx(spark, root, release)
+    hospital = ctx.categories.where("category1 = 'INPATIENT' AND category2 = 'INPATIENT'").select(*KEY4)
+    return stays.readmissions(stays.hospital_stays(ctx.staging.claims.join(hospital, KEY4)))
+
+
+def medication_adherence(spark: SparkSession, root: str, release: int = R) -> DataFrame:
+    """Share of days with medication at hand in the year before the release."""
+    ctx = _ctx(spark, root, release)
+    return adherence.medication_adherence(ctx.staging.pharmacy, ctx.release_date)
+
+
 # --- snapshot --------------------------------------------------------------------
 
 
@@ -413,8 +455,6 @@ def approx_patients_per_provider(spark: SparkSession, root: str, release: int =
     return _approx_patients(s.claims, s.pharmacy)
 
 
-
-
 def utilisation_by_condition(spark: SparkSession, root: str, release: int = R) -> DataFrame:
     """Patients, claims, visits and spend by primary condition and reporting category."""
     ctx = _ctx(spark, root, release)

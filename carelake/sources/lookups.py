@@ -135,6 +135,17 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.csv(path, header=True, schema=schema)
 
 
+def read_code_files(spark: SparkSession, procedure_file: str, hcpcs_file: str) -> DataFrame:
+    """Code lists from a caller's two CSV files (code, category, with a header line),
+    in the shape of the table below.  Codes are text: '0450' keeps its zero."""
+    files = {"procedure_categories": procedure_file, "hcpcs_categories": hcpcs_file}
+    lists = [
+        read_lookup_csv(spark, path, "code string, category string").select(F.lit(name).alias("list_name"), "code", "category")
+        for name, path in files.items()
+    ]
+    return lists[0].unionByName(lists[1])
+
+
 # --- caller code lists: one table with a list_name column --------------------
 
 
