@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import all_not_null
+from carelake.functions.storage import written
 from carelake.operators import staging
 from carelake.operators.categorize import CLAIM_CATEGORY_COLUMNS, categorize_claims
 from carelake.operators.staging import Staging
@@ -163,13 +164,13 @@ class StagedTables:
             self._append(table, records if since is None else records.where(F.col("release_num") > since), release, run)
         self._claims(staged, touched, release, run, runs)
         self._pharmacy(staged, new_pharmacy, touched, release, run, runs)
-        self._audit(staged, release, run)
+        self._audit(release, run, runs)
         self.spark.createDataFrame([(release, run)], "release_num int, run string").coalesce(1).write.mode("append").parquet(f"{self.folder}/finished")
 
     def _claims(self, staged: Staging, touched: DataFrame | None, release: int, run: str, runs: list[str]) -> None:
         """Stage the touched claims, and categorize those that have no category yet."""
         before = None if touched is None else self.state("claims", touched, runs)
-        waiting = staged.claims
+        claims = waiting = written(staged.claims, "staged-claims")
         if before is not None:
             given = before.where("category1 is not null").select(*KEY4, *CLAIM_CATEGORY_COLUMNS)
             waiting = waiting.join(given, KEY4, "left_anti")
@@ -180,7 +181,7 @@ class StagedTables:
         categories = categorize_claims(waiting, *records, staged.wh.code_lists)
         if before is not None:
             categories = categories.unionByName(given)
-        after = staged.claims.join(categories, KEY4, "left")
+        after = claims.join(categories, KEY4, "left")
         self._append("claims", compare_claims(after.limit(0) if before is None else before, after), release, run)
 
     def _pharmacy(self, staged: Staging, new: DataFrame, touched: DataFrame | None, release: int, run: str, runs: list[str]) -> None:
@@ -197,13 +198,17 @@ class StagedTables:
         )
         self._append("pharmacy", changes.unionByName(loose), release, run)
 
-    def _audit(self, staged: Staging, release: int, run: str) -> None:
-        """Rows inserted into and deleted from each staged table by the release."""
-        medical = staging.staging_audit(staged, release, ["claim_headers", *MEDICAL_DETAIL_TABLES]).select("table_name", "type", "nrows")
-        kinds = self.spark.createDataFrame([("insert", "Insert"), ("delete", "Delete")], "change string, type string")
-        counts = self.rows("pharmacy", [run]).groupBy("change").agg(F.count("*").alias("nrows"))
-        pharmacy = kinds.join(counts, "change", "left").select(F.lit("stage_pharmacy_claims").alias("table_name"), "type", F.coalesce("nrows", F.lit(0)).alias("nrows"))
-        self._append("audit", medical.unionByName(pharmacy), release, run)
+    def _audit(self, release: int, run: str, runs: list[str]) -> None:
+        """Rows that the release inserted into and deleted from each staged table."""
+        deleted = self.rows("claims", [run]).where("change = 'delete'").select(*KEY4)
+        counts = []
+        for table in ("claims", "pharmacy"):
+            by_change = {r["change"]: r["count"] for r in self.rows(table, [run]).groupBy("change").count().collect()}
+            counts += [(table, "Insert", by_change.get("insert", 0)), (table, "Delete", by_change.get("delete", 0))]
+        for table in MEDICAL_DETAIL_TABLES:
+            earlier = self.rows(table, runs).join(deleted, KEY4, "left_semi").count() if runs else 0
+            counts += [(table, "Insert", self.rows(table, [run]).count()), (table, "Delete", earlier)]
+        self._append("audit", self.spark.createDataFrame(counts, "table_name string, type string, nrows long").coalesce(1), release, run)
 
     def changes(self, release: int) -> DataFrame:
         """The claims that a release inserted, updated or deleted, with their prices before and after.

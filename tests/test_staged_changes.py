@@ -65,8 +65,8 @@ def test_each_release_changes_only_what_it_touches(spark, history, scratch):
     assert sorted(int(r["dcn"]) for r in tables.state("claims").collect()) == [1, 2, 5, 6, 7, 8]
     assert tables.details("facility_details").count() == 2
     audit = {(r["table_name"], r["changed_in"], r["type"]): r["nrows"] for r in tables.rows("audit").collect()}
-    assert audit["stage_claim_headers", 2, "Insert"] == 1 and audit["stage_claim_headers", 2, "Delete"] == 1
-    assert audit["stage_facility_details", 2, "Insert"] == 1
+    assert (audit["claims", 2, "Insert"], audit["claims", 2, "Delete"]) == (1, 1)
+    assert (audit["facility_details", 2, "Insert"], audit["facility_details", 2, "Delete"]) == (1, 0)
 
     before = tables.rows("claims").count()
     tables.apply(3)
