@@ -43,6 +43,11 @@ def rate(tilt: Column, size: Column, mean: Column, most: int) -> Column:
     return F.least(F.lit(float(most)), F.exp(F.least(F.lit(50.0), tilt * size / mean)))
 
 
+def exact_sum(values: Column) -> Column:
+    """A sum that does not depend on the order of its rows, as one of floating-point numbers would."""
+    return F.sum(values.cast("decimal(38,9)")).cast("double")
+
+
 def solve_tilts(sizes: DataFrame, targets: DataFrame, most: int, tolerance: float = 1e-7, rounds: int = 60) -> DataFrame:
     """The tilt of every source: adds ``mean`` and ``tilt`` to the targets.
 
@@ -71,8 +76,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most: int, tolerance: floa
     )
     for _ in range(rounds):
         size, copies = F.col("size").cast("double"), rate(F.col("tilt"), F.col("size"), F.col("mean"), most)
-        words = F.sum(F.col("n") * size * copies)
-        slope = F.sum(F.when(copies < most, F.col("n") * size * size / F.col("mean") * copies).otherwise(0.0))
+        words = exact_sum(F.col("n") * size * copies)
+        slope = exact_sum(F.when(copies < most, F.col("n") * size * size / F.col("mean") * copies).otherwise(0.0))
         sums = (
             counts.join(state.where("not done").select("source_no", "tilt", "mean"), "source_no")
             .groupBy("source_no")
@@ -100,19 +105,24 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most: int, tolerance: floa
 
 
 def settle(drawn: DataFrame, targets: DataFrame, most: int) -> DataFrame:
-    """Single copies to add or take back, so that each source comes close to its target: (row, change).
+    """Single copies to add or take back, so that each source comes close to its target: (row_key, source_no, change).
 
     A bounded number of documents of every size class stands by.  From the
     largest down, one takes or loses a copy when that brings the total closer.
+    Which ones stand by depends on their ids and texts alone, so the mix is the same
+    however the table is split.  Documents that repeat both take the change
+    together, as one document of their joint size.
     """
-    order = F.xxhash64("row", F.lit("spare"))
-    spare = drawn.where("size > 0").groupBy("source_no", F.floor(F.log2("size")).alias("level"), F.pmod(order, F.lit(SPARE)).alias("slot"))
-    spares = spare.agg(F.min(F.struct(order.alias("order"), "row", "size", "copies")).alias("s"))
+    order = F.xxhash64("row_key", F.lit("spare"))
+    alike = drawn.where("size > 0").groupBy("source_no", "row_key", "size", "copies").agg(F.count("*").alias("rows"))
+    spare = alike.groupBy("source_no", F.floor(F.log2("size")).alias("level"), F.pmod(order, F.lit(SPARE)).alias("slot"))
+    spares = spare.agg(F.min(F.struct("rows", order.alias("order"), "row_key", "size", "copies")).alias("s"))
+    joint = (F.col("s.size") * F.col("s.rows")).alias("size")
     lists = spares.groupBy("source_no").agg(
-        F.sort_array(F.collect_list(F.struct("s.size", "s.row", "s.copies")), asc=False).alias("spares")
+        F.sort_array(F.collect_list(F.struct(joint, "s.row_key", "s.copies")), asc=False).alias("spares")
     )
     missing = drawn.groupBy("source_no").agg(F.sum(F.col("size") * F.col("copies")).alias("words")).join(targets, "source_no")
-    start = F.struct((F.col("target") - F.col("words")).alias("left"), F.array().cast("array<struct<row:bigint,change:int>>").alias("moves"))
+    start = F.struct((F.col("target") - F.col("words")).alias("left"), F.array().cast("array<struct<row_key:bigint,change:int>>").alias("moves"))
 
     def step(acc: Column, s: Column) -> Column:
         change = (
@@ -120,14 +130,14 @@ def settle(drawn: DataFrame, targets: DataFrame, most: int) -> DataFrame:
             .when((acc["left"] < -s["size"] / 2) & (s["copies"] > 0), -1)
             .otherwise(0)
         )
-        move = F.array(F.struct(s["row"].alias("row"), change.alias("change")))
+        move = F.array(F.struct(s["row_key"].alias("row_key"), change.alias("change")))
         return F.struct(
             (acc["left"] - change * s["size"]).alias("left"),
             F.when(change != 0, F.concat(acc["moves"], move)).otherwise(acc["moves"]).alias("moves"),
         )
 
-    moves = lists.join(missing, "source_no").select(F.explode(F.aggregate("spares", start, step, lambda a: a["moves"])).alias("m"))
-    return moves.select("m.row", "m.change")
+    moves = lists.join(missing, "source_no").select("source_no", F.explode(F.aggregate("spares", start, step, lambda a: a["moves"])).alias("m"))
+    return moves.select("m.row_key", "source_no", "m.change")
 
 
 def mix_sources(
@@ -147,7 +157,6 @@ def mix_sources(
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             row_key().alias("row_key"),
-            F.monotonically_increasing_id().alias("row"),
         ),
         "documents",
     )
@@ -166,7 +175,7 @@ def mix_sources(
     moves = settle(drawn, targets.select("source_no", "target"), most)
     copies = F.col("copies") + F.coalesce("change", F.lit(0))
     return (
-        drawn.join(moves, "row", "left")
+        drawn.join(moves, ["row_key", "source_no"], "left")
         .withColumn("copies", copies)
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "row_key")
     )

@@ -200,6 +200,12 @@ def test_mix_meets_targets(docs, rows):
         assert abs(taken - wanted) <= 0.05 * wanted + 5
 
 
+def test_mix_is_the_same_however_the_table_is_split(docs):
+    runs = [mixing.mix_sources(table).select("doc_id", "row_key", "taken") for table in (docs.coalesce(1), docs.repartition(8, "text"))]
+    first, second = (sorted((str(r["doc_id"]), r["row_key"], r["taken"]) for r in run.collect()) for run in runs)
+    assert first == second
+
+
 def test_languages(docs, rows):
     model = language_id.train_on(docs)
     result = {r["doc_id"]: r for r in language_id.predict_languages(docs, model).collect()}
