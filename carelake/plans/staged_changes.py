@@ -4,15 +4,15 @@ A release touches the claims whose accepted header it sends (for the first time
 again) and those that its voids and corrections name.  Only these claims are staged
 anew; all others stay as they are.
 
-Every table is plain Parquet that is only ever appended to, partitioned by release
-and run:
+Every table grows by one batch for each release:
 
 * ``claims`` and ``pharmacy`` hold one row for each claim that a release changed,
   with the claim as it stands afterwards, so a claim's last row is its state;
 * the detail tables hold the records that a release added;
-* ``audit`` holds what a release inserted and deleted;
-* ``finished`` names the run that completed a release.  Rows of other runs do not
-  count, so a run that stopped half-way is simply started again.
+* ``audit`` holds what a release inserted and deleted.
+
+A release counts once all of its tables are written, so a run that stopped half-way is
+simply started again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from carelake.operators.categorize import CLAIM_CATEGORY_COLUMNS, categorize_cla
 from carelake.operators.staging import Staging
 from carelake.schema import KEY4, MEDICAL_DETAIL_TABLES
 from carelake.session import checkpoint_dir
+from carelake.sources.batches import BatchTables, new_run
 from carelake.tables import RELEASE_STAMPED, Warehouse
 
 #: What a change says beside the claim as it stands afterwards.
@@ -87,39 +87,23 @@ def compare_claims(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-class StagedTables:
+class StagedTables(BatchTables):
     """Staged tables in ``folder``, fed from the raw tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, folder: str):
-        self.spark = spark
+        super().__init__(spark, folder)
         self.root = root
-        self.folder = folder.rstrip("/")
 
     # --- reading -------------------------------------------------------------------
 
-    def finished(self) -> dict[int, str]:
-        """The run that completed each release."""
-        try:
-            rows = self.spark.read.schema("release_num int, run string").parquet(f"{self.folder}/finished").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        return {r["release_num"]: r["run"] for r in sorted(rows)}
-
-    def rows(self, table: str, runs: list[str] | None = None) -> DataFrame:
-        """Rows of finished runs (or of the given ones), with the release that wrote them as ``changed_in``."""
-        runs = list(self.finished().values()) if runs is None else runs
-        return self.spark.read.parquet(f"{self.folder}/{table}").where(F.col("run").isin(runs)).drop("run")
-
     def state(self, table: str, touched: DataFrame | None = None, runs: list[str] | None = None) -> DataFrame:
         """``claims`` or ``pharmacy`` as they stand now, all of them or the touched ones."""
         rows = self.rows(table, runs)
         keyed = rows.where(all_not_null(KEY4))
         if touched is not None:
             keyed = keyed.join(touched, KEY4, "left_semi")
-        values = [c for c in rows.columns if c not in (*KEY4, *CHANGE_COLUMNS, "changed_in")]
-        last = keyed.groupBy(*KEY4).agg(F.max_by(F.struct(*values, "change"), "changed_in").alias("last")).where("last.change <> 'delete'")
+        values = [c for c in rows.columns if c not in (*KEY4, *CHANGE_COLUMNS, "batch")]
+        last = keyed.groupBy(*KEY4).agg(F.max_by(F.struct(*values, "change"), "batch").alias("last")).where("last.change <> 'delete'")
         current = last.select(*KEY4, *[F.col(f"last.{c}") for c in values])
         if touched is not None:
             return current
@@ -128,14 +112,10 @@ class StagedTables:
 
     def details(self, table: str) -> DataFrame:
         """The staged records of a detail table whose claims are still staged."""
-        return self.rows(table).drop("changed_in").join(self.state("claims").select(*KEY4), KEY4, "left_semi")
+        return self.rows(table).drop("batch").join(self.state("claims").select(*KEY4), KEY4, "left_semi")
 
     # --- writing -------------------------------------------------------------------
 
-    def _append(self, table: str, rows: DataFrame, release: int, run: str) -> None:
-        """Write a partition of its own, which gives a table its columns even when there are no rows."""
-        rows.write.parquet(f"{self.folder}/{table}/changed_in={release}/run={run}")
-
     def apply(self, release: int) -> None:
         """Take in all releases after the last finished one, up to ``release``.
 
@@ -146,7 +126,7 @@ class StagedTables:
         since = max(done, default=None)
         if since is not None and release <= since:
             return
-        run, raw = f"run-{uuid.uuid4().hex}", Warehouse(self.spark, self.root, release)
+        run, raw = new_run(), Warehouse(self.spark, self.root, release)
         touched = None
         if since is not None:
             path = f"{self.folder}/touched/{run}"
@@ -161,11 +141,11 @@ class StagedTables:
 
         for table in MEDICAL_DETAIL_TABLES:
             records = staged.detail(table)
-            self._append(table, records if since is None else records.where(F.col("release_num") > since), release, run)
+            self.append(table, records if since is None else records.where(F.col("release_num") > since), release, run)
         self._claims(staged, touched, release, run, runs)
         self._pharmacy(staged, new_pharmacy, touched, release, run, runs)
         self._audit(release, run, runs)
-        self.spark.createDataFrame([(release, run)], "release_num int, run string").coalesce(1).write.mode("append").parquet(f"{self.folder}/finished")
+        self.finish(release, run)
 
     def _claims(self, staged: Staging, touched: DataFrame | None, release: int, run: str, runs: list[str]) -> None:
         """Stage the touched claims, and categorize those that have no category yet."""
@@ -182,7 +162,7 @@ class StagedTables:
         if before is not None:
             categories = categories.unionByName(given)
         after = claims.join(categories, KEY4, "left")
-        self._append("claims", compare_claims(after.limit(0) if before is None else before, after), release, run)
+        self.append("claims", compare_claims(after.limit(0) if before is None else before, after), release, run)
 
     def _pharmacy(self, staged: Staging, new: DataFrame, touched: DataFrame | None, release: int, run: str, runs: list[str]) -> None:
         after = staging.stage_pharmacy(staged.wh.pharmacy_claims.where(all_not_null(KEY4)), staged.voids, staged.corrections).drop("pk")
@@ -196,7 +176,7 @@ class StagedTables:
                 "newly_categorized": F.lit(False),
             }
         )
-        self._append("pharmacy", changes.unionByName(loose), release, run)
+        self.append("pharmacy", changes.unionByName(loose), release, run)
 
     def _audit(self, release: int, run: str, runs: list[str]) -> None:
         """Rows that the release inserted into and deleted from each staged table."""
@@ -208,14 +188,14 @@ class StagedTables:
         for table in MEDICAL_DETAIL_TABLES:
             earlier = self.rows(table, runs).join(deleted, KEY4, "left_semi").count() if runs else 0
             counts += [(table, "Insert", self.rows(table, [run]).count()), (table, "Delete", earlier)]
-        self._append("audit", self.spark.createDataFrame(counts, "table_name string, type string, nrows long").coalesce(1), release, run)
+        self.append("audit", self.spark.createDataFrame(counts, "table_name string, type string, nrows long").coalesce(1), release, run)
 
     def changes(self, release: int) -> DataFrame:
         """The claims that a release inserted, updated or deleted, with their prices before and after.
 
         Categories are given where the release is the first to bring them.
         """
-        rows = self.rows("claims").where(F.col("changed_in") == release)
+        rows = self.rows("claims").where(F.col("batch") == release)
         fresh = [F.when(F.col("newly_categorized"), F.col(c)).alias(c) for c in ("category1", "category2", "category3", "rollup_category")]
         return rows.select(*KEY4, "change", "price_before", F.col("adjusted_price_amt").alias("price_after"), *fresh)
 

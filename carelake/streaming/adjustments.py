@@ -1,12 +1,11 @@
 """Applying voids and price corrections as adjustment records stream in.
 
-Adjustments are joined to the accepted claim keys (a static table) and
-aggregated per claim in the state store: whether any void arrived, and the
-winning correction -- highest release, then highest amount, NULL lowest.
-Both are order-independent (``bool_or`` and ``max`` commute), so late or
-reordered records give the same state.  Each micro-batch upserts the
-changed claims into a versioned table; the batch id makes a replayed batch
-after a restart write the same version content again.
+Each micro-batch is joined to the accepted claim keys (a static table) and reduced to
+one row per claim: whether a void arrived, and the winning correction -- highest
+release, then highest amount, NULL lowest.  A batch only adds its own rows.  Since
+``bool_or`` and ``max`` do not care about order, the rows of all batches merge into the
+same state however late records arrive, and a batch that is repeated after a stop
+counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.columns import all_not_null
 from carelake.schema import KEY4
-from carelake.sources.store import TableStore
+from carelake.sources.batches import BatchTables, new_run
 from carelake.streaming.sources import parquet_stream
 
 ADJUSTMENT_SCHEMA = T.StructType(
@@ -32,7 +31,7 @@ ADJUSTMENT_SCHEMA = T.StructType(
         T.StructField("release_num", T.IntegerType()),
     ]
 )
-STATE_TABLE = "claim_adjustment_state"
+TABLE = "claim_adjustments"
 
 
 def adjustment_state(adjustments: DataFrame, claim_keys: DataFrame) -> DataFrame:
@@ -51,31 +50,33 @@ def adjustment_state(adjustments: DataFrame, claim_keys: DataFrame) -> DataFrame
     )
 
 
-def upsert_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Replace the changed claims' rows in the state table."""
-    current = store.read(STATE_TABLE)
-    if current is None:
-        merged = batch
-    else:
-        merged = current.join(batch.select(*KEY4), KEY4, "left_anti").unionByName(batch.select(*current.columns))
-    store.overwrite(STATE_TABLE, merged)
+def append_state(tables: BatchTables, claim_keys: DataFrame, adjustments: DataFrame, batch: int) -> None:
+    """Store what one micro-batch says about its claims, once."""
+    if batch not in tables.finished():
+        run = new_run()
+        tables.append(TABLE, adjustment_state(adjustments, claim_keys), batch, run)
+        tables.finish(batch, run)
+
+
+def current_state(tables: BatchTables) -> DataFrame:
+    """The state of every adjusted claim from all batches together."""
+    winner = F.when(F.col("correction_release").isNotNull(), F.struct("correction_release", "adjusted_price_amt"))
+    merged = tables.rows(TABLE).groupBy(*KEY4).agg(F.bool_or("voided").alias("voided"), F.max(winner).alias("winner"))
+    return merged.select(*KEY4, "voided", "winner.correction_release", "winner.adjusted_price_amt")
 
 
 def start_adjustment_stream(
     spark: SparkSession,
     adjustments_path: str,
     claim_keys: DataFrame,
-    store: TableStore,
+    tables: BatchTables,
     checkpoint_path: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     source = parquet_stream(spark, adjustments_path, ADJUSTMENT_SCHEMA, files_per_batch)
-    state = adjustment_state(source, claim_keys)
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, batch_id: upsert_batch(store, df, batch_id))
+    writer = source.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda batch, number: append_state(tables, claim_keys, batch, number)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

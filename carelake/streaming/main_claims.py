@@ -1,14 +1,11 @@
-"""Continuous ingest of claim header feed lines.
+"""Continuous ingest of claim header feed lines into the raw header table.
 
-Lines arrive as files of ``(file_name, line_no, line)`` rows, in any order
-and batch size.  Each Main_Claims line is parsed with the header layout; a
-record is appended when its natural key is new -- not in the raw header
-table (a stream-static anti join, so the large table is never held in
-state) and not on an earlier-arriving line (``dropDuplicates`` keeps one
-key per first arrival in the state store).  Records with a NULL key part
-bypass both and are all appended.  The Parquet file sink commits each
-micro-batch once through its metadata log, so a restart from the checkpoint
-neither loses nor repeats records.
+Lines arrive as files of ``(file_name, line_no, line)`` rows, in any order and batch
+size.  Each micro-batch is parsed with the header layout, and its records are
+appended unless the raw table has their natural key already, from earlier loads or
+earlier batches.  Records with a NULL key part are all appended.  The stream holds
+no state of its own: the raw table is what it remembers, and a batch that is repeated
+after a stop counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.columns import all_not_null
+from carelake.plans.loading import new_records
+from carelake.sources.batches import BatchTables, new_run
 from carelake.sources.fixed_width import parse_lines
 from carelake.sources.layouts import MAIN_CLAIMS
 from carelake.streaming.sources import parquet_stream
@@ -30,23 +28,33 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 LOAD_KEY = list(MAIN_CLAIMS.unique_key)
+TABLE = "claim_headers"
 
 
-def new_header_records(lines: DataFrame, existing_headers: DataFrame, release: int) -> DataFrame:
-    """Streaming (or batch) plan: header records of the lines that are new."""
-    parsed = parse_lines(lines.filter(F.col("file_name") == MAIN_CLAIMS.feed_name), MAIN_CLAIMS, release, keep=())
-    keyed = parsed.filter(all_not_null(LOAD_KEY)).dropDuplicates(LOAD_KEY)
-    known = existing_headers.select(*LOAD_KEY).filter(all_not_null(LOAD_KEY)).distinct()
-    fresh = keyed.join(known, LOAD_KEY, "left_anti")
-    loose = parsed.filter(~all_not_null(LOAD_KEY))
-    return fresh.unionByName(loose)
+def append_headers(tables: BatchTables, loaded: DataFrame, lines: DataFrame, batch: int, release: int) -> None:
+    """Append the new header records of one micro-batch.
+
+    Of the raw table (``loaded`` and what the stream appended), only the days on
+    which the batch's claims were adjudicated are read.
+    """
+    if batch in tables.finished():
+        return
+    records = parse_lines(lines.where(F.col("file_name") == MAIN_CLAIMS.feed_name), MAIN_CLAIMS, release, keep=())
+    first, last = records.agg(F.min("adjudicated_dt"), F.max("adjudicated_dt")).first()
+    known = loaded.select(*LOAD_KEY)
+    if tables.finished():
+        known = known.unionByName(tables.rows(TABLE).select(*LOAD_KEY))
+    same_days = known.where(F.col("adjudicated_dt").between(F.lit(first), F.lit(last)))
+    run = new_run()
+    tables.append(TABLE, new_records(same_days, records, LOAD_KEY), batch, run)
+    tables.finish(batch, run)
 
 
 def start_header_ingest(
     spark: SparkSession,
     lines_path: str,
-    existing_headers: DataFrame,
-    sink_path: str,
+    loaded: DataFrame,
+    tables: BatchTables,
     checkpoint_path: str,
     release: int,
     files_per_batch: int | None = None,
@@ -54,12 +62,15 @@ def start_header_ingest(
 ):
     """Start the ingest query; returns the running ``StreamingQuery``."""
     lines = parquet_stream(spark, lines_path, LINE_SCHEMA, files_per_batch)
-    out = new_header_records(lines, existing_headers, release)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda batch, number: append_headers(tables, loaded, batch, number, release)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def raw_headers(tables: BatchTables, loaded: DataFrame) -> DataFrame:
+    """The raw header table with what the stream appended to it."""
+    if not tables.finished():
+        return loaded
+    return loaded.unionByName(tables.rows(TABLE).drop("batch"), allowMissingColumns=True)

@@ -64,7 +64,7 @@ def test_each_release_changes_only_what_it_touches(spark, history, scratch):
     assert changes_of(tables, 3) == {4: ("delete", money("7.50"), None, None), 7: ("update", ten, None, None), 8: ("insert", None, ten, None)}
     assert sorted(int(r["dcn"]) for r in tables.state("claims").collect()) == [1, 2, 5, 6, 7, 8]
     assert tables.details("facility_details").count() == 2
-    audit = {(r["table_name"], r["changed_in"], r["type"]): r["nrows"] for r in tables.rows("audit").collect()}
+    audit = {(r["table_name"], r["batch"], r["type"]): r["nrows"] for r in tables.rows("audit").collect()}
     assert (audit["claims", 2, "Insert"], audit["claims", 2, "Delete"]) == (1, 1)
     assert (audit["facility_details", 2, "Insert"], audit["facility_details", 2, "Delete"]) == (1, 0)
 

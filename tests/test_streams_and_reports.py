@@ -2,38 +2,75 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carelake.plans import jobs, streams
 from carelake.plans.release_run import load_release
 from carelake.schema import KEY4
+from carelake.sources.batches import BatchTables
 from carelake.streaming import adjustments as adj_stream
 from carelake.streaming import main_claims as header_stream
 from carelake.tables import Warehouse
 
 
-def test_header_stream_in_batches_matches_batch_load(spark, data_dir):
+class Stopped(Exception):
+    pass
+
+
+def stop_before_finishing(monkeypatch, number: int):
+    """Let a stream fail once, after it wrote a batch and before that counts."""
+    finish = BatchTables.finish
+
+    def failing(self, batch, run):
+        if batch == number and not failing.done:
+            failing.done = True
+            raise Stopped
+        finish(self, batch, run)
+
+    failing.done = False
+    monkeypatch.setattr(BatchTables, "finish", failing)
+
+
+def run_twice(start):
+    """Run a stream that stops in the middle, then restart it."""
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+
+
+def test_header_stream_with_a_stop_matches_batch_load(spark, data_dir, scratch, monkeypatch):
     root = f"{data_dir}/sf0.01"
     lines = spark.read.parquet(f"{root}/feed_lines.parquet")
-    folder = tempfile.mkdtemp(prefix="carelake-lines-")
     # Deliver the lines as three files arriving one per micro-batch, out of order.
     for i, part in enumerate([2, 0, 1]):
-        lines.filter(F.col("line_no") % 3 == part).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
-    scratch = tempfile.mkdtemp(prefix="carelake-stream-")
-    sink = os.path.join(scratch, "sink")
-    existing = Warehouse(spark, root).claim_headers
-    q = header_stream.start_header_ingest(
-        spark, folder + "/*", existing, sink, os.path.join(scratch, "ckpt"), 36, files_per_batch=1
+        lines.filter(F.col("line_no") % 3 == part).coalesce(1).write.parquet(f"{scratch}/lines/part{i}")
+    loaded, tables = Warehouse(spark, root).claim_headers, BatchTables(spark, f"{scratch}/tables")
+    stop_before_finishing(monkeypatch, 1)
+    run_twice(
+        lambda: header_stream.start_header_ingest(spark, f"{scratch}/lines/*", loaded, tables, f"{scratch}/progress", 36, files_per_batch=1)
     )
-    q.awaitTermination()
-    streamed = spark.read.parquet(sink)
+    assert sorted(tables.finished()) == [0, 1, 2]
+    streamed = tables.rows(header_stream.TABLE)
     batch_counts = {r.feed_name: r.rows_inserted for r in load_release(spark, root).collect()}
     assert streamed.count() == batch_counts["Main_Claims"]
     keyed = streamed.filter(F.col("adjudicated_dt").isNotNull())
     assert keyed.select(*header_stream.LOAD_KEY).distinct().count() == keyed.count()
+    assert header_stream.raw_headers(tables, loaded).count() == loaded.count() + streamed.count()
+
+
+def test_adjustment_stream_with_a_stop_equals_one_batch(spark, data_dir, scratch, monkeypatch):
+    root = f"{data_dir}/sf0.01"
+    adjustments = spark.read.parquet(f"{root}/adjustments.parquet")
+    for i, part in enumerate([2, 0, 1]):
+        adjustments.filter(F.pmod(F.xxhash64("dcn", "release_num"), F.lit(3)) == part).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
+    keys = Warehouse(spark, root).claim_headers.select(*KEY4).distinct()
+    tables = BatchTables(spark, f"{scratch}/tables")
+    stop_before_finishing(monkeypatch, 2)
+    run_twice(lambda: adj_stream.start_adjustment_stream(spark, f"{scratch}/in/*", keys, tables, f"{scratch}/progress", files_per_batch=1))
+    got, want = adj_stream.current_state(tables), adj_stream.adjustment_state(adjustments, keys)
+    assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_adjustment_stream_matches_batch_rules(spark, data_dir):
