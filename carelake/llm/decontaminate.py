@@ -63,7 +63,7 @@ def split_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and slot type of every token, and whether it may be a literal as well.
+    """Text number, hash and slot type of every token, and whether it opens a sentence or line.
 
     Tokens are runs of letters and digits, or single characters in scripts
     without spaces.  Numbers, units and names (words
@@ -78,7 +78,7 @@ def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
     text_of = np.searchsorted(bounds, starts, "right") - 1
     own = word_hashes(LOWER_ASCII[data], starts, ends)
-    stops = np.r_[0, np.cumsum(ENDS_SENTENCE[data])]
+    stops = np.r_[0, np.cumsum(ENDS_SENTENCE[data] | mark)]
     before = np.r_[0, ends[:-1]][: len(starts)]
     opening = (stops[starts] > stops[before]) | np.r_[True, text_of[1:] != text_of[:-1]][: len(starts)]
     first = data[starts]
@@ -86,10 +86,10 @@ def find_tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     edges = np.cumsum([0, *map(len, UNITS)])
     kind = np.where(np.isin(own, word_hashes(np.frombuffer(units, np.uint8), edges[:-1], edges[1:])), UNIT, np.uint64(0))
     kind = np.where((first >= 65) & (first < 91) & (~opening | (kind == 0)), NAME, kind)
-    return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind), opening & (kind == NAME)
+    return text_of, own, np.where((first >= 48) & (first < 58), NUMBER, kind), opening
 
 
-def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, opening: np.ndarray, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First token and hash of every window: one of its own tokens, and those of its templates.
 
     Templates need a full window with enough literals.  Tokens that may be
@@ -102,6 +102,7 @@ def hash_windows(text_of: np.ndarray, own: np.ndarray, kind: np.ndarray, either:
     if length < WINDOW:
         values = mix(own)
         return first, mix(sum(values[first + j] * powers[j] for j in range(length)) + np.uint64(length)), np.ones(len(first), bool)
+    either = opening & (kind == NAME)
     shape = mix(np.where((kind > 0) & ~either, kind, own))
     renamed = mix(np.full(1, NAME)) - shape
     literals, open_places, total = np.zeros((3, len(first)), np.uint64)
@@ -239,6 +240,11 @@ def held_in_place(item: tuple, mine: tuple, doc: tuple, theirs: tuple, least: fl
     return best if best >= least else 0
 
 
+def stands_alone(opening: np.ndarray, places: np.ndarray, length: int) -> bool:
+    """Whether so many tokens from one of the places are whole sentences or lines."""
+    return bool((opening[places] & np.r_[opening, True][places + length]).any())
+
+
 def compare_places(share: float):
     """Compare each text with its ``items`` and return those that it holds at one place."""
     schema = pa.schema([("row_key", pa.int64()), ("item_id", pa.int64()), ("n_windows", pa.int64()), ("share", pa.float64())])
@@ -260,7 +266,11 @@ def compare_places(share: float):
                     if length not in theirs:
                         theirs[length] = hash_windows(*doc, length)
                     count = len(item[0]) - length + 1
-                    held = held_in_place(item, mine, doc[1:3], theirs[length], max(share * count, min(count, FEW)))
+                    if length < WINDOW:
+                        first, hashes, _ = theirs[length]
+                        held = int(stands_alone(doc[3], first[np.isin(hashes, mine[1])], length))
+                    else:
+                        held = held_in_place(item, mine, doc[1:3], theirs[length], max(share * count, min(count, FEW)))
                     if held:
                         found.append({"row_key": key.as_py(), "item_id": item_id, "n_windows": held, "share": held / count})
             yield pa.RecordBatch.from_pylist(found, schema)
@@ -282,7 +292,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     in a stretch of about its length, and each number, name or unit must stand
     for the same one throughout.  A document leaks an item if it holds ``share``
     of all its windows so, and four at least; shorter items need all.  Items of
-    fewer than five tokens are one window, which must occur as it is.  Case and
+    fewer than five tokens must be a whole sentence or line of the document.  Case and
     punctuation, signs of arithmetic included, make no difference.  Null texts
     hold nothing.  Returns row_key, item_id, n_windows and share.
     """

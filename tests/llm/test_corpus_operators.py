@@ -153,6 +153,26 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, task_shingles)
         assert near_duplicates.drop_near_duplicates(docs).count() == len(set(group))
 
 
+def test_the_work_on_a_family_grows_with_its_size(spark, monkeypatch):
+    """Made-up sets that differ in one shingle of 40; beside them one that is similar to a single member."""
+    monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", 1000)
+    plain, placed = near_duplicates.compare, []
+
+    def watched(sets, bins):
+        placed.append(bins.count())
+        return plain(sets, bins)
+
+    monkeypatch.setattr(near_duplicates, "compare", watched)
+    for size in (200, 800):
+        family = [[*range(39), 1000 + k] for k in range(size)]
+        family.append([*range(35), *range(2000, 2004), 1000])
+        rows = [(k, 40, 7, bytearray(np.sort(np.array(s, np.uint64)).tobytes())) for k, s in enumerate(family)]
+        made = spark.createDataFrame(rows, "set_id long, n long, block long, shingles binary")
+        links = near_duplicates.link_blocks(made.select("set_id", "shingles"), made.select("set_id", "n", "block"))
+        assert near_duplicates.components(links).where("component = 0").count() == size + 1
+    assert sum(placed[2:]) < 6 * sum(placed[:2]) and placed[-1] < 3 * 800
+
+
 def test_a_shared_passage_alone_makes_no_partner(spark):
     """Made-up word lists: two near copies, and texts that share a ninth of their words with them."""
     passage = [f"p{i}" for i in range(50)]
@@ -326,8 +346,8 @@ def test_names_that_open_sentences_may_change(spark):
 
 def test_items_without_templates_are_found_as_they_are(spark):
     items = ["What is 15 + 27?", "Compute 12 + 34 * 5 - 7 / 2.", "法国的首都是哪座城市？", "Why?", "..."]
-    texts = [f"Then: {items[0]} 42.", f"Now {items[1]} Good.", f"问题是{items[2]}答案是巴黎。", "What is 15 + 28? Compute 13 + 35.", "法国是哪座", "So why not"]
-    assert leaks(spark, items, texts) == {(0, 0), (1, 1), (2, 2), (5, 3)}
+    texts = [f"Then: {items[0]} 42.", f"Now {items[1]} Good.", f"问题是{items[2]}答案是巴黎。", "What is 15 + 28? Compute 13 + 35.", "法国是哪座", "So why not", "He left. Why? Nobody knows.", "Why"]
+    assert leaks(spark, items, texts) == {(0, 0), (1, 1), (2, 2), (6, 3), (7, 3)}
 
 
 def test_a_slot_keeps_its_value_through_the_item():
