@@ -264,6 +264,41 @@ def test_scores(docs, rows):
     assert result.where("score is null or score >= 0 or isnan(score)").count() == 0
 
 
+def test_scores_equal_a_plain_sum_over_words(docs, rows, monkeypatch):
+    learned = {}
+
+    def kept(name):
+        plain = getattr(scoring, name)
+        monkeypatch.setattr(scoring, name, lambda *a: learned.setdefault(name, plain(*a)))
+
+    kept("fit_mixer")
+    kept("fit_share")
+    monkeypatch.setattr(scoring, "FREQUENT", 20)
+    got = [(r["doc_id"], round(r["score"], 2)) for r in scoring.score_texts(docs).collect()]
+    model, share = learned["fit_mixer"], learned["fit_share"]
+    tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), ""] for _, t in texts(rows)]
+    held = [i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in texts(rows)]
+    counts = Counter(w for x, h in zip(tokens, held, strict=True) if not h for w in x)
+
+    def log_probability(word):
+        data = np.frombuffer(word.encode(), np.uint8)
+        spelled = scoring.spell(model, data, np.array([0]), np.array([len(data)]))[0]
+        return math.log10(share * counts[word] / counts.total() + (1 - share) * 10**spelled)
+
+    expected = [(i, sum(map(log_probability, x))) for (i, _), x in zip(texts(rows), tokens, strict=True)]
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    for (a, x), (b, y) in zip(sorted(got, key=order), sorted(expected, key=order), strict=True):
+        assert a == b and math.isclose(x, y, rel_tol=1e-4, abs_tol=0.02)
+
+
+def test_weights_are_learned_from_every_part_of_the_words(spark):
+    """Made-up words; splitting them into more tasks changes the learned scores only slightly."""
+    made = [f"{a}{b}{c}ing" for a in "bcdfglmnprst" for b in "aeiou" for c in "bdglmnprst"]
+    table = spark.createDataFrame([(k, " ".join(made[k::40] * 3)) for k in range(40)], "doc_id long, text string")
+    one, many = (dict(scoring.score_texts(table.repartition(n, "doc_id")).select("doc_id", "score").collect()) for n in (1, 6))
+    assert all(math.isclose(one[k], many[k], rel_tol=0.05) for k in one)
+
+
 def test_scores_do_not_depend_on_how_many_words_tasks_hold(docs, monkeypatch):
     def scores():
         return sorted(r["score"] for r in scoring.score_texts(docs).select("score").collect())
