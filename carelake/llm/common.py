@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,28 @@ from carelake.session import checkpoint_dir
 #: Marks words and blanks in the same way as the numpy code in ``words``.
 BLANK = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have Spark hand rows to Python in batches of about 4 MB while ``operator(docs, ...)`` runs.
+
+    Spark's own limit of 64 MB costs each task several times as much, in the JVM
+    and in Python.  This is for operators that write all that Python returns
+    before they end, since the session's setting is then put back.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(BATCH_BYTES)
+        conf.set(BATCH_BYTES, 4 << 20)
+        try:
+            return operator(docs, *args, **kwargs)
+        finally:
+            conf.set(BATCH_BYTES, before)
+
+    return run
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
