@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.bitmap import collect_bitmap, look_up
-from carelake.llm.common import documents, free_name, row_key, stored
+from carelake.llm.common import documents, free_name, in_small_batches, row_key, stored
 from carelake.llm.words import BASES, LOWER_ASCII, mix, powers_of, text_chunks, windows, word_hashes
 
 ship_by_value("carelake.llm.bitmap")
@@ -278,6 +278,7 @@ def compare_places(share: float):
     return run
 
 
+@in_small_batches
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Benchmark items that documents contain, also with other numbers, names or units.
 
@@ -308,7 +309,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     asked = held.join(items, "id").groupBy("row_key").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     pairs = docs.select(row_key().alias("row_key"), "text").join(stored(asked, "candidates"), "row_key")
     found = pairs.mapInArrow(compare_places(share), "row_key long, item_id long, n_windows long, share double")
-    best = found.groupBy("row_key", "item_id").agg(F.max(F.struct("share", "n_windows")).alias("best"))
+    best = stored(found, "leaks").groupBy("row_key", "item_id").agg(F.max(F.struct("share", "n_windows")).alias("best"))
     return best.select("row_key", "item_id", "best.n_windows", "best.share")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.common import BLANK, documents, keep_rows, row_key, stored
+from carelake.llm.common import BLANK, documents, drop_rows, row_key, stored
 
 FAN_IN = 16
 
@@ -59,8 +59,8 @@ def duplicate_groups(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one row of every group of equal texts, with all its columns."""
     groups = duplicate_groups(docs)
-    copies = groups.groupBy("row_key").agg(F.count("*").alias("copies"), F.max("kept").alias("kept"))
-    return keep_rows(docs, copies.where("kept"))
+    copies = stored(groups.groupBy("row_key").agg(F.count("*").alias("copies"), F.max("kept").alias("kept")), "copies")
+    return drop_rows(docs, copies.where("not kept").select("row_key"), copies.where("kept and copies > 1").select("row_key"))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -184,6 +184,20 @@ def test_a_shared_passage_alone_makes_no_partner(spark):
     assert {r["row_key"] for r in near_duplicates.may_have_partners(texts, rows).collect()} == {0, 5}
 
 
+def test_only_texts_that_change_are_shuffled(spark):
+    """Made-up word lists, one of them a near copy; the others come back in the order of the table."""
+    made = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(60)]
+    made.append(made[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for operator, kept in ((exact_dedup.drop_duplicates, 61), (near_duplicates.drop_near_duplicates, 60)):
+            assert [r["doc_id"] for r in operator(docs).collect()] == list(range(kept))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_secrets_are_found_once_per_text_and_rule(spark, scratch):
     # The credentials are made up for this test.
     found = "é password = 'abc123XYZ' and AKIA" + "Q7" * 9 + " " + "0af" * 10
