@@ -198,6 +198,17 @@ def test_only_texts_that_change_are_shuffled(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_sets_are_exported_from_texts_without_a_join():
+    """Made-up texts; only the sets that the bitmap names leave, under the ids that every pass gives them."""
+    texts = pa.array(["a b c d e f", "", "g h i j k l", None])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(range(4)), texts], names=["doc_id", "row_key", "text"])
+    ids = next(near_duplicates.measure([batch])).column("set_id").to_pylist()
+    wanted = np.zeros(near_duplicates.FILTER_BITS // 8, np.uint8)
+    place = ids[2] % near_duplicates.FILTER_BITS
+    wanted[place >> 3] = 1 << (place & 7)
+    assert next(near_duplicates.export_sets(wanted)([batch])).column("set_id").to_pylist() == [ids[2]]
+
+
 def test_secrets_are_found_once_per_text_and_rule(spark, scratch):
     # The credentials are made up for this test.
     found = "é password = 'abc123XYZ' and AKIA" + "Q7" * 9 + " " + "0af" * 10
