@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelake.functions.tasks import ship_by_value
 from carelake.llm.common import documents, in_small_batches, stored
 from carelake.llm.counts import pieces, total_counts
-from carelake.llm.words import BYTE_VALUES, LOWER_ASCII, find_words, only_words, span_hashes, text_chunks, word_hashes
+from carelake.llm.words import BASES, BYTE_VALUES, LOWER_ASCII, find_words, only_words, span_hashes, text_chunks, word_hashes
 
 ship_by_value("carelake.llm.words")
 ship_by_value("carelake.llm.counts")
@@ -24,6 +24,15 @@ ship_by_value(__name__)
 #: Slots (as powers of two) of the predictors by context: one, two and four letters, and the word so far.
 SLOTS = (16, 18, 20, 21)
 OFFSETS = np.cumsum([0, *(2 << s for s in SLOTS)])
+#: Letters at the start of a word for which each predictor's context holds letters of the words before.
+REACH = (0, 1, 3, 0)
+#: What stands before a text: nothing but a blank.
+START = np.uint32(32)
+#: Letters of a word to spell: those whose probability depends on the text before the word, the others, or all.
+HEAD, TAIL, ALL = (0, max(REACH)), (max(REACH), 1 << 62), (0, 1 << 62)
+#: An odd factor that spreads the bytes before a word, and its inverse modulo 2**32.
+SPREAD = 0x9E3779B1
+GATHERED = pow(SPREAD, -1, 1 << 32)
 #: Added to both counts of a slot.
 PRIOR = 0.4
 #: Times that the weights of all tasks are averaged, decisions of one online step, and learning rate.
@@ -81,39 +90,47 @@ def prefix_code(frequency: np.ndarray) -> Code:
     return Code(np.array([len(p) for p in paths]), bits, nodes)
 
 
-def decisions(code: Code, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """The binary decisions that spell words: word, bit, slot of each predictor and letters so far.
+def decisions(code: Code, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, part: tuple[int, int] = ALL):
+    """The binary decisions that spell a part of words: word, bit, slot of each predictor and letters so far (up to 4).
 
     A word is its bytes and a blank; an empty one stands for the end of a text
-    and is a single zero.  Contexts begin with the word.
+    and is a single zero.  Contexts go on in the four bytes before the word (a
+    blank and three letters); only the last predictor's begins with the word.
     """
-    size = ends - starts + 1
+    skipped, stop = part
+    size = np.minimum(ends - starts + 1, stop)
     first = np.cumsum(size) - size
     word = np.repeat(np.arange(len(starts)), size)
     letter = np.arange(len(word)) - first[word]
     stream = np.r_[data, np.uint8(0)][np.minimum(starts[word] + letter, len(data))]
-    stream[first + size - 1] = np.where(size == 1, 0, 32)
+    whole = ends - starts < stop
+    stream[(first + size - 1)[whole]] = np.where(ends > starts, 32, 0)[whole]
     wide = np.r_[np.zeros(4, np.uint32), stream.astype(np.uint32)]
-    back = [np.where(letter >= k, wide[4 - k : len(wide) - k], np.uint32(0)) for k in range(1, 5)]
-    two = back[0] | back[1] << np.uint32(8)
-    four = two | back[2] << np.uint32(16) | back[3] << np.uint32(24)
+    near = np.minimum(letter, 4)
+    four = (before.astype(np.uint64)[word] << (8 * near).astype(np.uint64)).astype(np.uint32)
+    for k in range(1, 5):
+        four |= np.where(letter >= k, wide[4 - k : len(wide) - k], np.uint32(0)) << np.uint32(8 * k - 8)
     prefix = (span_hashes(BYTE_VALUES[stream], first[word], first[word] + letter) >> np.uint64(32)).astype(np.uint32)
-    length = code.length[stream]
+    length = np.where(letter >= skipped, code.length[stream], 0)
     each = np.repeat(np.arange(len(stream)), length)
     step = np.arange(len(each)) - np.repeat(np.cumsum(length) - length, length)
     at = stream[each] * np.int64(code.bits.shape[1]) + step
     node = code.nodes.ravel()[at] * np.uint32(0x9E3779B1)
     slots = []
-    for context, power in zip((back[0], two, four, prefix), SLOTS, strict=True):
+    for context, power in zip((four & np.uint32(0xFF), four & np.uint32(0xFFFF), four, prefix), SLOTS, strict=True):
         mixed = context * np.uint32(0x85EBCA6B)
         mixed = ((mixed ^ mixed >> np.uint32(15))[each] ^ node) * np.uint32(0xC2B2AE35)
         slots.append((mixed ^ mixed >> np.uint32(16)) * np.uint32(0x27D4EB2F) >> np.uint32(32 - power))
-    return word[each], code.bits.ravel()[at], slots, np.minimum(letter, 3)[each]
+    return word[each], code.bits.ravel()[at], slots, near[each]
+
+
+def gate_of(letters: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return np.minimum(letters, 3) * 8 + level
 
 
 def log_probabilities(model: Model, bit: np.ndarray, slots: list[np.ndarray], letters: np.ndarray) -> np.ndarray:
     """Mix the predictors' log odds by the weights of the gate and look the refined result up."""
-    gate = letters * 8 + model.level[slots[-1]]
+    gate = gate_of(letters, model.level[slots[-1]])
     mixed = np.zeros(len(bit), np.float32)
     for odds, weights, slot in zip(model.odds, model.weights, slots, strict=True):
         mixed += odds[slot] * weights[gate]
@@ -121,12 +138,13 @@ def log_probabilities(model: Model, bit: np.ndarray, slots: list[np.ndarray], le
     return model.logs.ravel()[(bit * np.int32(GATES) + gate) * np.int32(FINE) + step]
 
 
-def spell(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Log10 probability of the spelling of each word."""
+def spell(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, part: tuple[int, int] = ALL) -> np.ndarray:
+    """Log10 probability of the spelling of a part of each word, after the four bytes before it."""
     out = [np.zeros(0)]
     for k in range(0, len(starts), WORDS):
-        word, *rest = decisions(model.code, data, starts[k : k + WORDS], ends[k : k + WORDS])
-        out.append(np.bincount(word, log_probabilities(model, *rest)))
+        some = slice(k, k + WORDS)
+        word, *rest = decisions(model.code, data, starts[some], ends[some], before[some], part)
+        out.append(np.bincount(word, log_probabilities(model, *rest), minlength=len(starts[some])))
     return np.concatenate(out)
 
 
@@ -143,20 +161,24 @@ def unseen(code: Code, tables: Broadcast[list[np.ndarray]], words: pa.RecordBatc
     """Log odds of each predictor, gate and bit of the decisions that spell words, some words at a time.
 
     Spelling matters for words that training did not meet.  So each word is
-    taken out of the counts, with all its occurrences, before it is predicted.
+    taken out of the counts before it is predicted: with all its occurrences,
+    or with the one at hand where a context holds letters of the word before.
     """
     data, starts, ends = word_bytes(words.column("word"))
+    before = bytes_before(words)
     often = words.column("n").to_numpy()
     for k in range(0, len(starts), WORDS):
-        word, bit, slots, letters = decisions(code, data, starts[k : k + WORDS], ends[k : k + WORDS])
-        own = often[k : k + WORDS][word]
+        some = slice(k, k + WORDS)
+        word, bit, slots, letters = decisions(code, data, starts[some], ends[some], before[some])
+        all_own = often[some][word]
         inputs, total = np.empty((len(slots), len(bit)), np.float32), np.zeros(0)
-        for row, table, slot in zip(inputs, tables.value, slots, strict=True):
+        for row, table, slot, reach in zip(inputs, tables.value, slots, REACH, strict=True):
+            own = np.where(letters < reach, 1, all_own)
             zeros = np.maximum(table[slot, 0] - own * (bit == 0), 0)
             ones = np.maximum(table[slot, 1] - own * (bit == 1), 0)
             total = zeros + ones
             row[:] = np.log((ones + PRIOR) / (zeros + PRIOR))
-        yield inputs, letters * 8 + levels(total), bit
+        yield inputs, gate_of(letters, levels(total)), bit
 
 
 def learn_weights(code: Code, tables: Broadcast[list[np.ndarray]], before: np.ndarray):
@@ -200,7 +222,7 @@ def learn_refinement(code: Code, tables: Broadcast[list[np.ndarray]], weights: n
 
 def summed(words: DataFrame, learn, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up what all tasks learned for each of a fixed number of cells."""
-    parts = words.select("word", "n").mapInArrow(learn, "cell long, uses double, total double")
+    parts = words.select("word", "before", "n").mapInArrow(learn, "cell long, uses double, total double")
     uses, total = np.zeros((2, cells))
     for cell, *sums in parts.groupBy("cell").agg(F.sum("uses"), F.sum("total")).collect():
         uses[cell], total[cell] = sums
@@ -230,23 +252,104 @@ def fit_mixer(code: Code, counts: np.ndarray, words: DataFrame) -> Model:
     return Model(code, odds, levels(tables[-1].sum(axis=1)).astype(np.uint8), weights.astype(np.float32), np.log10([1 - one, one]).astype(np.float32))
 
 
-def tokens(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hash, start, end and text number of every token: the words in lower case, then an end for each text."""
+def spans(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every token: the words, then an end for each text."""
     starts, ends, text_of = find_words(bounds, data)
     count = len(bounds) - 1
-    hashes = word_hashes(LOWER_ASCII[data], starts, ends).view(np.int64)
     finish = np.full(count, len(data))
-    return np.r_[hashes, np.full(count, END)], np.r_[starts, finish], np.r_[ends, finish], np.r_[text_of, np.arange(count)]
+    return np.r_[starts, finish], np.r_[ends, finish], np.r_[text_of, np.arange(count)]
+
+
+def tokens(bounds: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash, start, end and text number of every token of texts in lower case."""
+    starts, ends, text_of = spans(bounds, letters)
+    words = len(starts) - len(bounds) + 1
+    hashes = word_hashes(letters, starts[:words], ends[:words]).view(np.int64)
+    return np.r_[hashes, np.full(len(bounds) - 1, END)], starts, ends, text_of
+
+
+def texts_before(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """The four bytes before each token of ``tokens``, the nearest lowest, as if single blanks parted the words."""
+    words = len(starts) - count
+    size, own = (ends - starts)[:words], text[:words]
+    last, second, third = (letters[np.maximum(ends[:words] - k, 0)].astype(np.uint32) for k in (1, 2, 3))
+    follows = np.r_[False, own[1:] == own[:-1]][:words]
+    earlier = np.where(follows, np.r_[np.uint32(0), last[:-1]][:words], np.uint32(0))
+    second = np.where(size > 1, second, START)
+    third = np.where(size > 2, third, np.where(size == 2, START, earlier))
+    after = START | last << np.uint32(8) | second << np.uint32(16) | third << np.uint32(24)
+    finish = np.full(count, START)
+    finals = np.flatnonzero(np.r_[~follows[1:], True][:words])
+    finish[own[finals]] = after[finals]
+    return np.r_[np.where(follows, np.r_[START, after[:-1]][:words], START), finish]
+
+
+def openings(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first letters of each token, each as one number with its place in the word and the four bytes before it.
+
+    Returns the numbers and their tokens.  All contexts of such a letter follow
+    from its number, and there are far fewer different ones than words.
+    """
+    padded, context, out = np.r_[letters, np.zeros(HEAD[1], np.uint8)], before.astype(np.uint64), []
+    for k in range(HEAD[1]):
+        letter = np.where(starts + k < ends, padded[starts + k], np.where(ends > starts, 32, 0)).astype(np.uint64)
+        there = np.flatnonzero(starts + k <= ends)
+        out.append((np.uint64(k << 40) | context[there] << np.uint64(8) | letter[there], there))
+        context = (context << np.uint64(8) | letter) & np.uint64(0xFFFFFFFF)
+    keys, token = zip(*out, strict=True)
+    return np.concatenate(keys), np.concatenate(token)
+
+
+def letters_of(keys: np.ndarray):
+    """Undo ``openings``: for each place in a word, which numbers belong there and what ``decisions`` needs to spell their letters."""
+    for k in range(HEAD[1]):
+        chosen = np.flatnonzero(keys >> np.uint64(40) == k)
+        context = (keys[chosen] >> np.uint64(8)).astype(np.uint32)
+        letters = [context >> np.uint32(8 * j) for j in reversed(range(k))] + [keys[chosen]]
+        starts = np.arange(len(chosen)) * (k + 1)
+        yield chosen, (np.stack([x.astype(np.uint8) for x in letters], axis=1).ravel(), starts, starts + k + 1, context >> np.uint32(8 * k), (k, k + 1))
+
+
+class OpeningLogs:
+    """Log10 probabilities of openings; a task remembers those that it met."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.keys, self.logs = np.full(1 << 20, np.iinfo(np.uint64).max), np.zeros(1 << 20)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = keys * np.uint64(BASES[0]) >> np.uint64(44)
+        logs, new = self.logs[place], np.flatnonzero(self.keys[place] != keys)
+        distinct, first, same = np.unique(keys[new], return_index=True, return_inverse=True)
+        found = np.zeros(len(distinct))
+        for chosen, letters in letters_of(distinct):
+            found[chosen] = spell(self.model, *letters)
+        logs[new] = found[same]
+        self.keys[place[new[first]]], self.logs[place[new[first]]] = distinct, found
+        return logs
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of some texts, each with the bytes before one of its occurrences.
+
+    The occurrence is that whose bytes are least once spread, which picks the
+    same one however texts are dealt to tasks, and favours no letter.
+    """
     for batch in batches:
         for _, bounds, data in text_chunks(batch.column("text"), 1 << 20):
-            hashes, starts, ends, _ = tokens(bounds, data)
-            token, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            letters, edges = only_words(LOWER_ASCII[data], starts[first], ends[first])
-            word = pa.StringArray.from_buffers(len(token), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(letters))
-            yield pa.RecordBatch.from_arrays([pa.array(token), word, pa.array(n)], names=["token", "word", "n"])
+            letters = LOWER_ASCII[data]
+            hashes, starts, ends, text = tokens(bounds, letters)
+            token, first, same, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            before = np.full(len(token), np.iinfo(np.uint32).max, np.uint32)
+            np.minimum.at(before, same, (texts_before(letters, starts, ends, text, len(bounds) - 1) + np.uint32(1)) * np.uint32(SPREAD))
+            written, edges = only_words(letters, starts[first], ends[first])
+            word = pa.StringArray.from_buffers(len(token), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(written))
+            yield pa.RecordBatch.from_arrays([pa.array(token), word, pa.array(before.astype(np.int64)), pa.array(n)], names=["token", "word", "before", "n"])
+
+
+def bytes_before(words: pa.RecordBatch) -> np.ndarray:
+    """The four bytes before the occurrence of each word that ``count_words`` picked."""
+    return words.column("before").to_numpy().astype(np.uint32) * np.uint32(GATHERED) - np.uint32(1)
 
 
 def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -269,44 +372,93 @@ def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(counts)], names=["letter", "n"])
 
 
+def add_contexts(counts: np.ndarray, k: int, bit: np.ndarray, slot: np.ndarray, often: np.ndarray, chosen: np.ndarray) -> None:
+    np.add.at(counts, slot[chosen].astype(np.int64) * 2 + (bit[chosen] + OFFSETS[k]), often[chosen])
+
+
 def gather(code: Code):
-    """Count the zeros and ones that followed each context in a task's part of the vocabulary."""
+    """Count the zeros and ones that followed each context inside the words of a task's part of the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(OFFSETS[-1], np.int64)
         for batch in batches:
             data, starts, ends = word_bytes(batch.column("word"))
             often = batch.column("n").to_numpy()
-            word, bit, slots, _ = decisions(code, data, starts, ends)
+            word, bit, slots, letters = decisions(code, data, starts, ends, np.full(len(starts), START))
             for k, slot in enumerate(slots):
-                np.add.at(counts, slot.astype(np.int64) * 2 + (bit + OFFSETS[k]), often[word])
+                add_contexts(counts, k, bit, slot, often[word], letters >= REACH[k])
+        yield pa.RecordBatch.from_arrays([*pieces(counts)], names=["piece", "counts"])
+
+    return run
+
+
+def count_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different openings of the words of some texts and how often each occurs, in few parts."""
+    kept, size = [], 0
+    for batch in batches:
+        for _, bounds, data in text_chunks(batch.column("text"), 1 << 20):
+            letters = LOWER_ASCII[data]
+            starts, ends, text = spans(bounds, letters)
+            keys, _ = openings(letters, starts, ends, texts_before(letters, starts, ends, text, len(bounds) - 1))
+            kept.append(np.unique(keys, return_counts=True))
+            size += len(kept[-1][0])
+            if size > 1 << 20:
+                yield added_up(kept)
+                kept, size = [], 0
+    if kept:
+        yield added_up(kept)
+
+
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, same = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    often = np.zeros(len(keys), np.int64)
+    np.add.at(often, same, np.concatenate([n for _, n in parts]))
+    return keys, often
+
+
+def gather_across(code: Code):
+    """Count the zeros and ones that followed each context that holds letters of the words before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(OFFSETS[-1], np.int64)
+        for keys, often in count_openings(batches):
+            for chosen, letters in letters_of(keys):
+                word, bit, slots, so_far = decisions(code, *letters)
+                for k, slot in enumerate(slots):
+                    add_contexts(counts, k, bit, slot, often[chosen][word], so_far < REACH[k])
         yield pa.RecordBatch.from_arrays([*pieces(counts)], names=["piece", "counts"])
 
     return run
 
 
-def score(model: Model, frequent: np.ndarray, base_logs: np.ndarray, logs: np.ndarray):
+def score(model: Model, frequent: np.ndarray, base_logs: np.ndarray, whole: np.ndarray, tails: np.ndarray, share: float):
     """Sums over the frequent words of each text, and its other words with their spelling's probability."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opening_logs = OpeningLogs(model)
         for batch in batches:
             for row, bounds, data in text_chunks(batch.column("text")):
                 count = len(bounds) - 1
-                token, starts, ends, text = tokens(bounds, data)
+                letters = LOWER_ASCII[data]
+                token, starts, ends, text = tokens(bounds, letters)
+                before = texts_before(letters, starts, ends, text, count)
+                keys, opened = openings(letters, starts, ends, before)
+                spelled = np.bincount(opened, opening_logs(keys), minlength=len(token))
                 at = np.minimum(np.searchsorted(frequent, token), max(len(frequent) - 1, 0))
                 known = frequent[at] == token if len(frequent) else np.zeros(len(token), bool)
                 rare = np.flatnonzero(~known)
                 rare = rare[np.argsort(text[rare], kind="stable")]
                 _, one, same = np.unique(token[rare], return_index=True, return_inverse=True)
-                spelled = spell(model, LOWER_ASCII[data], starts[rare[one]], ends[rare[one]])[same]
+                spelled[rare] += spell(model, letters, starts[rare[one]], ends[rare[one]], before[rare[one]], TAIL)[same]
+                logs = np.log10(whole[at[known]] + (1 - share) * 10.0 ** (spelled[known] + tails[at[known]]))
                 edges = np.r_[0, np.cumsum(np.bincount(text[rare], minlength=count))].astype(np.int32)
-                pairs = pa.StructArray.from_arrays([pa.array(token[rare]), pa.array(spelled)], names=["token", "spelled"])
+                pairs = pa.StructArray.from_arrays([pa.array(token[rare]), pa.array(spelled[rare])], names=["token", "spelled"])
                 columns = [
                     batch.column("doc_id").slice(row, count),
                     pa.array(np.bincount(text, minlength=count)),
                     pa.array(np.bincount(text[known], minlength=count)),
                     pa.array(np.bincount(text[known], base_logs[at[known]], minlength=count)),
-                    pa.array(np.bincount(text[known], logs[at[known]], minlength=count)),
+                    pa.array(np.bincount(text[known], logs, minlength=count)),
                     pa.ListArray.from_arrays(pa.array(edges), pairs),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_frequent", "base", "sum", "rare"])
@@ -319,7 +471,7 @@ def spell_words(model: Model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("n"), pa.array(spell(model, *word_bytes(batch.column("word"))))], names=["n", "spelled"])
+            yield pa.RecordBatch.from_arrays([batch.column("n"), pa.array(spell(model, *word_bytes(batch.column("word")), bytes_before(batch)))], names=["n", "spelled"])
 
     return run
 
@@ -330,7 +482,7 @@ def similar_words(words: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarra
     Counts in a group differ by about 1% and probabilities by a twentieth of a
     power of ten, so the number of groups stays small however many words there are.
     """
-    spelled = words.select("word", "n").mapInArrow(spell_words(model), "n long, spelled double")
+    spelled = words.select("word", "before", "n").mapInArrow(spell_words(model), "n long, spelled double")
     spelled = spelled.withColumn("spelled", F.greatest("spelled", F.lit(LEAST_SPELLED)))
     groups = spelled.groupBy(F.round(F.log2("n") * 64).alias("size"), F.round(F.col("spelled") * 20).alias("level"))
     rows = groups.agg(F.avg("n").alias("n"), F.avg("spelled").alias("spelled"), F.sum("n").alias("uses")).toArrow()
@@ -357,7 +509,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     A text is its words in lower case and an end.  Words are spelled by binary
     decisions.  Four predictors, by hashed contexts, keep the zeros and ones
-    that followed each context anywhere in the training texts.  Weights chosen
+    that followed each context anywhere in the training texts.  Contexts cross
+    words, so a word's probability depends on what stands before it.  Weights chosen
     by a gate combine their log odds, and a last table corrects the result.
     The probability of the spelling is then mixed with that of the whole word.
     Counts, weights and corrections are learned from all training texts.
@@ -368,20 +521,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     base_score and score, both as log10 probabilities, for every row.
     """
     training = docs.where(~held_out()).select("doc_id", "text")
-    counted = training.select("text").mapInArrow(count_words, "token long, word string, n long")
-    words = stored(counted.groupBy("token", "word").agg(F.sum("n").alias("n")), "words")
+    counted = training.select("text").mapInArrow(count_words, "token long, word string, before long, n long")
+    words = stored(counted.groupBy("token", "word").agg(F.min("before").alias("before"), F.sum("n").alias("n")), "words")
     letters = words.select("word", "n").mapInArrow(count_letters, "letter long, n long").groupBy("letter").agg(F.sum("n"))
     code = prefix_code(np.array([n for _, n in sorted(letters.collect())] or np.zeros(256, np.int64)))
-    contexts = words.select("word", "n").mapInArrow(gather(code), "piece int, counts binary")
-    model = fit_mixer(code, total_counts(contexts, int(OFFSETS[-1])), words)
+    inside = words.select("word", "n").mapInArrow(gather(code), "piece int, counts binary")
+    across = training.select("text").mapInArrow(gather_across(code), "piece int, counts binary")
+    model = fit_mixer(code, total_counts(inside.unionByName(across), int(OFFSETS[-1])), words)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow().sort_by("token").combine_chunks()
-    n, spelled = top["n"].to_numpy(), spell(model, *word_bytes(top["word"]))
+    n, common = top["n"].to_numpy(), word_bytes(top["word"])
+    tails = spell(model, *common, np.full(len(n), START), TAIL)
     share = fit_share(*similar_words(words, model), total)
-    logs = np.log10(share * n / max(total, 1) + (1 - share) * 10.0**spelled)
 
     schema = "doc_id long, n_tokens long, n_frequent long, base double, sum double, rare array<struct<token:long,spelled:double>>"
-    judge = score(model, top["token"].to_numpy(), np.log10(n + SMOOTHING), logs)
+    judge = score(model, top["token"].to_numpy(), np.log10(n + SMOOTHING), share * n / max(total, 1), tails, share)
     scored = stored(docs.select("doc_id", "text").mapInArrow(judge, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("w")).select("row", "w.*")
     often = F.coalesce("n", F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -305,17 +306,29 @@ def test_scores_equal_a_plain_sum_over_words(docs, rows, monkeypatch):
     held = [i is not None and zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in texts(rows)]
     counts = Counter(w for x, h in zip(tokens, held, strict=True) if not h for w in x)
 
-    def log_probability(word):
-        data = np.frombuffer(word.encode(), np.uint8)
-        spelled = scoring.spell(model, data, np.array([0]), np.array([len(data)]))[0]
-        return math.log10(share * counts[word] / counts.total() + (1 - share) * 10**spelled)
+    def log_probability(words, k):
+        data = np.frombuffer(words[k].encode(), np.uint8)
+        before = b"".join([b"\0\0\0 ", *(w.encode() + b" " for w in words[:k])])[-4:]
+        spelled = scoring.spell(model, data, np.array([0]), np.array([len(data)]), np.array([int.from_bytes(before, "big")], np.uint32))[0]
+        return math.log10(share * counts[words[k]] / counts.total() + (1 - share) * 10**spelled)
 
-    expected = [(i, sum(map(log_probability, x))) for (i, _), x in zip(texts(rows), tokens, strict=True)]
+    expected = [(i, sum(log_probability(x, k) for k in range(len(x)))) for (i, _), x in zip(texts(rows), tokens, strict=True)]
     order = lambda r: (r[0] is None, r[0] or 0, r[1])
     for (a, x), (b, y) in zip(sorted(got, key=order), sorted(expected, key=order), strict=True):
         assert a == b and math.isclose(x, y, rel_tol=1e-4, abs_tol=0.02)
 
 
+def test_scores_depend_on_what_stands_before_a_word(spark):
+    """Made-up texts of two words, the second of which follows from the first one's last letters."""
+    usual = [(k, f"{a}{b}ab xe{a}" if k % 2 else f"{a}{b}ud zo{a}") for k, (a, b) in enumerate(itertools.product("bcdfglmnprst", "aeiou"))]
+    asked = [(1000, "kaab xek"), (1001, "kaab zok"), (1002, "kaud xek"), (1003, "kaud zok")]
+    held = [i for i in range(1000, 9000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    table = spark.createDataFrame([*usual, *((held[k], text) for k, (_, text) in enumerate(asked))], "doc_id long, text string")
+    got = dict(scoring.score_texts(table).select("doc_id", "score").collect())
+    same_words = got[held[0]] + got[held[3]], got[held[1]] + got[held[2]]
+    assert same_words[0] > same_words[1] + 0.1
+
+
 def test_weights_are_learned_from_every_part_of_the_words(spark):
     """Made-up words; splitting them into more tasks changes the learned scores only slightly."""
     made = [f"{a}{b}{c}ing" for a in "bcdfglmnprst" for b in "aeiou" for c in "bdglmnprst"]
