@@ -85,6 +85,14 @@ DETAIL_RECORD_COLUMNS = {
     ],
 }
 
+# Fields that the categorization reads from each detail table.
+CATEGORY_FIELDS = {
+    "facility_details": ["ub_type_of_bill_cd"],
+    "claim_revenue_lines": ["revenue_cd", "revenue_hcpcs_cd"],
+    "claim_procedures": ["proc_cd"],
+    "professional_details": ["place_of_service_cd"],
+}
+
 
 # --- adjustments ---------------------------------------------------------------
 
@@ -194,6 +202,20 @@ def stage_detail_records(details: DataFrame, header_releases: DataFrame, record_
     return joined.groupBy(*record_cols).agg(F.min("_staged_at").alias("release_num"))
 
 
+def narrow_records(details: DataFrame, record_cols: list[str], fields: list[str]) -> DataFrame:
+    """Detail records with some of their fields, and a hash in place of the others.
+
+    Records of one claim that differ in any field stay different, so they can
+    be told apart without being carried whole.  The hash skips NULLs; the flags
+    say where they were.
+    """
+    others = [c for c in record_cols if c not in KEY5 and c not in fields]
+    columns = [*KEY5, "release_num", *fields]
+    if not others:
+        return details.select(*columns)
+    return details.select(*columns, F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("_others"))
+
+
 def one_record_per_key(staged: DataFrame, prefer: tuple[str, ...] = ("ub_type_of_bill_cd",)) -> DataFrame:
     """Keep one staged record per claim key (facility rows): the earliest
     staged copy, then the lowest ``prefer`` columns, then the other columns."""
@@ -342,6 +364,22 @@ class Staging:
         return staged.select(*STAGED_HEADER_COLUMNS, *rest)
 
     # details
+    def category_records(self, table: str) -> DataFrame:
+        """As ``detail_records``, with only the fields that the categorization reads."""
+        raw, fields = self.wh.table(table), CATEGORY_FIELDS[table]
+        if table == "facility_details":  # of one claim's rows, release and bill type alone decide which bill type stays
+            rows = stage_detail_records(narrow_records(raw, fields, fields), self.header_releases, [*KEY5, *fields])
+            return one_record_per_key(rows)
+        rows = narrow_records(raw, DETAIL_RECORD_COLUMNS[table], fields)
+        return stage_detail_records(rows, self.header_releases, [c for c in rows.columns if c != "release_num"]).drop("_others")
+
+    def category_detail(self, table: str) -> DataFrame:
+        """Staged details for the categorization (voided claims removed)."""
+        key = f"{table} for categories"
+        if key not in self._details:
+            self._details[key] = drop_voided(self.category_records(table), self.voids)
+        return self._details[key]
+
     def detail_records(self, table: str) -> DataFrame:
         """Staged records of a detail table before voids, with staged release."""
         raw = self.wh.table(table)
@@ -362,19 +400,19 @@ class Staging:
 
     @property
     def facility(self) -> DataFrame:
-        return self.detail("facility_details")
+        return self.category_detail("facility_details")
 
     @property
     def revenue(self) -> DataFrame:
-        return self.detail("claim_revenue_lines")
+        return self.category_detail("claim_revenue_lines")
 
     @property
     def procedures(self) -> DataFrame:
-        return self.detail("claim_procedures")
+        return self.category_detail("claim_procedures")
 
     @property
     def professional(self) -> DataFrame:
-        return self.detail("professional_details")
+        return self.category_detail("professional_details")
 
     # pharmacy
     @cached_property

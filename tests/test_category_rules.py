@@ -82,3 +82,14 @@ def test_professional_rules(spark, data_dir):
         1: "TELEPHONE_VISIT", 2: "OTHER_PROF", 3: "COMMUNITY_HEALTH_PROF", 4: "MENTAL_HEALTH_PROF",
         5: "INPATIENT_CONSULT", 6: "LABORATORY_PROF",
     }
+
+
+def test_revenue_lines_that_differ_in_any_field_all_count(spark, data_dir):
+    """Two lines with the same code in different fields are two records; a line sent twice is one."""
+    key = key_of(claim(1)) | {"release_num": 1, "revenue_cd": "0100"}
+    mods = [("A1", None), (None, "A1"), (None, "A1"), (None, None)]
+    lines = [key | {"revenue_hcpcs_mod1_cd": a, "revenue_hcpcs_mod2_cd": b} for a, b in mods]
+    facility = [key_of(claim(1)) | {"release_num": 1, "ub_type_of_bill_cd": "111"}]
+    folder = warehouse(spark, data_dir, {"claim_headers": [claim(1, record_id_cd="I")], "facility_details": facility, "claim_revenue_lines": lines})
+    assert [r.service_count for r in jobs.inpatient_service_count(spark, folder).collect()] == [3]
+    assert [r.service_count for r in jobs.categorize_claims(spark, folder).collect()] == [3]
