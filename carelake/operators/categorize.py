@@ -273,12 +273,14 @@ def categorize_claims(
     professional: DataFrame,
     code_lists: DataFrame,
     keys: list[str] = KEY4,
+    kept: tuple[str, ...] = (),
 ) -> DataFrame:
     """One category row per staged claim that reaches a branch.
 
     ``keys`` identifies a claim; a claim may be keyed with extra columns
     (such as the release a version of it stands for) as long as every input
-    carries them.
+    carries them.  ``kept`` names header columns to return after the keys,
+    which spares a second join with the headers.
     """
     spark = headers.sparkSession
     bills = facility.select(*keys, F.struct("ub_type_of_bill_cd").alias("facility"))
@@ -294,7 +296,7 @@ def categorize_claims(
         F.count("proc_cd").alias("n_procedures"), F.min(F.struct("proc_cd")).alias("procedure")
     )
     places = professional.groupBy(*keys).agg(F.min(F.struct("place_of_service_cd")).alias("professional"))
-    claims = headers.select(*keys, *HEADER_INPUTS)
+    claims = headers.select(*keys, *dict.fromkeys([*HEADER_INPUTS, *kept]))
     for details in (bills, billed, coded, places):
         claims = claims.join(details, keys, "left")
 
@@ -321,6 +323,7 @@ def categorize_claims(
     none = F.lit(0)
     categorized = claims.select(
         *keys,
+        *kept,
         "category1",
         F.when(inpatient, facility_type).when(outpatient, F.col("rank_category2")).otherwise(service).alias("category2"),
         F.when(inpatient & F.col("has_ed"), "EMERGENCY_IP")
@@ -337,7 +340,7 @@ def categorize_claims(
         F.when(inpatient, F.datediff("service_thru_dt", "service_from_dt") + 1).otherwise(none).alias("visit_inpatient_days"),
         F.lit(1).alias("encounter"),
     )
-    return rollup_category(categorized).select(*keys, *CLAIM_CATEGORY_COLUMNS)
+    return rollup_category(categorized).select(*keys, *kept, *CLAIM_CATEGORY_COLUMNS)
 
 
 def changed_categories(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -84,10 +84,10 @@ def versioned_categories(staging: Staging, code_lists: DataFrame, last: int) ->
     headers = staging.accepted.select(*KEY4, *categorize.HEADER_INPUTS).join(versions, KEY4)
 
     def as_of(table: str) -> DataFrame:
-        recs = staging.detail_records(table)
+        recs = staging.category_records(table)
         return recs.join(versions.select(*KEY4, VERSION), KEY4).filter(F.col("release_num") <= F.col(VERSION))
 
-    cats = categorize.categorize_claims(
+    return categorize.categorize_claims(
         headers,
         as_of("facility_details"),
         as_of("claim_revenue_lines"),
@@ -95,8 +95,8 @@ def versioned_categories(staging: Staging, code_lists: DataFrame, last: int) ->
         as_of("professional_details"),
         code_lists,
         keys,
+        ("service_from_dt", "service_thru_dt", "version_end"),
     )
-    return cats.join(headers.select(*keys, "service_from_dt", "service_thru_dt", "version_end"), keys)
 
 
 def risk_by_release(

@@ -53,10 +53,10 @@ class ReleaseContext:
 
     @cached_property
     def categorized_claims(self) -> DataFrame:
-        """Staged headers with their category row (inner: categorized only)."""
-        return self.staging.claims.select("dcn", "service_line_nbr", "recipient_id", "adjudicated_dt", "service_from_dt", "service_thru_dt").join(
-            self.categories, ["dcn", "service_line_nbr", "recipient_id", "adjudicated_dt"]
-        )
+        """Category rows with the claim's service dates (categorized claims only)."""
+        s = self.staging
+        dates = ("service_from_dt", "service_thru_dt")
+        return categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, self.code_lists, kept=dates)
 
     # cohorts
     @cached_property

@@ -93,3 +93,11 @@ def test_revenue_lines_that_differ_in_any_field_all_count(spark, data_dir):
     folder = warehouse(spark, data_dir, {"claim_headers": [claim(1, record_id_cd="I")], "facility_details": facility, "claim_revenue_lines": lines})
     assert [r.service_count for r in jobs.inpatient_service_count(spark, folder).collect()] == [3]
     assert [r.service_count for r in jobs.categorize_claims(spark, folder).collect()] == [3]
+
+
+def test_events_stage_the_headers_once_and_carry_few_detail_fields(spark, data_dir):
+    events = jobs.acute_events(spark, f"{data_dir}/sf0.001")
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [row_number()") == 2  # the headers and the facility rows
+    groups = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("revenue_total_charge_amt" in g for g in groups)
