@@ -174,6 +174,20 @@ def test_the_work_on_a_family_grows_with_its_size(spark, monkeypatch):
     assert sum(placed[2:]) < 6 * sum(placed[:2]) and placed[-1] < 3 * 800
 
 
+def test_components_take_few_jobs(spark):
+    """A chain, a star and links that repeat; the driver keeps a record of every job and its tasks."""
+    links = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(50)] + [(7, 8), (3000, 3000)]
+    frame = spark.createDataFrame(links, "a long, b long")
+    group = "components of a chain and a star"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        found = near_duplicates.components(frame).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(201)] + [(1000 + i, 1000) for i in range(50)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 70
+
+
 def test_a_shared_passage_alone_makes_no_partner(spark):
     """Made-up word lists: two near copies, and texts that share a ninth of their words with them."""
     passage = [f"p{i}" for i in range(50)]
