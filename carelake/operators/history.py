@@ -65,7 +65,8 @@ def claim_versions(staging: Staging, last: int) -> DataFrame:
     accepted = staging.accepted.select(*KEY4, F.col("release_num").alias("_first"))
     points = accepted.select(*KEY4, F.col("_first").alias(VERSION))
     for table in ("facility_details", "claim_revenue_lines", "claim_procedures", "professional_details"):
-        points = points.unionByName(staging.detail_records(table).select(*KEY4, F.col("release_num").alias(VERSION)))
+        # The same records as in the categorization, so both read one shuffle of the table.
+        points = points.unionByName(staging.category_records(table).select(*KEY4, F.col("release_num").alias(VERSION)))
     v = (
         points.distinct()
         .join(accepted, KEY4)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators import staging
 from carelake.plans import jobs
 from carelake.plans.context import ReleaseContext
 from carelake.plans.release_run import ReleaseRun, new_store, rebuild_from_raw
@@ -57,6 +58,14 @@ def test_rebuild_restores_the_tables_of_every_release(spark, small):
         _same(store.read_release("snapshot_history", r), then.snapshot.select(*store.read_release("snapshot_history", r).columns))
 
 
+def test_the_history_stages_whole_records_of_diagnoses_only(spark, small, monkeypatch):
+    """Claim versions need no more fields than the categorization, which stages the other tables."""
+    plain, tables = staging.Staging.detail_records, set()
+    monkeypatch.setattr(staging.Staging, "detail_records", lambda self, table: tables.add(table) or plain(self, table))
+    jobs.archive_snapshot(spark, small)
+    assert tables == {"claim_diagnoses"}
+
+
 def test_restart_after_a_stop_gives_the_same_tables(spark, small):
     lines = spark.read.parquet(f"{small}/feed_lines.parquet")
     whole = ReleaseRun(new_store(spark, small), 36, lines).run()
