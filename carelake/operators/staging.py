@@ -388,6 +388,10 @@ class Staging:
             return one_record_per_key(stage_detail_records(raw, self.header_releases, cols))
         return stage_detail_records(raw, self.header_releases, DETAIL_RECORD_COLUMNS[table])
 
+    def records_with_voids(self, table: str) -> DataFrame:
+        """As ``detail_records``, with the release of the claim's first void (NULL for none)."""
+        return self.detail_records(table).join(self.voids, KEY4, "left")
+
     def detail(self, table: str) -> DataFrame:
         """A staged detail table (voided claims removed)."""
         if table not in self._details:
@@ -504,22 +508,26 @@ def conform_to_table(source: DataFrame, target_columns: list[tuple[str, str]], d
     return source.select(*cols)
 
 
-def staging_audit(staging: Staging, release: int, tables: list[str], load_date=None) -> DataFrame:
+def staging_audit(
+    staging: Staging, release: int, tables: list[str], load_date=None, written: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Insert and delete counts per stage table for one release.
 
     Insert: records first staged at ``release``.  Delete: staged records of
     voided claims whose removal release -- the later of their staging release
-    and the claim's first void -- is ``release``.
+    and the claim's first void -- is ``release``.  ``written`` holds the
+    ``records_with_voids`` of tables that need not be staged again to be counted.
     """
     spark = staging.wh.spark
     date_col = F.current_date() if load_date is None else F.lit(load_date).cast("date")
     frames = []
     for table in tables:
         if table == "claim_headers":
-            records = staging.accepted.select(*KEY4, "release_num")
+            with_void = staging.accepted.select(*KEY4, "release_num").join(staging.voids, KEY4, "left")
+        elif written and table in written:
+            with_void = written[table]
         else:
-            records = staging.detail_records(table).select(*KEY4, "release_num")
-        with_void = records.join(staging.voids, KEY4, "left")
+            with_void = staging.records_with_voids(table)
         removal = F.greatest(F.col("release_num"), F.col("void_release"))
         counts = with_void.agg(
             F.count_if(F.col("release_num") == release).alias("Insert"),

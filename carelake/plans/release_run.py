@@ -36,7 +36,7 @@ from carelake.operators import categorize, cohorts, final, history, risk, snapsh
 from carelake.plans import loading
 from carelake.schema import KEY4, KEY5, MEDICAL_DETAIL_TABLES, RAW_CLAIM_TABLES, STAGED_HEADER_COLUMNS
 from carelake.session import checkpoint_dir
-from carelake.sources import feeds
+from carelake.sources import feeds, lookups
 from carelake.sources.layouts import LAYOUTS
 from carelake.sources.store import TableStore
 from carelake.sources.store import rollback_release as store_rollback
@@ -164,14 +164,18 @@ class ReleaseRun:
                 headers = headers.withColumn(c, F.lit(None).cast(t))
         self.store.overwrite("stage_claim_headers", headers)
         prior_dx = self.store.read("stage_claim_diagnoses")
+        written = {}
         for table in MEDICAL_DETAIL_TABLES:
+            # Written with the voided records, which the audit counts.
+            pending = f"_pending/{self.run_id}/staged/{table}"
+            self.store.overwrite(pending, st.records_with_voids(table))
+            written[table] = self.store.read(pending)
+            rows = written[table].where("void_release IS NULL").drop("void_release")
             if table == "claim_diagnoses":
-                rows = st.enriched_diagnoses(wh.code_lists, prior_dx)
-            else:
-                rows = st.detail(table)
+                rows = staging.enrich_diagnoses(rows, lookups.ccs_grouper(wh.code_lists), prior_dx)
             self.store.overwrite(f"stage_{table}", rows)
         self.store.overwrite("stage_pharmacy_claims", st.pharmacy)
-        audit = staging.staging_audit(st, self.release, ["claim_headers", *MEDICAL_DETAIL_TABLES])
+        audit = staging.staging_audit(st, self.release, ["claim_headers", *MEDICAL_DETAIL_TABLES], written=written)
         self.store.write_release("stage_audit", audit, self.release)
 
     def _staged(self, table: str) -> DataFrame:

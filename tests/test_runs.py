@@ -10,7 +10,7 @@ from carelake.operators import staging
 from carelake.plans import jobs
 from carelake.plans.context import ReleaseContext
 from carelake.plans.release_run import ReleaseRun, new_store, rebuild_from_raw
-from carelake.schema import RAW_CLAIM_TABLES
+from carelake.schema import MEDICAL_DETAIL_TABLES, RAW_CLAIM_TABLES
 from carelake.functions.columns import all_not_null
 from carelake.plans.loading import layout_key
 from carelake.sources.feeds import feed_records
@@ -58,6 +58,21 @@ def test_rebuild_restores_the_tables_of_every_release(spark, small):
         _same(store.read_release("snapshot_history", r), then.snapshot.select(*store.read_release("snapshot_history", r).columns))
 
 
+def test_a_run_stages_each_detail_table_once(spark, small, monkeypatch):
+    """The audit counts the records that were written."""
+    store, plain, staged = new_store(spark, small), staging.stage_detail_records, []
+    monkeypatch.setattr(staging, "stage_detail_records", lambda *args: staged.append(args) or plain(*args))
+    ReleaseRun(store, 35)._stage()
+    assert len(staged) == len(MEDICAL_DETAIL_TABLES)
+    monkeypatch.undo()
+    columns = ["table_name", "type", "nrows"]
+    _same(store.read_release("stage_audit", 35).select(*columns), jobs.staging_audit(spark, small).select(*columns))
+    whole = ReleaseContext(spark, small).staging
+    for table in ("facility_details", "claim_procedures"):
+        rows = store.read(f"stage_{table}")
+        _same(rows, whole.detail(table).select(*rows.columns))
+
+
 def test_the_history_stages_whole_records_of_diagnoses_only(spark, small, monkeypatch):
     """Claim versions need no more fields than the categorization, which stages the other tables."""
     plain, tables = staging.Staging.detail_records, set()
