@@ -2,10 +2,11 @@
 
 Three branches, first match wins: inpatient (record type 'I' with a staged
 facility row), outpatient ('O' with a facility row), professional (a staged
-professional row and a staged procedure row).  ``categorize_claims`` reduces
-each detail table to one row per claim, joins each to the headers once, on
-keys by which they are already partitioned, and then picks the branch.  The
-other functions show the lines and values behind one branch.  The constant
+professional row and a staged procedure row).  ``categorize_claims`` reads the
+records of all detail tables in one frame (``claim_records``), reduces them to
+one row per claim in one aggregate, joins that to the headers and then picks
+the branch: a task sorts and groups the records once, not once for each table.
+The other functions show the lines and values behind one branch.  The constant
 category tables are tiny and broadcast.
 """
 
@@ -265,40 +266,71 @@ def rollup_category(categorized: DataFrame) -> DataFrame:
     return categorized.join(table, ["category1", "category2", "category3"], "left")
 
 
-def categorize_claims(
-    headers: DataFrame,
+def claim_records(
     facility: DataFrame,
     revenue: DataFrame,
     procedures: DataFrame,
     professional: DataFrame,
     code_lists: DataFrame,
+    carried: list[str],
+) -> DataFrame:
+    """The records of the four detail tables in one frame: the ``carried`` columns,
+    the kind of record, the code that the categorization reads, and the rank of a
+    revenue line (NULL for the other kinds)."""
+    lines = outpatient_hcpcs_override(rank_revenue_lines(revenue, carried), code_lists, carried)
+    codes = [
+        ("facility", facility, "ub_type_of_bill_cd"),
+        ("revenue", lines, "revenue_cd"),
+        ("procedure", procedures, "proc_cd"),
+        ("professional", professional, "place_of_service_cd"),
+    ]
+    parts = [
+        rows.select(
+            *carried,
+            F.lit(kind).alias("kind"),
+            F.col(code).alias("code"),
+            (F.col("line_rank") if kind == "revenue" else F.lit(None).cast("int")).alias("line_rank"),
+        )
+        for kind, rows, code in codes
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def categorize_claims(
+    headers: DataFrame,
+    records: DataFrame,
+    code_lists: DataFrame,
     keys: list[str] = KEY4,
     kept: tuple[str, ...] = (),
 ) -> DataFrame:
     """One category row per staged claim that reaches a branch.
 
+    ``records`` are the staged ``claim_records`` with their ``release_num``; of
+    several facility records of a claim, the earliest with the lowest bill type counts.
     ``keys`` identifies a claim; a claim may be keyed with extra columns
     (such as the release a version of it stands for) as long as every input
     carries them.  ``kept`` names header columns to return after the keys,
     which spares a second join with the headers.
     """
     spark = headers.sparkSession
-    bills = facility.select(*keys, F.struct("ub_type_of_bill_cd").alias("facility"))
-    lines = rank_revenue_lines(revenue.select(*keys, "revenue_cd", "revenue_hcpcs_cd"), keys)
-    billed = outpatient_hcpcs_override(lines, code_lists, keys).groupBy(*keys).agg(
-        F.bool_or(F.col("revenue_cd").isin(*lookups.ED_REVENUE_CODES)).alias("has_ed"),
-        F.count_if(F.col("revenue_cd") != "0001").alias("billed_lines"),
-        F.count("revenue_cd").alias("n_lines"),
-        F.min("line_rank").alias("line_rank"),
-    )
+    code = F.col("code")
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
     # A professional claim takes its lowest procedure code and its lowest place.
-    coded = procedures.groupBy(*keys).agg(
-        F.count("proc_cd").alias("n_procedures"), F.min(F.struct("proc_cd")).alias("procedure")
+    details = records.groupBy(*keys).agg(
+        F.min(of("facility", F.struct("release_num", code.isNull().alias("no_code"), "code"))).alias("facility"),
+        F.bool_or(of("revenue", code.isin(*lookups.ED_REVENUE_CODES))).alias("has_ed"),
+        F.count_if(of("revenue", code != "0001")).alias("billed_lines"),
+        F.count(of("revenue", code)).alias("n_lines"),
+        F.min("line_rank").alias("line_rank"),
+        F.count(of("procedure", code)).alias("n_procedures"),
+        F.min(of("procedure", F.struct("code"))).alias("procedure"),
+        F.min(of("professional", F.struct("code"))).alias("professional"),
     )
-    places = professional.groupBy(*keys).agg(F.min(F.struct("place_of_service_cd")).alias("professional"))
-    claims = headers.select(*keys, *dict.fromkeys([*HEADER_INPUTS, *kept]))
-    for details in (bills, billed, coded, places):
-        claims = claims.join(details, keys, "left")
+    # A claim without any record reaches no branch.
+    claims = headers.select(*keys, *dict.fromkeys([*HEADER_INPUTS, *kept])).join(details, keys)
 
     record, with_facility = F.col("record_id_cd"), F.col("facility").isNotNull()
     served = F.col("professional").isNotNull() & F.col("procedure").isNotNull()
@@ -309,7 +341,7 @@ def categorize_claims(
     )
     claims = claims.withColumn("category1", branch).filter(F.col("category1").isNotNull()).withColumns(
         {
-            "proc_cd": F.col("procedure.proc_cd"),
+            "proc_cd": F.col("procedure.code"),
             "line_rank": F.coalesce("line_rank", F.lit(lookups.UNCLASSIFIED[2])),
         }
     )
@@ -317,9 +349,9 @@ def categorize_claims(
     claims = claims.join(F.broadcast(ranks), "line_rank", "left").join(lookups.procedure_categories(code_lists), "proc_cd", "left")
 
     inpatient, outpatient = F.col("category1") == "INPATIENT", F.col("category1") == "OUTPATIENT"
-    facility_type = inpatient_facility_type(F.col("facility.ub_type_of_bill_cd").try_cast("int"))
+    facility_type = inpatient_facility_type(F.col("facility.code").try_cast("int"))
     service = F.coalesce("proc_category2", F.lit("OTHER"))
-    service3 = professional_level3(service, F.col("proc_cd"), F.col("professional.place_of_service_cd"))
+    service3 = professional_level3(service, F.col("proc_cd"), F.col("professional.code"))
     none = F.lit(0)
     categorized = claims.select(
         *keys,
@@ -331,12 +363,12 @@ def categorize_claims(
         .when(outpatient, F.col("rank_category3"))
         .otherwise(service3)
         .alias("category3"),
-        F.when(inpatient, F.coalesce("billed_lines", none))
-        .when(outpatient, outpatient_service_count(F.coalesce("n_lines", none)))
+        F.when(inpatient, F.col("billed_lines"))
+        .when(outpatient, outpatient_service_count(F.col("n_lines")))
         .otherwise(none)
         .cast("int")
         .alias("service_count"),
-        F.when(inpatient, F.coalesce("n_procedures", none)).otherwise(none).cast("int").alias("procedure_count"),
+        F.when(inpatient, F.col("n_procedures")).otherwise(none).cast("int").alias("procedure_count"),
         F.when(inpatient, F.datediff("service_thru_dt", "service_from_dt") + 1).otherwise(none).alias("visit_inpatient_days"),
         F.lit(1).alias("encounter"),
     )

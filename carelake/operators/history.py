@@ -59,14 +59,13 @@ def _releases_between(start: str, end: str, last: int):
 # --- claim versions and their categories ------------------------------------------
 
 
-def claim_versions(staging: Staging, last: int) -> DataFrame:
+def claim_versions(staging: Staging, records: DataFrame, last: int) -> DataFrame:
     """(KEY4, as_of, version_end): the releases at which a staged claim's
     detail set changes, each valid until the next one or the claim's void."""
     accepted = staging.accepted.select(*KEY4, F.col("release_num").alias("_first"))
-    points = accepted.select(*KEY4, F.col("_first").alias(VERSION))
-    for table in ("facility_details", "claim_revenue_lines", "claim_procedures", "professional_details"):
-        # The same records as in the categorization, so both read one shuffle of the table.
-        points = points.unionByName(staging.category_records(table).select(*KEY4, F.col("release_num").alias(VERSION)))
+    points = accepted.select(*KEY4, F.col("_first").alias(VERSION)).unionByName(
+        records.select(*KEY4, F.col("release_num").alias(VERSION))
+    )
     v = (
         points.distinct()
         .join(accepted, KEY4)
@@ -80,20 +79,14 @@ def claim_versions(staging: Staging, last: int) -> DataFrame:
 
 def versioned_categories(staging: Staging, code_lists: DataFrame, last: int) -> DataFrame:
     """Categories of every (claim, version)."""
-    versions = claim_versions(staging, last)
+    records = staging.claim_records(code_lists)
+    versions = claim_versions(staging, records, last)
     keys = [*KEY4, VERSION]
     headers = staging.accepted.select(*KEY4, *categorize.HEADER_INPUTS).join(versions, KEY4)
-
-    def as_of(table: str) -> DataFrame:
-        recs = staging.category_records(table)
-        return recs.join(versions.select(*KEY4, VERSION), KEY4).filter(F.col("release_num") <= F.col(VERSION))
-
+    as_of = records.join(versions.select(*KEY4, VERSION), KEY4).filter(F.col("release_num") <= F.col(VERSION))
     return categorize.categorize_claims(
         headers,
-        as_of("facility_details"),
-        as_of("claim_revenue_lines"),
-        as_of("claim_procedures"),
-        as_of("professional_details"),
+        as_of,
         code_lists,
         keys,
         ("service_from_dt", "service_thru_dt", "version_end"),

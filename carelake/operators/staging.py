@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import all_not_null, code_as_int, strict_greatest
 from carelake.functions.numbering import number_keys
+from carelake.operators.categorize import claim_records
 from carelake.schema import ACCEPTED, KEY4, KEY5, STAGED_HEADER_COLUMNS
 from carelake.sources import lookups
 from carelake.tables import Warehouse
@@ -189,6 +190,26 @@ def apply_corrections(priced: DataFrame, corrections: DataFrame, price_col: str
 # --- details -------------------------------------------------------------------
 
 
+def staged_release():
+    """The earliest accepted header release at or after the detail's own."""
+    return F.array_min(F.filter("header_releases", lambda r: r >= F.col("release_num")))
+
+
+def stage_claim_records(records: DataFrame, header_releases: DataFrame) -> DataFrame:
+    """As ``stage_detail_records``, for the records of all detail tables at once.
+
+    Of equal records the earliest is staged first, so the others can go before the
+    join.  One sort by claim then serves the choice of the earliest, the join with
+    the headers and whatever is counted for each claim, and a task holds its
+    records once.
+    """
+    accepted = records.filter((F.col("rejection_status_cd") == ACCEPTED) & all_not_null(KEY5)).drop("rejection_status_cd")
+    copies = Window.partitionBy(*KEY4, "kind", "_record").orderBy("release_num")
+    earliest = accepted.repartition(*KEY4).withColumn("_rn", F.row_number().over(copies)).filter("_rn = 1").drop("_rn", "_record")
+    staged = earliest.join(header_releases, KEY4).withColumn("release_num", staged_release())
+    return staged.filter(F.col("release_num").isNotNull()).drop("header_releases")
+
+
 def stage_detail_records(details: DataFrame, header_releases: DataFrame, record_cols: list[str]) -> DataFrame:
     """Distinct detail records of accepted claims, each with the release at
     which it was first staged (before voids).
@@ -197,23 +218,20 @@ def stage_detail_records(details: DataFrame, header_releases: DataFrame, record_
     release at or after the detail's own is when it was staged.
     """
     rows = details.filter((F.col("rejection_status_cd") == ACCEPTED) & all_not_null(KEY5))
-    staged_at = F.array_min(F.filter("header_releases", lambda r: r >= F.col("release_num")))
-    joined = rows.join(header_releases, KEY4).withColumn("_staged_at", staged_at).filter(F.col("_staged_at").isNotNull())
+    joined = rows.join(header_releases, KEY4).withColumn("_staged_at", staged_release()).filter(F.col("_staged_at").isNotNull())
     return joined.groupBy(*record_cols).agg(F.min("_staged_at").alias("release_num"))
 
 
 def narrow_records(details: DataFrame, record_cols: list[str], fields: list[str]) -> DataFrame:
-    """Detail records with some of their fields, and a hash in place of the others.
+    """Detail records with some of their fields, and a hash of them all.
 
     Records of one claim that differ in any field stay different, so they can
     be told apart without being carried whole.  The hash skips NULLs; the flags
     say where they were.
     """
-    others = [c for c in record_cols if c not in KEY5 and c not in fields]
-    columns = [*KEY5, "release_num", *fields]
-    if not others:
-        return details.select(*columns)
-    return details.select(*columns, F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("_others"))
+    values = [c for c in record_cols if c not in KEY5]
+    record = F.xxhash64(*values, *[F.col(c).isNull() for c in values]).alias("_record")
+    return details.select(*KEY5, "release_num", *fields, record)
 
 
 def one_record_per_key(staged: DataFrame, prefer: tuple[str, ...] = ("ub_type_of_bill_cd",)) -> DataFrame:
@@ -351,6 +369,11 @@ class Staging:
         """
         return drop_voided(self.priced_accepted, self.voids)
 
+    @cached_property
+    def unpriced_claims(self) -> DataFrame:
+        """The claims of ``claims`` without their price, for steps that read none."""
+        return drop_voided(self.accepted, self.voids)
+
     @cached_property
     def headers(self) -> DataFrame:
         """The staged header table: accepted, unvoided, priced, with pk.
@@ -371,7 +394,16 @@ class Staging:
             rows = stage_detail_records(narrow_records(raw, fields, fields), self.header_releases, [*KEY5, *fields])
             return one_record_per_key(rows)
         rows = narrow_records(raw, DETAIL_RECORD_COLUMNS[table], fields)
-        return stage_detail_records(rows, self.header_releases, [c for c in rows.columns if c != "release_num"]).drop("_others")
+        return stage_detail_records(rows, self.header_releases, [c for c in rows.columns if c != "release_num"]).drop("_record")
+
+    def claim_records(self, code_lists: DataFrame) -> DataFrame:
+        """The staged records of all detail tables that the categorization reads, before voids."""
+        narrow = [
+            narrow_records(self.wh.table(t), DETAIL_RECORD_COLUMNS.get(t, fields), fields) for t, fields in CATEGORY_FIELDS.items()
+        ]
+        facility, revenue, procedures, professional = narrow
+        rows = claim_records(facility, revenue, procedures, professional, code_lists, [*KEY5, "release_num", "_record"])
+        return stage_claim_records(rows, self.header_releases)
 
     def category_detail(self, table: str) -> DataFrame:
         """Staged details for the categorization (voided claims removed)."""

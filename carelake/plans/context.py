@@ -46,17 +46,19 @@ class ReleaseContext:
         return None if row is None else row[0]
 
     # categorization
+    def categorize(self, code_lists: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+        """Categories of the staged claims by the given code lists."""
+        s = self.staging
+        return categorize.categorize_claims(s.unpriced_claims, s.claim_records(code_lists), code_lists, kept=kept)
+
     @cached_property
     def categories(self) -> DataFrame:
-        s = self.staging
-        return categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, self.code_lists)
+        return self.categorize(self.code_lists)
 
     @cached_property
     def categorized_claims(self) -> DataFrame:
         """Category rows with the claim's service dates (categorized claims only)."""
-        s = self.staging
-        dates = ("service_from_dt", "service_thru_dt")
-        return categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, self.code_lists, kept=dates)
+        return self.categorize(self.code_lists, kept=("service_from_dt", "service_thru_dt"))
 
     # cohorts
     @cached_property

@@ -271,10 +271,8 @@ def recategorize_with_code_files(
     are the claims whose category changes.
     """
     staged = _ctx(spark, root, release)
-    s = staged.staging
-    code_lists = lookups.read_code_files(spark, procedure_file, hcpcs_file)
-    new = categorize.categorize_claims(s.claims, s.facility, s.revenue, s.procedures, s.professional, code_lists)
-    s.claims.join(new, KEY4, "left").write.parquet(target)
+    new = staged.categorize(lookups.read_code_files(spark, procedure_file, hcpcs_file))
+    staged.staging.claims.join(new, KEY4, "left").write.parquet(target)
     replaced = spark.read.parquet(target).where("category1 IS NOT NULL")
     return categorize.changed_categories(staged.categories, replaced)
 

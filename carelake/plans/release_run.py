@@ -184,14 +184,15 @@ class ReleaseRun:
     def _categorize(self) -> None:
         wh = self._wh()
         headers = self._staged("claim_headers")
-        new = categorize.categorize_claims(
-            headers.filter(F.col("category1").isNull()),
+        records = categorize.claim_records(
             self._staged("facility_details"),
             self._staged("claim_revenue_lines"),
             self._staged("claim_procedures"),
             self._staged("professional_details"),
             wh.code_lists,
+            [*KEY4, "release_num"],
         )
+        new = categorize.categorize_claims(headers.filter(F.col("category1").isNull()), records, wh.code_lists)
         self.store.overwrite("stage_claim_headers", categorize.merge_categories(headers, new))
 
     # --- patient tables -------------------------------------------------------------

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import all_not_null
 from carelake.functions.storage import written
 from carelake.operators import staging
-from carelake.operators.categorize import CLAIM_CATEGORY_COLUMNS, categorize_claims
+from carelake.operators.categorize import CLAIM_CATEGORY_COLUMNS, categorize_claims, claim_records
 from carelake.operators.staging import Staging
 from carelake.schema import KEY4, MEDICAL_DETAIL_TABLES
 from carelake.session import checkpoint_dir
@@ -155,10 +155,11 @@ class StagedTables(BatchTables):
             given = before.where("category1 is not null").select(*KEY4, *CLAIM_CATEGORY_COLUMNS)
             waiting = waiting.join(given, KEY4, "left_anti")
         tables = ("facility_details", "claim_revenue_lines", "claim_procedures", "professional_details")
-        records = [self.rows(t, [*runs, run]) for t in tables]
+        code_lists = staged.wh.code_lists
+        records = claim_records(*[self.rows(t, [*runs, run]) for t in tables], code_lists, [*KEY4, "release_num"])
         if before is not None:
-            records = [r.join(touched, KEY4, "left_semi") for r in records]
-        categories = categorize_claims(waiting, *records, staged.wh.code_lists)
+            records = records.join(touched, KEY4, "left_semi")
+        categories = categorize_claims(waiting, records, code_lists)
         if before is not None:
             categories = categories.unionByName(given)
         after = claims.join(categories, KEY4, "left")

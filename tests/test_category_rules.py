@@ -101,3 +101,18 @@ def test_events_stage_the_headers_once_and_carry_few_detail_fields(spark, data_d
     assert plan.count("Window [row_number()") == 2  # the headers and the facility rows
     groups = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
     assert groups and not any("revenue_total_charge_amt" in g for g in groups)
+
+
+def test_categories_stage_all_detail_records_together(spark, data_dir):
+    """A task joins and sorts the records of a claim once, not once for each detail table."""
+    plan = jobs.categorize_claims(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_set(release_num") == 1
+
+
+def test_only_records_that_a_later_header_follows_are_categorized(spark, data_dir):
+    """A record sent in several releases counts once; one after the last header waits for the next."""
+    headers = [claim(1, record_id_cd="I", release_num=r) for r in (1, 3)]
+    lines = [key_of(claim(1)) | {"revenue_cd": c, "release_num": r} for c, r in (("0100", 2), ("0100", 3), ("0200", 3), ("0300", 4), ("0200", 4))]
+    bills = [key_of(claim(1)) | {"ub_type_of_bill_cd": b, "release_num": r} for b, r in (("811", 1), ("111", 2))]
+    folder = warehouse(spark, data_dir, {"claim_headers": headers, "facility_details": bills, "claim_revenue_lines": lines})
+    assert [(r.category2, r.service_count) for r in jobs.categorize_claims(spark, folder).collect()] == [("HOSPICE", 2)]
